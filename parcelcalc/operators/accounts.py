@@ -68,7 +68,7 @@ def monthly_volume_per_account(base: DataFrame, since: DataFrame) -> DataFrame:
         F.col("auftraggeber_ekp").alias("ekpnr"),
         F.col("auftraggeber_verfahren").alias("verfa"),
         F.col("auftraggeber_teilnahme").alias("teiln"),
-        F.least("since", "jahr_monat").alias("kunden_seit"),
+        F.when(F.col("since").isNotNull(), F.least("since", "jahr_monat")).alias("kunden_seit"),
         "vol_ber",
         "num_sendung",
     )

@@ -200,19 +200,20 @@ def calculation_shares(weights: DataFrame, contracts: DataFrame) -> DataFrame:
 def distribution(shares: DataFrame) -> DataFrame:
     """Expected class mix per rounded average weight; every row weighs equally.
 
-    Shares carry six places, so they are summed as integer millionths: the
-    totals are exact and cannot depend on the order of summation.
+    Shares carry six places, so they are summed as exact decimals: the totals
+    cannot depend on the order in which partitions are combined.  Each mean
+    is then taken and rounded as a double.
     """
-    micro = {c: F.rint(F.col(f"anteil_{c}") * 1e6).cast("long") for c in WEIGHT_CLASS_NAMES}
+    exact = "decimal(30,6)"
     grouped = shares.filter(F.col("gewicht_avg").isNotNull()).groupBy(F.col("gewicht_avg").alias("gewicht_avg_est")).agg(
-        *[F.sum(m).alias(f"__{c}") for c, m in micro.items()]
+        *[F.sum(F.col(f"anteil_{c}").cast(exact)).alias(f"__{c}") for c in WEIGHT_CLASS_NAMES]
     )
     total = sum((F.col(f"__{c}") for c in WEIGHT_CLASS_NAMES[1:]), F.col(f"__{WEIGHT_CLASS_NAMES[0]}"))
-    anz = F.rint(total.cast("double") / 1e6)
+    anz = F.rint(total.cast("double"))
     return grouped.select(
         "gewicht_avg_est",
         anz.alias("anz_kunde"),
-        *[(F.rint(safe_ratio(F.col(f"__{c}"), anz)) / 1e6).alias(f"anteil_{c}_est") for c in WEIGHT_CLASS_NAMES],
+        *[round_half_even(safe_ratio(F.col(f"__{c}").cast("double"), anz), 6).alias(f"anteil_{c}_est") for c in WEIGHT_CLASS_NAMES],
     )
 
 
