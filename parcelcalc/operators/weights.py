@@ -88,8 +88,17 @@ def attribute_owners(scan_events: DataFrame, announcements: DataFrame, months: M
     ``announced_ekp``, ``owner``, ``announced`` (a windowed announcement was
     kept), and ``owner_verf``/``owner_teiln`` of the row that supplied the owner.
     """
-    scans = latest_scans(weighed_scans(scan_events, months))
-    anns = latest_announcements(announcements_by_month(announcements, months)).select(
+    return attribute(weighed_scans(scan_events, months), announcements_by_month(announcements, months))
+
+
+def attribute(scans_by_month: DataFrame, announcements_by_month: DataFrame) -> DataFrame:
+    """Attribute owners from scans and announcements already assigned to their months.
+
+    ``scans_by_month`` holds weighed scans with ``jahr_monat``;
+    ``announcements_by_month`` holds announcements once per month they serve.
+    """
+    scans = latest_scans(scans_by_month)
+    anns = latest_announcements(announcements_by_month).select(
         F.col("shipment_code").alias("sendungs_code"),
         "jahr_monat",
         F.col("ekp_no").alias("announced_ekp"),
@@ -112,6 +121,14 @@ def attribute_owners(scan_events: DataFrame, announcements: DataFrame, months: M
     )
 
 
+def sum_months(monthly: DataFrame) -> DataFrame:
+    """Sum monthly weight histograms over their months, per (abrnr, ekpnr)."""
+    return monthly.groupBy("abrnr", "ekpnr").agg(
+        F.sum(F.col("gewicht_sum").cast(WEIGHT_TOTAL)).cast("double").alias("gewicht_sum"),
+        *[F.sum(c).alias(c) for c in WEIGHT_CLASS_NAMES],
+    )
+
+
 def owned_shipments(attributed: DataFrame) -> DataFrame:
     """Shipment-months whose owner is a valid customer, with ``ekpnr`` and ``abrnr``.
 
