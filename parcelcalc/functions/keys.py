@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 
 from parcelcalc.params import CUSTOMER_MAX, CUSTOMER_MIN
 
-# Unicode-aware white space at either end (tabs and no-break spaces included).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-_ALL_SPACE = r"(?U)^\s+$"
+# The Unicode white-space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, the
+# spaces U+2000 to U+200A, line and paragraph separator, narrow no-break space,
+# medium mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -23,8 +29,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_text(c: Column | str) -> Column:
-    """Remove white space at both ends; inner white space and NULL stay."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove white space at both ends; inner white space and NULL stay.
+
+    A character-set trim, not a regular expression, so it costs about as
+    much as a plain ``trim``.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def account_key(customer: Column | str, procedure: Column | str, participation: Column | str) -> Column:
@@ -43,27 +53,47 @@ def procedure_of(account: Column | str) -> Column:
     return F.when(F.length(c) >= 12, F.substring(c, 11, 2))
 
 
+def _significant_digits(text: Column) -> Column:
+    """The digits of an all-digit text without leading zeros ('' for zero)."""
+    return F.ltrim(text, F.lit("0"))
+
+
+def _in_customer_range(digits: Column) -> Column:
+    """Whether significant digits lie in the customer range, compared as text.
+
+    Without leading zeros, a number has 10 digits exactly when it lies in
+    1,000,000,000..9,999,999,999, and equal-length digit strings compare like
+    their numbers, so no cast (and no overflow) is needed.
+    """
+    lo, hi = str(CUSTOMER_MIN), str(CUSTOMER_MAX)
+    return (F.length(digits) == len(lo)) & (digits >= F.lit(lo)) & (digits <= F.lit(hi))
+
+
+def _all_digits(text: Column) -> Column:
+    return text.rlike(r"^[0-9]+$")
+
+
 def customer_number(c: Column | str) -> Column:
     """The numeric value of a customer-number text, or NULL.
 
     White space at both ends is ignored; anything but ASCII digits gives NULL.
-    Leading zeros are dropped before the cast, so long zero-padded texts do not
-    overflow; values with more than 10 significant digits are returned as a
-    number above the valid range.
+    Values with more than 18 significant digits are returned as a number
+    above the valid range instead of overflowing.
     """
     text = strip_text(c)
-    digits = F.regexp_replace(text, r"^0+(?=.)", "")
+    digits = _significant_digits(text)
     return (
-        F.when(~text.rlike(r"^[0-9]+$"), F.lit(None).cast("long"))
-        .when(F.length(digits) > 10, F.lit(CUSTOMER_MAX + 1).cast("long"))
+        F.when(~_all_digits(text), F.lit(None).cast("long"))
+        .when(digits == "", F.lit(0).cast("long"))
+        .when(F.length(digits) > 18, F.lit(CUSTOMER_MAX + 1).cast("long"))
         .otherwise(digits.cast("long"))
     )
 
 
 def is_valid_customer(c: Column | str) -> Column:
     """True when the text, trimmed, is a whole number in the customer range."""
-    number = customer_number(c)
-    return F.coalesce(number.between(CUSTOMER_MIN, CUSTOMER_MAX), F.lit(False))
+    text = strip_text(c)
+    return F.coalesce(_all_digits(text) & _in_customer_range(_significant_digits(text)), F.lit(False))
 
 
 def customer_problem(c: Column | str) -> Column:
@@ -75,12 +105,11 @@ def customer_problem(c: Column | str) -> Column:
     """
     c = _col(c)
     text = strip_text(c)
-    number = customer_number(c)
     return (
         F.when(c.isNull(), F.lit("null"))
         .when(text == "", F.lit("leer"))
-        .when(~text.rlike(r"^[0-9]+$"), F.lit("nicht_numerisch"))
-        .when(~number.between(CUSTOMER_MIN, CUSTOMER_MAX), F.lit("ausserhalb"))
+        .when(~_all_digits(text), F.lit("nicht_numerisch"))
+        .when(~_in_customer_range(_significant_digits(text)), F.lit("ausserhalb"))
     )
 
 
@@ -100,7 +129,7 @@ def normalize_code(c: Column | str, width: int = 10) -> Column:
     )
     return (
         F.when(c.isNull(), F.lit(None).cast("string"))
-        .when((c != "") & c.rlike(_ALL_SPACE), F.lit(" "))
+        .when((c != "") & (strip_text(c) == ""), F.lit(" "))
         .when(padded == "0" * width, F.lit(" "))
         .otherwise(padded)
     )

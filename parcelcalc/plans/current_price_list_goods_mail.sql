@@ -13,7 +13,7 @@ r AS (
 e AS (
   SELECT *, CASE WHEN pl0 IN ('WP01', 'WP02') THEN pl0 ELSE '' END AS pl
   FROM r
-  WHERE regexp_replace(verf, '^[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') = '62' AND (mat IN ('', 'MT1001', 'MT1002', 'MT1005', 'MT2001', 'MT2002'))
+  WHERE regexp_replace(verf, '^[\s\x{000B}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{000B}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') = '62' AND (mat IN ('', 'MT1001', 'MT1002', 'MT1005', 'MT2001', 'MT2002'))
 ),
 periods AS (
   SELECT ekpnr, abrnr, pl,

@@ -9,7 +9,7 @@ p AS (
 )
 SELECT roh,
        CASE WHEN roh IS NULL THEN NULL
-            WHEN roh <> '' AND regexp_replace(roh, '^[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') = '' THEN ' '
+            WHEN roh <> '' AND regexp_replace(roh, '^[\s\x{000B}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{000B}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') = '' THEN ' '
             WHEN padded = '0000000000' THEN ' '
             ELSE padded END AS normiert
 FROM p
