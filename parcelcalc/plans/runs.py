@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelcalc.operators import weights
+from parcelcalc.operators import profiling, weights
 from parcelcalc.operators.contracts import holders, rekey_to_holder
 from parcelcalc.params import as_date, product
 from parcelcalc.plans import accounts as account_jobs
@@ -138,6 +138,41 @@ def row_counts(store: DatasetStore, names: Sequence[str]) -> DataFrame:
     return result
 
 
+# Catalog tables replaced by each run, with the columns they are bucketed on.
+CATALOG_TABLES = {
+    "customer_group_master": ("customer_groups", ["ag_ekp"]),
+    "current_contract_partners": ("contract_partners", ["ekpnr", "vbeln", "posnr"]),
+}
+
+CHECKS = "run_checks"
+
+
+def run_checks(spark: SparkSession, tables_dir: str, store: DatasetStore, names: Sequence[str]) -> DataFrame:
+    """The figures a run records besides its datasets.
+
+    Shape of every dataset; the date range of both event sources; rows and
+    distinct keys of the account profile, overall and per procedure; a small
+    repeatable sample of the customer groups; the total of ``anz_kunde``.
+    """
+    t = Tables(spark, tables_dir)
+    parts = [profiling.shape_profile(store.read(n), n) for n in names]
+    if "shipment_weights" in names:
+        parts.append(profiling.date_profile(t.scan_events, "scan_events", "ereignis_datum"))
+        parts.append(profiling.date_profile(t.announcements, "announcements", "load_dtm"))
+    if "account_profile" in names:
+        prof = store.read("account_profile")
+        keys = [["abrnr"], ["ekpnr"], ["ekpnr", "verfa", "teiln"]]
+        parts.append(profiling.key_profile(prof, "account_profile", keys))
+        for procedure in ("01", "62"):
+            parts.append(profiling.key_profile(prof, "account_profile", keys, F.col("verfa") == procedure, f"verfa={procedure}"))
+    if "customer_group_master" in names:
+        groups = store.read("customer_group_master")
+        parts.append(profiling.sample_profile(groups, "customer_group_master", F.concat_ws("|", *groups.columns)))
+    if "weight_distribution" in names:
+        parts.append(profiling.total_profile(store.read("weight_distribution"), "weight_distribution", "anz_kunde", "anz_kunde_summe"))
+    return profiling.combine(parts)
+
+
 def monthly_run(
     spark: SparkSession,
     tables_dir: str,
@@ -147,12 +182,15 @@ def monthly_run(
     staging_root: str | None = None,
     target_url: str | None = None,
     datasets: Sequence[str] = RUN_DATASETS,
+    catalog_tables: bool = True,
 ) -> DataFrame:
     """Build, stage and publish the datasets of one product and reference date.
 
     Inputs are validated against their declared schemas before anything is
-    built; the first failing step fails the run.  Returns one row per
-    dataset with its row count, read back from the staged data.
+    built; the first failing step fails the run.  The customer-group and
+    contract-partner tables are also replaced as catalog tables bucketed on
+    their keys, and the run's checks are staged as ``run_checks``.  Returns
+    one row per dataset with its row count, read back from the staged data.
     """
     product(product_name)
     tables = Tables(spark, tables_dir)
@@ -160,7 +198,14 @@ def monthly_run(
         tables.read(name)
     run = run_name or default_run_name(tables_dir, reference_date, product_name)
     store = DatasetStore(spark, f"{staging_root or shared_dir(spark) + '/runs'}/{run}")
-    build_datasets(spark, tables_dir, store, datasets, reference_date, product_name)
+    built = build_datasets(spark, tables_dir, store, datasets, reference_date, product_name)
+    if catalog_tables:
+        prefix = "".join(ch if ch.isalnum() else "_" for ch in run)
+        for name, (table, keys) in CATALOG_TABLES.items():
+            if name in built:
+                store.replace_table(name, f"{prefix}_{table}", keys)
+    if built or not store.exists(CHECKS):
+        store.write(CHECKS, run_checks(spark, tables_dir, store, datasets))
     if target_url:
         for name in PUBLISHED:
             if name in datasets:

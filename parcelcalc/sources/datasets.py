@@ -125,6 +125,21 @@ class DatasetStore:
         state["published"] = True
         return self._record(name, state)
 
+    def replace_table(self, name: str, table: str, keys: list[str], buckets: int = 64) -> None:
+        """Replace catalog table ``table`` with the current version, bucketed and sorted on ``keys``.
+
+        Later joins and aggregations on ``keys`` read the table without a
+        shuffle.
+        """
+        (
+            self.read(name)
+            .write.mode("overwrite")
+            .bucketBy(buckets, *keys)
+            .sortBy(*keys)
+            .format("parquet")
+            .saveAsTable(table)
+        )
+
     def read(self, name: str, version: str | None = None) -> DataFrame:
         """The current (or the given) version of ``name``."""
         if version is None:

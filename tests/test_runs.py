@@ -64,3 +64,22 @@ def test_rekeyed_weights_keep_totals(spark, small, scratch):
     assert rekeyed.count() == plain.count()
     total = lambda df: df.agg(F.sum("gewicht_bis01kg"), F.sum("gewicht_sum")).collect()[0]
     assert total(rekeyed) == total(plain)
+
+
+def test_run_records_checks_and_bucketed_tables(spark, small, scratch):
+    names = ["customer_group_master", "current_contract_partners", "shipment_weights", "account_profile",
+             "weight_class_shares", "weight_distribution"]
+    runs.monthly_run(spark, small, run_name="c-1", staging_root=scratch, datasets=names)
+    store = DatasetStore(spark, f"{scratch}/c-1")
+    checks = {(r.dataset, r.kennzahl): r.wert for r in store.read(runs.CHECKS).collect() if r.kennzahl != "beispiel"}
+    assert int(checks[("account_profile", "zeilen")]) == store.read("account_profile").count()
+    assert ("account_profile", "verfa=01:distinct_abrnr") in checks
+    assert checks[("scan_events", "min_ereignis_datum")] <= checks[("scan_events", "max_ereignis_datum")]
+    total = store.read("weight_distribution").agg(F.sum("anz_kunde")).collect()[0][0]
+    assert float(checks[("weight_distribution", "anz_kunde_summe")]) == total
+    samples = [r for r in store.read(runs.CHECKS).collect() if r.kennzahl == "beispiel"]
+    assert len(samples) == 5
+    table = spark.table("c_1_contract_partners")
+    assert table.count() == store.read("current_contract_partners").count()
+    detail = spark.sql("DESCRIBE TABLE EXTENDED c_1_customer_groups").collect()
+    assert any("ag_ekp" in str(r.data_type) for r in detail if r.col_name == "Bucket Columns")

@@ -102,3 +102,20 @@ def test_union_by_name_fills_missing_columns(spark, small):
     got = io.union_scan_extracts([early, late])
     assert got.columns == scans.columns and got.count() == scans.count()
     assert got.filter(F.col("erfasst_ts").isNull()).count() == early.count()
+
+
+def test_named_dataset_found_by_pattern_and_read_by_suffix(spark, small, scratch):
+    groups = spark.read.parquet(f"{small}/customer_groups.parquet")
+    folder = os.path.join(scratch, "inputs")
+    os.makedirs(folder)
+    # A delimited export whose file name only contains the dataset name.
+    path = os.path.join(folder, "export_customer_groups_2026.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(";".join(groups.columns) + "\n")
+        for row in groups.collect():
+            fh.write(";".join("" if v is None else '"' + v.replace('"', '""') + '"' for v in row) + "\n")
+    assert io.dataset_path(spark, folder, "customer_groups") .endswith("export_customer_groups_2026.csv")
+    shapes = io.load_named_datasets(spark, folder, ["customer_groups"]).collect()
+    assert (shapes[0].zeilen, shapes[0].spalten) == (groups.count(), 7)
+    with pytest.raises(ValueError):
+        io.read_dataset(spark, path.replace(".csv", ".xlsx"), "customer_groups")
