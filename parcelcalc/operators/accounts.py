@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelcalc.functions import account_key, customer_of, month_key_from_parts, round_half_even, round_significant, safe_ratio
+from parcelcalc.functions import account_key, customer_of, month_key_from_parts, round_significant
 from parcelcalc.operators.relational import exclude_listed
 from parcelcalc.params import PROFILE_HORIZONS, MonthWindow
 
@@ -90,6 +90,10 @@ def missing_since(base: DataFrame, since: DataFrame) -> DataFrame:
     return per_account.join(since, "abrnr", "left_anti")
 
 
+def _plus(terms: list[str]) -> str:
+    return " + ".join(terms)
+
+
 def profile(base: DataFrame, since: DataFrame, months: MonthWindow, horizons=PROFILE_HORIZONS) -> DataFrame:
     """One row per account with monthly columns and trailing horizons.
 
@@ -97,34 +101,34 @@ def profile(base: DataFrame, since: DataFrame, months: MonthWindow, horizons=PRO
     ``mnt_<yyyyMM>`` counts shipments and ``vol_<yyyyMM>`` shipped volume.
     ``amount_<hh>m`` and ``vol_<hh>m_avg`` cover the last ``hh`` months and
     are NULL unless the account was a customer at the start of that span.
+    The wide expressions are written as SQL text: one call each instead of
+    hundreds of small column calls while the plan is built.
     """
     keys = months.keys
-    n, v = F.col("num_sendung"), _shipped_volume()
-    month = F.col("jahr_monat")
     aggs = [F.min("jahr_monat").alias("__first")]
-    aggs += [F.sum(F.when(month == k, n)).alias(f"mnt_{k}") for k in keys]
-    aggs += [F.sum(F.when(month == k, v)).alias(f"vol_{k}") for k in keys]
+    aggs += [F.expr(f"sum(CASE WHEN jahr_monat = {k} THEN num_sendung END)").alias(f"mnt_{k}") for k in keys]
+    aggs += [F.expr(f"sum(CASE WHEN jahr_monat = {k} THEN vol_ber * num_sendung END)").alias(f"vol_{k}") for k in keys]
     per_account = base.groupBy("abrnr", *PARTS).agg(*aggs)
     joined = per_account.join(since, "abrnr", "inner")
-    kunden_seit = F.least("since", "__first")
     cols = [
         "abrnr",
         F.col("auftraggeber_ekp").alias("ekpnr"),
         F.col("auftraggeber_verfahren").alias("verfa"),
         F.col("auftraggeber_teilnahme").alias("teiln"),
-        kunden_seit.alias("kunden_seit"),
+        F.least("since", "__first").alias("kunden_seit"),
     ]
-    cols += [F.coalesce(F.col(f"mnt_{k}"), F.lit(0)).cast("long").alias(f"mnt_{k}") for k in keys]
-    cols += [F.coalesce(F.col(f"vol_{k}"), F.lit(0.0)).alias(f"vol_{k}") for k in keys]
+    cols += [F.expr(f"CAST(coalesce(mnt_{k}, 0) AS BIGINT)").alias(f"mnt_{k}") for k in keys]
+    cols += [F.expr(f"coalesce(vol_{k}, 0D)").alias(f"vol_{k}") for k in keys]
     wide = joined.select(*cols)
     out = []
     for h in horizons:
         span = keys[-h:]
-        active = F.col("kunden_seit") <= span[0]
-        amount = sum((F.col(f"mnt_{k}") for k in span[1:]), F.col(f"mnt_{span[0]}"))
-        volume = sum((F.col(f"vol_{k}") for k in span[1:]), F.col(f"vol_{span[0]}"))
-        out.append(F.when(active, amount).alias(f"amount_{h:02d}m"))
-        out.append(F.when(active, round_half_even(safe_ratio(volume, amount), 2)).alias(f"vol_{h:02d}m_avg"))
+        amount = _plus([f"mnt_{k}" for k in span])
+        volume = _plus([f"vol_{k}" for k in span])
+        active = f"kunden_seit <= {span[0]}"
+        out.append(F.expr(f"CASE WHEN {active} THEN {amount} END").alias(f"amount_{h:02d}m"))
+        average = f"rint(try_divide({volume}, CAST({amount} AS DOUBLE)) * 100D) / 100D"
+        out.append(F.expr(f"CASE WHEN {active} THEN {average} END").alias(f"vol_{h:02d}m_avg"))
     return wide.select("*", *out)
 
 
@@ -169,8 +173,8 @@ def key_cardinality(monthly_volume: DataFrame) -> DataFrame:
 def rollup_to_holder(profile_rows: DataFrame, holders: DataFrame, months: MonthWindow) -> DataFrame:
     """Profiles per paying customer: the framework holder, else the account's customer."""
     keys = months.keys
-    shipments = sum((F.col(f"mnt_{k}") for k in keys[1:]), F.col(f"mnt_{keys[0]}"))
-    volume = sum((F.col(f"vol_{k}") for k in keys[1:]), F.col(f"vol_{keys[0]}"))
+    shipments = F.expr(_plus([f"mnt_{k}" for k in keys]))
+    volume = F.expr(_plus([f"vol_{k}" for k in keys]))
     joined = profile_rows.join(holders, "abrnr", "left")
     payer = F.coalesce(F.col("holder"), customer_of("abrnr"))
     return joined.groupBy(payer.alias("ekpnr")).agg(

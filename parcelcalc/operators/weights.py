@@ -146,14 +146,15 @@ def owned_shipments(attributed: DataFrame) -> DataFrame:
     )
 
 
-def _class_counts(weight: Column) -> list[Column]:
-    counts, lower = [], None
+def _class_conditions() -> list[tuple[str, str]]:
+    """(column name, SQL condition on ``gewicht``) for each weight class."""
+    out, lower = [], None
     for edge, name in zip(WEIGHT_CLASS_EDGES, WEIGHT_CLASS_NAMES):
-        cond = weight <= edge if lower is None else (weight > lower) & (weight <= edge)
-        counts.append(F.count_if(cond).alias(name))
+        cond = f"gewicht <= {edge}" if lower is None else f"gewicht > {lower} AND gewicht <= {edge}"
+        out.append((name, cond))
         lower = edge
-    counts.append(F.count_if(weight > WEIGHT_CLASS_EDGES[-1]).alias(WEIGHT_CLASS_NAMES[-1]))
-    return counts
+    out.append((WEIGHT_CLASS_NAMES[-1], f"gewicht > {WEIGHT_CLASS_EDGES[-1]}"))
+    return out
 
 
 def weight_histogram(owned: DataFrame, keys: list[str]) -> DataFrame:
@@ -162,15 +163,18 @@ def weight_histogram(owned: DataFrame, keys: list[str]) -> DataFrame:
     Weights are summed as decimals (they carry three places), so the total
     does not depend on the order in which partitions are combined.
     """
-    weight = F.col("gewicht")
     return owned.groupBy(*keys).agg(
-        F.sum(weight.cast(WEIGHT_TOTAL)).cast("double").alias("gewicht_sum"), *_class_counts(weight)
+        F.sum(F.col("gewicht").cast(WEIGHT_TOTAL)).cast("double").alias("gewicht_sum"),
+        *[F.expr(f"count_if({cond})").alias(name) for name, cond in _class_conditions()],
     )
 
 
-def shipments(weights: DataFrame) -> Column:
+SHIPMENTS = " + ".join(WEIGHT_CLASS_NAMES)
+
+
+def shipments(weights: DataFrame | None = None) -> Column:
     """Shipments of a weight row: the sum of its class counts."""
-    return sum((F.col(c) for c in WEIGHT_CLASS_NAMES[1:]), F.col(WEIGHT_CLASS_NAMES[0]))
+    return F.expr(SHIPMENTS)
 
 
 def in_range_contracts(contracts: DataFrame) -> DataFrame:
@@ -178,8 +182,12 @@ def in_range_contracts(contracts: DataFrame) -> DataFrame:
     return contracts.filter(is_valid_customer("ekpnr") & F.col("kalknr").isNotNull()).select("abrnr", "kalknr")
 
 
-def _shares(anz: Column) -> list[Column]:
-    return [round_half_even(safe_ratio(F.col(c), anz), 6).alias(f"anteil_{c}") for c in WEIGHT_CLASS_NAMES]
+def _shares() -> list[Column]:
+    """Class share columns, each count over the row's shipments, six places, halves to even."""
+    return [
+        F.expr(f"rint(try_divide(CAST({c} AS DOUBLE), CAST({SHIPMENTS} AS DOUBLE)) * 1000000D) / 1000000D").alias(f"anteil_{c}")
+        for c in WEIGHT_CLASS_NAMES
+    ]
 
 
 def class_shares(weights: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -192,7 +200,7 @@ def class_shares(weights: DataFrame, contracts: DataFrame) -> DataFrame:
         "kalknr",
         anz.alias("anz_sdg"),
         round_half_even(safe_ratio("gewicht_sum", anz), 1).alias("gewicht_avg"),
-        *_shares(anz),
+        *_shares(),
     )
 
 
@@ -210,7 +218,7 @@ def calculation_shares(weights: DataFrame, contracts: DataFrame) -> DataFrame:
         "gewicht_sum",
         anz.alias("anz_sdg"),
         round_half_even(safe_ratio("gewicht_sum", anz), 1).alias("gewicht_avg"),
-        *_shares(anz),
+        *_shares(),
     )
 
 
@@ -221,16 +229,17 @@ def distribution(shares: DataFrame) -> DataFrame:
     cannot depend on the order in which partitions are combined.  Each mean
     is then taken and rounded as a double.
     """
-    exact = "decimal(30,6)"
     grouped = shares.filter(F.col("gewicht_avg").isNotNull()).groupBy(F.col("gewicht_avg").alias("gewicht_avg_est")).agg(
-        *[F.sum(F.col(f"anteil_{c}").cast(exact)).alias(f"__{c}") for c in WEIGHT_CLASS_NAMES]
+        *[F.expr(f"sum(CAST(anteil_{c} AS DECIMAL(30,6)))").alias(f"__{c}") for c in WEIGHT_CLASS_NAMES]
     )
-    total = sum((F.col(f"__{c}") for c in WEIGHT_CLASS_NAMES[1:]), F.col(f"__{WEIGHT_CLASS_NAMES[0]}"))
-    anz = F.rint(total.cast("double"))
+    anz = "rint(CAST(" + " + ".join(f"__{c}" for c in WEIGHT_CLASS_NAMES) + " AS DOUBLE))"
     return grouped.select(
         "gewicht_avg_est",
-        anz.alias("anz_kunde"),
-        *[round_half_even(safe_ratio(F.col(f"__{c}").cast("double"), anz), 6).alias(f"anteil_{c}_est") for c in WEIGHT_CLASS_NAMES],
+        F.expr(anz).alias("anz_kunde"),
+        *[
+            F.expr(f"rint(try_divide(CAST(__{c} AS DOUBLE), {anz}) * 1000000D) / 1000000D").alias(f"anteil_{c}_est")
+            for c in WEIGHT_CLASS_NAMES
+        ],
     )
 
 
@@ -253,7 +262,7 @@ def coverage(attributed: DataFrame) -> DataFrame:
 def top_customers(weights: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` customers with the most shipments, ranked 1..n (ties by customer)."""
     per_customer = weights.groupBy("ekpnr").agg(
-        F.sum(shipments(weights)).cast("long").alias("sendungen"),
+        F.sum(shipments()).cast("long").alias("sendungen"),
         F.sum(F.col("gewicht_sum").cast(WEIGHT_TOTAL)).cast("double").alias("gewicht_sum"),
     )
     top = per_customer.orderBy(F.col("sendungen").desc(), F.col("ekpnr").asc_nulls_last()).limit(n)
