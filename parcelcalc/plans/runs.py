@@ -210,7 +210,15 @@ def monthly_run(
         for name in PUBLISHED:
             if name in datasets:
                 publish(store, name, target_url, f"{name}_{run.replace('-', '_')}")
-    return row_counts(store, datasets)
+    return staged_counts(store, datasets)
+
+
+def staged_counts(store: DatasetStore, names: Sequence[str]) -> DataFrame:
+    """Row counts of the staged datasets, taken from the run's recorded checks."""
+    checks = store.read(CHECKS)
+    return checks.filter((F.col("kennzahl") == "zeilen") & F.col("dataset").isin(*names)).select(
+        "dataset", F.col("wert").cast("long").alias("zeilen")
+    )
 
 
 def rekey(store: DatasetStore, contract_rows: DataFrame, names: Sequence[str] = REKEYED_DATASETS) -> None:
