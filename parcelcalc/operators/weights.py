@@ -129,11 +129,12 @@ def sum_months(monthly: DataFrame) -> DataFrame:
     )
 
 
-def owned_shipments(attributed: DataFrame) -> DataFrame:
+def owned_shipments(attributed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Shipment-months whose owner is a valid customer, with ``ekpnr`` and ``abrnr``.
 
     ``ekpnr`` is the trimmed owner; ``abrnr`` adds the owner row's procedure
     and participation when both are known, else it is the customer alone.
+    ``keep`` names further columns to carry along.
     """
     ekpnr = strip_text("owner")
     full = account_key(ekpnr, "owner_verf", "owner_teiln")
@@ -143,6 +144,7 @@ def owned_shipments(attributed: DataFrame) -> DataFrame:
         "gewicht",
         F.coalesce(full, ekpnr).alias("abrnr"),
         ekpnr.alias("ekpnr"),
+        *keep,
     )
 
 
@@ -169,6 +171,18 @@ def weight_histogram(owned: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def signed_histogram(owned: DataFrame, keys: list[str]) -> DataFrame:
+    """Like :func:`weight_histogram` for rows carrying ``sign`` (+1 added, -1 withdrawn).
+
+    Summing such deltas over all batches gives the histogram of the current
+    rows; the weight total stays an exact decimal until the end.
+    """
+    return owned.groupBy(*keys).agg(
+        F.expr(f"sum(sign * CAST(gewicht AS {WEIGHT_TOTAL}))").alias("gewicht_sum"),
+        *[F.expr(f"sum(CASE WHEN {cond} THEN sign ELSE 0 END)").alias(name) for name, cond in _class_conditions()],
+    )
+
+
 SHIPMENTS = " + ".join(WEIGHT_CLASS_NAMES)
 
 

@@ -1,157 +1,186 @@
 """Shipment weights maintained from streams of scans and announcements.
 
 Scans and announcements arrive in load order, some of them months late.  A
-late row can change the latest scan or announcement of a shipment in an
-earlier month, so results are kept per month: every micro-batch stores its
-rows by the months they affect, then recomputes the monthly weight
-histograms of exactly those months from everything that has arrived for
-them, and replaces those months in the result.  The weights of the whole
-window are the sum of the monthly histograms.
-
-Exactly-once without a transactional sink: the rows of micro-batch ``n`` are
-written to their own folder ``batch=n``, replacing whatever an earlier
-attempt of the same batch left there, and the monthly results are
-recomputed from stored rows, so replaying a batch after a restart gives the
-same state.  Progress (which files were read) lives in the stream's
-checkpoint.
+late row can replace the latest scan or announcement of a shipment in an
+earlier month and so move that shipment-month to another owner.  The job
+keeps, per (shipment, month), the latest weighed scan and the latest
+announcement of the month's window as streaming state
+(``applyInPandasWithState``).  When a new row changes the outcome of a key,
+the operator emits a withdrawal of the key's previous attribution and the
+new attribution; each micro-batch turns these into signed weight-class
+deltas per (month, account).  The weights are the sum of all deltas, so a
+batch costs work in proportion to its own rows, never a recomputation of
+whole months.
+
+Exactly once: the state is versioned in the checkpoint together with the
+stream offsets, and the deltas of micro-batch ``n`` are written to their own
+folder ``batch=n``; a batch replayed after a failure starts from the same
+state and replaces its own folder with identical rows.
+
+The state holds one small record per (shipment, month) of the weight
+window, so it is bounded by the window; use a new checkpoint for each
+reference month.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from parcelcalc.operators import weights
-from parcelcalc.params import MonthWindow, as_date, weight_months
-
-EVENT_COLUMNS = ("kind", "code", "ekp", "day", "load_ts", "gewicht", "verf", "teiln")
-
-
-def events(scans: DataFrame, announcements: DataFrame) -> DataFrame:
-    """Both (streaming) sources in one layout, ``kind`` telling them apart."""
-    s = scans.select(
-        F.lit("scan").alias("kind"),
+from parcelcalc.params import WEIGHT_CLASS_NAMES, MonthWindow, as_date, weight_months
+
+KEYED_EVENT = (
+    "code string, jahr_monat int, kind string, day int, load_us long, gewicht double, "
+    "ekp string, verf string, teiln string"
+)
+STATE = (
+    "has_scan boolean, s_day int, s_gewicht double, s_ekp string, s_verf string, s_teiln string, "
+    "has_ann boolean, a_us long, a_ekp string, a_verf string, a_teiln string, "
+    "has_out boolean, o_gewicht double, o_scan_ekp string, o_announced_ekp string, o_owner string, "
+    "o_verf string, o_teiln string, o_announced boolean"
+)
+DELTA = (
+    "sendungs_code string, jahr_monat int, sign int, gewicht double, scan_ekp string, announced_ekp string, "
+    "owner string, owner_verf string, owner_teiln string, announced boolean"
+)
+_EPOCH = dt.date(1970, 1, 1)
+
+
+def keyed_events(scans: DataFrame, announcements: DataFrame, months: MonthWindow) -> DataFrame:
+    """Both sources as rows keyed by (shipment, month) of the weight window.
+
+    Scans keep their event month when weighed; announcements are repeated for
+    every month whose window holds their load day.
+    """
+    s = weights.weighed_scans(scans, months).select(
         F.col("sendungs_code").alias("code"),
-        F.col("auftraggeber_ekp").alias("ekp"),
-        F.col("ereignis_datum").alias("day"),
-        F.lit(None).cast("timestamp_ntz").alias("load_ts"),
+        "jahr_monat",
+        F.lit("scan").alias("kind"),
+        F.datediff("ereignis_datum", F.lit(_EPOCH)).alias("day"),
+        F.lit(None).cast("long").alias("load_us"),
         "gewicht",
+        F.col("auftraggeber_ekp").alias("ekp"),
         "verf",
         "teiln",
     )
-    a = announcements.select(
-        F.lit("announcement").alias("kind"),
+    a = weights.announcements_by_month(announcements, months).select(
         F.col("shipment_code").alias("code"),
-        F.col("ekp_no").alias("ekp"),
-        F.to_date("load_dtm").alias("day"),
-        F.col("load_dtm").alias("load_ts"),
+        "jahr_monat",
+        F.lit("announcement").alias("kind"),
+        F.lit(None).cast("int").alias("day"),
+        F.unix_micros(F.col("load_dtm").cast("timestamp")).alias("load_us"),
         F.lit(None).cast("double").alias("gewicht"),
+        F.col("ekp_no").alias("ekp"),
         "verf",
         "teiln",
     )
     return s.unionByName(a)
 
 
-def _scans_of(batch: DataFrame, months: MonthWindow) -> DataFrame:
-    rows = batch.filter(F.col("kind") == "scan").select(
-        F.col("code").alias("sendungs_code"),
-        "gewicht",
-        F.col("ekp").alias("auftraggeber_ekp"),
-        F.col("day").alias("ereignis_datum"),
-        "verf",
-        "teiln",
-    )
-    return weights.weighed_scans(rows, months)
-
-
-def _announcements_of(batch: DataFrame, months: MonthWindow) -> DataFrame:
-    rows = batch.filter(F.col("kind") == "announcement").select(
-        F.col("code").alias("shipment_code"), F.col("ekp").alias("ekp_no"), F.col("load_ts").alias("load_dtm"), "verf", "teiln"
-    )
-    return weights.announcements_by_month(rows, months)
+def _text_rank(value) -> tuple[bool, str]:
+    """Rank of a text in a descending order with NULL last."""
+    return (value is not None, value if value is not None else "")
+
+
+def _scan_rank(day, gewicht, ekp, verf, teiln) -> tuple:
+    return (day, gewicht, _text_rank(ekp), _text_rank(verf), _text_rank(teiln))
+
+
+def _ann_rank(load_us, ekp, verf, teiln) -> tuple:
+    return (load_us, _text_rank(ekp), _text_rank(verf), _text_rank(teiln))
+
+
+def _none(value):
+    return None if value is None or (isinstance(value, float) and pd.isna(value)) or value is pd.NA else value
+
+
+def update_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold new events of one (shipment, month) into its state; emit changed attributions."""
+    code, month = key
+    if state.exists:
+        (has_scan, s_day, s_gewicht, s_ekp, s_verf, s_teiln, has_ann, a_us, a_ekp, a_verf, a_teiln,
+         has_out, *out) = state.get
+    else:
+        has_scan = has_ann = has_out = False
+        s_day = s_gewicht = s_ekp = s_verf = s_teiln = a_us = a_ekp = a_verf = a_teiln = None
+        out = [None] * 7
+    scan_best = _scan_rank(s_day, s_gewicht, s_ekp, s_verf, s_teiln) if has_scan else None
+    ann_best = _ann_rank(a_us, a_ekp, a_verf, a_teiln) if has_ann else None
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            ekp, verf, teiln = _none(row.ekp), _none(row.verf), _none(row.teiln)
+            if row.kind == "scan":
+                rank = _scan_rank(int(row.day), float(row.gewicht), ekp, verf, teiln)
+                if scan_best is None or rank > scan_best:
+                    scan_best, has_scan = rank, True
+                    s_day, s_gewicht, s_ekp, s_verf, s_teiln = int(row.day), float(row.gewicht), ekp, verf, teiln
+            else:
+                rank = _ann_rank(int(row.load_us), ekp, verf, teiln)
+                if ann_best is None or rank > ann_best:
+                    ann_best, has_ann = rank, True
+                    a_us, a_ekp, a_verf, a_teiln = int(row.load_us), ekp, verf, teiln
+    deltas = []
+    if has_scan:
+        from_ann = has_ann and a_ekp is not None
+        new = [
+            s_gewicht,
+            s_ekp,
+            a_ekp if has_ann else None,
+            a_ekp if from_ann else s_ekp,
+            a_verf if from_ann else s_verf,
+            a_teiln if from_ann else s_teiln,
+            bool(has_ann),
+        ]
+        if not has_out or list(out) != new:
+            if has_out:
+                deltas.append([code, month, -1, *out])
+            deltas.append([code, month, 1, *new])
+            has_out, out = True, new
+    state.update((has_scan, s_day, s_gewicht, s_ekp, s_verf, s_teiln, has_ann, a_us, a_ekp, a_verf, a_teiln, has_out, *out))
+    columns = [c.split()[0] for c in DELTA.split(", ")]
+    yield pd.DataFrame(deltas, columns=columns).astype({"jahr_monat": "int32", "sign": "int32"})
 
 
 class WeightState:
-    """Folders of one maintained weight result below ``root``."""
+    """Delta folders of one maintained weight result below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, reference_date=None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.reference = as_date(reference_date)
-        self.months = weight_months(self.reference)
-
-    @property
-    def scans_path(self) -> str:
-        return f"{self.root}/arrived/scans"
-
-    @property
-    def announcements_path(self) -> str:
-        return f"{self.root}/arrived/announcements"
+        self.months = weight_months(as_date(reference_date))
 
     @property
-    def monthly_path(self) -> str:
-        return f"{self.root}/monthly"
-
-    @property
-    def touched_path(self) -> str:
-        return f"{self.root}/touched"
-
-    def _stored(self, path: str, touched: list[int]) -> DataFrame | None:
-        try:
-            stored = self.spark.read.parquet(path)
-        except Exception:
-            return None
-        return stored.filter(F.col("jahr_monat").isin(*touched)).drop("batch")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the rows of one micro-batch and recompute the months they touch.
-
-        Everything this batch writes lies below ``batch=<id>`` folders, so a
-        replay of the same batch replaces exactly its own earlier output.
-        """
-        batch = batch.persist()
-        try:
-            scans = _scans_of(batch, self.months)
-            anns = _announcements_of(batch, self.months)
-            # At most the months of the window: a small, bounded list.
-            touched = sorted(
-                {r[0] for r in scans.select("jahr_monat").distinct().collect()}
-                | {r[0] for r in anns.select("jahr_monat").distinct().collect()}
-            )
-            for rows, path in ((scans, self.scans_path), (anns, self.announcements_path)):
-                rows.write.mode("overwrite").partitionBy("jahr_monat").parquet(f"{path}/batch={batch_id}")
-        finally:
-            batch.unpersist()
-        if not touched:
-            return
-        stored_scans = self._stored(self.scans_path, touched)
-        stored_anns = self._stored(self.announcements_path, touched)
-        if stored_scans is None:
-            stored_scans = self.spark.createDataFrame([], _scans_of(batch, self.months).schema)
-        if stored_anns is None:
-            stored_anns = self.spark.createDataFrame([], _announcements_of(batch, self.months).schema)
-        owned = weights.owned_shipments(weights.attribute(stored_scans, stored_anns))
-        monthly = weights.weight_histogram(owned, ["jahr_monat", "abrnr", "ekpnr"])
-        monthly.write.mode("overwrite").partitionBy("jahr_monat").parquet(f"{self.monthly_path}/batch={batch_id}")
-        marks = self.spark.createDataFrame([(m,) for m in touched], "jahr_monat int")
-        marks.write.mode("overwrite").parquet(f"{self.touched_path}/batch={batch_id}")
+    def deltas_path(self) -> str:
+        return f"{self.root}/deltas"
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Turn one micro-batch of attribution changes into signed monthly deltas."""
+        owned = weights.owned_shipments(changes, keep=("sign",))
+        deltas = weights.signed_histogram(owned, ["jahr_monat", "abrnr", "ekpnr"])
+        deltas.write.mode("overwrite").parquet(f"{self.deltas_path}/batch={batch_id}")
+
+    def monthly(self) -> DataFrame:
+        """The weight histogram per month and owner account, from all deltas."""
+        summed = self.spark.read.parquet(self.deltas_path).groupBy("jahr_monat", "abrnr", "ekpnr").agg(
+            F.sum("gewicht_sum").alias("gewicht_sum"), *[F.sum(c).alias(c) for c in WEIGHT_CLASS_NAMES]
+        )
+        return summed.filter(weights.shipments() != 0)
 
     def result(self) -> DataFrame:
-        """Weights of the whole window: the latest histogram of every month, summed.
-
-        A month's latest histogram is the one written by the last batch that
-        touched it; when that batch left no rows for the month, the month
-        contributes nothing.
-        """
-        latest = (
-            self.spark.read.parquet(self.touched_path)
-            .groupBy("jahr_monat")
-            .agg(F.max("batch").alias("batch"))
-            .filter(F.col("jahr_monat").between(self.months.first, self.months.last))
+        """Weights of the whole window per (abrnr, ekpnr)."""
+        summed = self.spark.read.parquet(self.deltas_path).groupBy("abrnr", "ekpnr").agg(
+            F.sum("gewicht_sum").cast("double").alias("gewicht_sum"), *[F.sum(c).alias(c) for c in WEIGHT_CLASS_NAMES]
         )
-        monthly = self.spark.read.parquet(self.monthly_path).join(latest, ["jahr_monat", "batch"])
-        return weights.sum_months(monthly)
+        return summed.filter(weights.shipments() != 0)
 
 
 def start(
@@ -169,10 +198,16 @@ def start(
     otherwise it keeps running.  Restarting with the same ``checkpoint``
     resumes after the last completed micro-batch.
     """
-    state = WeightState(spark, state_root, reference_date)
-    writer = events(scans, announcements).writeStream.foreachBatch(state.apply).option("checkpointLocation", checkpoint)
+    # The state function only needs pandas: ship it with its helpers by value,
+    # so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    result = WeightState(spark, state_root, reference_date)
+    changes = keyed_events(scans, announcements, result.months).groupBy("code", "jahr_monat").applyInPandasWithState(
+        update_key, DELTA, STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    writer = changes.writeStream.foreachBatch(result.apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-__all__ = ["WeightState", "start"]
+__all__ = ["WeightState", "keyed_events", "start", "update_key"]
