@@ -186,7 +186,7 @@ def signed_histogram(owned: DataFrame, keys: list[str]) -> DataFrame:
 SHIPMENTS = " + ".join(WEIGHT_CLASS_NAMES)
 
 
-def shipments(weights: DataFrame | None = None) -> Column:
+def shipments() -> Column:
     """Shipments of a weight row: the sum of its class counts."""
     return F.expr(SHIPMENTS)
 
@@ -207,7 +207,7 @@ def _shares() -> list[Column]:
 def class_shares(weights: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per weighed account and each matching contract row: shipments, average weight, class shares."""
     joined = weights.join(in_range_contracts(contracts), "abrnr", "inner")
-    anz = shipments(joined)
+    anz = shipments()
     return joined.select(
         "abrnr",
         "ekpnr",
@@ -225,7 +225,7 @@ def calculation_shares(weights: DataFrame, contracts: DataFrame) -> DataFrame:
         F.sum(F.col("gewicht_sum").cast(WEIGHT_TOTAL)).cast("double").alias("gewicht_sum"),
         *[F.sum(c).alias(c) for c in WEIGHT_CLASS_NAMES],
     )
-    anz = shipments(summed)
+    anz = shipments()
     return summed.select(
         "ekpnr",
         "kalknr",
@@ -311,17 +311,3 @@ def reweighed(scan_events: DataFrame) -> DataFrame:
         .filter(F.col("min_gewicht") != F.col("max_gewicht"))
     )
 
-
-__all__ = [
-    "attribute_owners",
-    "calculation_shares",
-    "class_shares",
-    "coverage",
-    "distribution",
-    "owned_shipments",
-    "reweighed",
-    "shipments_in_several_months",
-    "top_customers",
-    "weight_histogram",
-    "weighed_scans",
-]

@@ -129,15 +129,6 @@ def publish(store: DatasetStore, name: str, url: str, table: str | None = None)
     return True
 
 
-def row_counts(store: DatasetStore, names: Sequence[str]) -> DataFrame:
-    """One row per staged dataset with its row count."""
-    counts = [store.read(n).agg(F.count(F.lit(1)).alias("zeilen")).select(F.lit(n).alias("dataset"), "zeilen") for n in names]
-    result = counts[0]
-    for frame in counts[1:]:
-        result = result.unionByName(frame)
-    return result
-
-
 # Catalog tables replaced by each run, with the columns they are bucketed on.
 CATALOG_TABLES = {
     "customer_group_master": ("customer_groups", ["ag_ekp"]),
@@ -291,5 +282,4 @@ __all__ = [
     "rekey_datasets",
     "rekey_shipment_weights",
     "restore",
-    "row_counts",
 ]
