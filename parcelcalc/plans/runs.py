@@ -24,6 +24,7 @@ from parcelcalc.plans import accounts as account_jobs
 from parcelcalc.plans import contracts as contract_jobs
 from parcelcalc.plans import costs as cost_jobs
 from parcelcalc.plans import master as master_jobs
+from parcelcalc.plans import pricing as pricing_jobs
 from parcelcalc.plans import weights as weight_jobs
 from parcelcalc.session import shared_dir
 from parcelcalc.sources import jdbc
@@ -212,6 +213,40 @@ def staged_counts(store: DatasetStore, names: Sequence[str]) -> DataFrame:
     )
 
 
+def price_list_run(
+    spark: SparkSession,
+    tables_dir: str,
+    product_name: str = "paket",
+    run_name: str | None = None,
+    staging_root: str | None = None,
+    target_url: str | None = None,
+) -> DataFrame:
+    """Stage and publish the current price list of one product.
+
+    Stages ``current_price_list_<product>`` and records how many
+    price-condition rows the small-parcel list removed (in
+    ``price_checks_<product>``); publishes the list to a target table once.
+    Returns the staged price list.
+    """
+    prod = product(product_name)
+    tables = Tables(spark, tables_dir)
+    for name in ("price_conditions", "excluded_accounts", "contracts"):
+        tables.read(name)
+    run = run_name or default_run_name(tables_dir, None, prod.name)
+    store = DatasetStore(spark, f"{staging_root or shared_dir(spark) + '/runs'}/{run}")
+    dataset, checks = f"current_price_list_{prod.name}", f"price_checks_{prod.name}"
+    if not store.exists(dataset):
+        store.write(dataset, pricing_jobs.current_price_list(spark, tables_dir, prod.name))
+        report = pricing_jobs.small_parcel_exclusion_report(spark, tables_dir)
+        store.write(checks, profiling.combine([
+            profiling.metric_rows("price_conditions", report),
+            profiling.shape_profile(store.read(dataset), dataset),
+        ]))
+    if target_url:
+        publish(store, dataset, target_url, f"{dataset}_{run.replace('-', '_')}")
+    return store.read(dataset)
+
+
 def rekey(store: DatasetStore, contract_rows: DataFrame, names: Sequence[str] = REKEYED_DATASETS) -> None:
     """Re-key the current versions of ``names`` to the accounts' framework holders.
 
@@ -277,6 +312,7 @@ __all__ = [
     "RUN_DATASETS",
     "build_datasets",
     "monthly_run",
+    "price_list_run",
     "publish",
     "rekey",
     "rekey_datasets",

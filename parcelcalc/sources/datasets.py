@@ -125,20 +125,27 @@ class DatasetStore:
         state["published"] = True
         return self._record(name, state)
 
-    def replace_table(self, name: str, table: str, keys: list[str], buckets: int = 64) -> None:
+    def replace_table(self, name: str, table: str, keys: list[str], buckets: int = 64) -> str:
         """Replace catalog table ``table`` with the current version, bucketed and sorted on ``keys``.
 
-        Later joins and aggregations on ``keys`` read the table without a
-        shuffle.
+        The table's files live beside the dataset, in a new folder for every
+        replacement, so a table is never rewritten in place; later joins and
+        aggregations on ``keys`` read it without a shuffle.  Returns the folder.
         """
+        state = self.state(name)
+        if state is None:
+            raise FileNotFoundError(f"dataset {name} has no completed version under {self.root}")
+        path = f"{self.root}/{name}/t={state['current']}-{uuid.uuid4().hex[:8]}"
         (
             self.read(name)
             .write.mode("overwrite")
             .bucketBy(buckets, *keys)
             .sortBy(*keys)
             .format("parquet")
+            .option("path", path)
             .saveAsTable(table)
         )
+        return path
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
         """The current (or the given) version of ``name``."""

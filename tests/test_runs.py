@@ -83,3 +83,17 @@ def test_run_records_checks_and_bucketed_tables(spark, small, scratch):
     assert table.count() == store.read("current_contract_partners").count()
     detail = spark.sql("DESCRIBE TABLE EXTENDED c_1_customer_groups").collect()
     assert any("ag_ekp" in str(r.data_type) for r in detail if r.col_name == "Bucket Columns")
+
+
+def test_price_list_run_stages_reports_and_publishes_once(spark, small, scratch):
+    from parcelcalc.plans.pricing import current_price_list, small_parcel_exclusion_report
+
+    url = f"jdbc:derby:memory:p{uuid.uuid4().hex[:8]};create=true"
+    for _ in range(2):
+        staged = runs.price_list_run(spark, small, "warenpost", run_name="p", staging_root=scratch, target_url=url)
+    assert staged.count() == current_price_list(spark, small, "warenpost").count()
+    store = DatasetStore(spark, f"{scratch}/p")
+    checks = {r.kennzahl: r.wert for r in store.read("price_checks_warenpost").collect() if r.dataset == "price_conditions"}
+    report = small_parcel_exclusion_report(spark, small).collect()[0]
+    assert int(checks["entfernt"]) == report.entfernt and int(checks["verbleibend"]) == report.verbleibend
+    assert jdbc.read_table(spark, url, "current_price_list_warenpost_p").count() == staged.count()
