@@ -13,7 +13,7 @@ lineage stays short and a lost executor does not recompute earlier rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelcalc.functions import strip_text
@@ -28,8 +28,14 @@ def shipment_texts(scan_events: DataFrame, announcements: DataFrame) -> DataFram
 
 
 def star_edges(texts: DataFrame) -> DataFrame:
-    """Undirected edges (``src``, ``dst``) linking each text to its shipment's smallest text."""
-    hub = texts.withColumn("hub", F.min("node").over(Window.partitionBy("code")))
+    """Undirected edges (``src``, ``dst``) linking each text to its shipment's smallest text.
+
+    The smallest text per shipment is a partial aggregation joined back on
+    the shipment code, so a shipment with very many texts is split across
+    tasks instead of being sorted in one window partition.
+    """
+    hubs = texts.groupBy("code").agg(F.min("node").alias("hub"))
+    hub = texts.join(hubs, "code")
     one_way = hub.filter(F.col("node") != F.col("hub")).select(F.col("node").alias("src"), F.col("hub").alias("dst"))
     both = one_way.unionAll(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return both.distinct()

@@ -49,3 +49,19 @@ def test_month_window_prunes_years_and_columns(spark, small):
     assert "GreaterThanOrEqual(jahr,2025)" in text and "LessThanOrEqual(jahr,2026)" in text
     scan = plan_text(costs.delivery_quantity(spark, small))
     assert "ReadSchema: struct<abr:string,monat:int,produkt_id:bigint,prozessstufe_id:bigint,pmenge:double>" in scan
+
+
+@pytest.mark.parametrize("name", ["shipment_owner_attribution", "current_contract_partners", "current_price_list"])
+def test_latest_row_is_limited_before_the_shuffle(spark, small, name):
+    # A partial top-1 per key in every map task bounds what a hot key sends to one task.
+    lines = plan_text(job(name)(spark, small)).splitlines()
+    limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert any(e < limit for limit in limits for e in exchanges), name
+    assert len(limits) >= 2
+
+
+@pytest.mark.parametrize("name", ["account_profile", "shipment_weights", "cost_extracts", "customer_range_violations"])
+def test_aggregations_are_partial_before_the_shuffle(spark, small, name):
+    text = plan_text(job(name)(spark, small))
+    assert "partial_sum" in text or "partial_count" in text
