@@ -119,6 +119,24 @@ class DatasetStore:
             },
         )
 
+    def committed(self, path: str) -> bool:
+        """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+        marker = self._Path(f"{path.rstrip('/')}/_SUCCESS")
+        return bool(self._fs(marker).exists(marker))
+
+    def children(self, path: str, prefix: str) -> list[str]:
+        """Sub-folders of ``path`` named ``<prefix>...``, sorted by name."""
+        folder = self._Path(path)
+        fs = self._fs(folder)
+        if not fs.exists(folder):
+            return []
+        names = sorted(st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory())
+        return [f"{path.rstrip('/')}/{n}" for n in names if n.startswith(prefix)]
+
+    def committed_children(self, path: str, prefix: str) -> list[str]:
+        """Sub-folders of ``path`` named ``<prefix>...`` whose writes finished, sorted by name."""
+        return [child for child in self.children(path, prefix) if self.committed(child)]
+
     def mark_published(self, name: str) -> dict:
         """Record that the current version was published to its target table."""
         state = dict(self.state(name) or {})
@@ -129,16 +147,23 @@ class DatasetStore:
         """Replace catalog table ``table`` with the current version, bucketed and sorted on ``keys``.
 
         The table's files live beside the dataset, in a new folder for every
-        replacement, so a table is never rewritten in place; later joins and
-        aggregations on ``keys`` read it without a shuffle.  Returns the folder.
+        replacement, so a table is never rewritten in place and no files are
+        deleted; later joins and aggregations on ``keys`` read it without a
+        shuffle.  Returns the folder.
         """
         state = self.state(name)
         if state is None:
             raise FileNotFoundError(f"dataset {name} has no completed version under {self.root}")
         path = f"{self.root}/{name}/t={state['current']}-{uuid.uuid4().hex[:8]}"
+        catalog = self.spark.catalog
+        if catalog.tableExists(table):
+            if catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} is a managed table; it is not replaced, as that would delete its files")
+            # Dropping an external table removes only its catalog entry, not its files.
+            self.spark.sql(f"DROP TABLE {table}")
         (
             self.read(name)
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .bucketBy(buckets, *keys)
             .sortBy(*keys)
             .format("parquet")

@@ -13,9 +13,11 @@ batch costs work in proportion to its own rows, never a recomputation of
 whole months.
 
 Exactly once: the state is versioned in the checkpoint together with the
-stream offsets, and the deltas of micro-batch ``n`` are written to their own
-folder ``batch=n``; a batch replayed after a failure starts from the same
-state and replaces its own folder with identical rows.
+stream offsets, and the deltas of micro-batch ``n`` are written below their
+own folder ``batch=n``, one sub-folder per attempt.  A batch replayed after a
+failure starts from the same state and yields the same deltas, so it writes
+nothing when an earlier attempt finished; only finished attempts are read,
+one per batch, and nothing is ever deleted.
 
 The state holds one small record per (shipment, month) of the weight
 window, so it is bounded by the window; use a new checkpoint for each
@@ -26,6 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -37,6 +40,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from parcelcalc.operators import weights
 from parcelcalc.params import WEIGHT_CLASS_NAMES, MonthWindow, as_date, weight_months
+from parcelcalc.sources.datasets import DatasetStore
 
 KEYED_EVENT = (
     "code string, jahr_monat int, kind string, day int, load_us long, gewicht double, "
@@ -162,22 +166,46 @@ class WeightState:
     def deltas_path(self) -> str:
         return f"{self.root}/deltas"
 
+    def _store(self) -> DatasetStore:
+        return DatasetStore(self.spark, self.root)
+
+    def _attempts(self, batch_id: int) -> list[str]:
+        return self._store().committed_children(f"{self.deltas_path}/batch={batch_id}", "attempt=")
+
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Turn one micro-batch of attribution changes into signed monthly deltas."""
+        """Turn one micro-batch of attribution changes into signed monthly deltas.
+
+        Every attempt writes its own folder.  A batch replayed after a failure
+        yields the same deltas, so when an earlier attempt of it finished, the
+        replay writes nothing; files of attempts that did not finish are never
+        read.
+        """
+        if self._attempts(batch_id):
+            return
         owned = weights.owned_shipments(changes, keep=("sign",))
         deltas = weights.signed_histogram(owned, ["jahr_monat", "abrnr", "ekpnr"])
-        deltas.write.mode("overwrite").parquet(f"{self.deltas_path}/batch={batch_id}")
+        deltas.write.mode("errorifexists").parquet(f"{self.deltas_path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+
+    def _deltas(self) -> DataFrame:
+        batches = self._store().children(self.deltas_path, "batch=")
+        paths = [attempts[0] for attempts in (self._store().committed_children(b, "attempt=") for b in batches) if attempts]
+        if not paths:
+            schema = "jahr_monat int, abrnr string, ekpnr string, gewicht_sum decimal(38,3), " + ", ".join(
+                f"{c} bigint" for c in WEIGHT_CLASS_NAMES
+            )
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*paths)
 
     def monthly(self) -> DataFrame:
         """The weight histogram per month and owner account, from all deltas."""
-        summed = self.spark.read.parquet(self.deltas_path).groupBy("jahr_monat", "abrnr", "ekpnr").agg(
-            F.sum("gewicht_sum").alias("gewicht_sum"), *[F.sum(c).alias(c) for c in WEIGHT_CLASS_NAMES]
+        summed = self._deltas().groupBy("jahr_monat", "abrnr", "ekpnr").agg(
+            F.sum("gewicht_sum").cast("double").alias("gewicht_sum"), *[F.sum(c).alias(c) for c in WEIGHT_CLASS_NAMES]
         )
         return summed.filter(weights.shipments() != 0)
 
     def result(self) -> DataFrame:
         """Weights of the whole window per (abrnr, ekpnr)."""
-        summed = self.spark.read.parquet(self.deltas_path).groupBy("abrnr", "ekpnr").agg(
+        summed = self._deltas().groupBy("abrnr", "ekpnr").agg(
             F.sum("gewicht_sum").cast("double").alias("gewicht_sum"), *[F.sum(c).alias(c) for c in WEIGHT_CLASS_NAMES]
         )
         return summed.filter(weights.shipments() != 0)

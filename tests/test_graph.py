@@ -1,6 +1,7 @@
 """Connected components against a brute-force union-find."""
 
 import pandas as pd
+import pytest
 
 from parcelcalc.operators import graph
 from parcelcalc.plans.graph import linked_customer_components
@@ -39,11 +40,13 @@ def brute_force(scans: pd.DataFrame, anns: pd.DataFrame) -> dict[str, tuple[str,
     return {v: (min(members), len(members)) for members in groups.values() for v in members}
 
 
-def test_components_match_union_find(spark, small):
-    scans = spark.read.parquet(f"{small}/scan_events.parquet")
-    anns = spark.read.parquet(f"{small}/announcements.parquet")
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_components_match_union_find(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    scans = spark.read.parquet(f"{tables_dir}/scan_events.parquet")
+    anns = spark.read.parquet(f"{tables_dir}/announcements.parquet")
     expected = brute_force(scans.toPandas(), anns.toPandas())
-    got = {r.kunde: (r.komponente, r.groesse) for r in linked_customer_components(spark, small).collect()}
+    got = {r.kunde: (r.komponente, r.groesse) for r in linked_customer_components(spark, tables_dir).collect()}
     assert got == expected
 
 

@@ -58,3 +58,17 @@ def test_weight_stream_with_late_rows(spark, small, scratch):
     run()
     got = weight_stream.WeightState(spark, state).result()
     assert not diff(rows(got.toPandas()), rows(shipment_weights(spark, small).toPandas()))
+
+
+def test_replayed_batch_counts_once_and_unfinished_attempts_are_ignored(spark, scratch):
+    state = weight_stream.WeightState(spark, os.path.join(scratch, "w"))
+    changes = spark.createDataFrame(
+        [("S1", 202603, 1, 2.5, "5000000001", None, "5000000001", "01", "01", False)], weight_stream.DELTA
+    )
+    state.apply(changes, 0)
+    state.apply(changes, 0)
+    # Files of an attempt that stopped before it finished: no _SUCCESS marker.
+    changes.write.parquet(f"{state.deltas_path}/batch=1/attempt=stopped")
+    os.remove(os.path.join(state.deltas_path, "batch=1", "attempt=stopped", "_SUCCESS"))
+    (row,) = state.result().collect()
+    assert (row.abrnr, row.gewicht_sum, row.gewicht_bis05kg) == ("50000000010101", 2.5, 1)
