@@ -31,10 +31,16 @@ def test_partner_merge_with_restart_and_replay(spark, small, scratch):
     _feed(spark, history, inbox, [bucket == 3, bucket == 1])
     run()
     got = partner_versions.table(spark, root)
-    assert not diff(rows(got.toPandas()), rows(current_contract_partners(spark, small).toPandas()))
-    store = partner_versions.DatasetStore(spark, root)
-    last = int(store.state(partner_versions.TABLE)["source"])
-    assert partner_versions.merge_batch(store, history.limit(1), last) is False
+    expected = rows(current_contract_partners(spark, small).toPandas())
+    assert not diff(rows(got.toPandas()), expected)
+    target = partner_versions.PartnerTable(spark, root, compact_every=2)
+    assert target.apply(history.limit(1), 0) is False
+    # Compaction folds the changes into a base version; the table stays the same.
+    target.compact(3)
+    assert target.store.state(partner_versions.TABLE)["kind"] == "compact"
+    assert not diff(rows(target.table().toPandas()), expected)
+    assert target.apply(history, 4) is True
+    assert not diff(rows(target.table().toPandas()), expected)
 
 
 def test_weight_stream_with_late_rows(spark, small, scratch):
