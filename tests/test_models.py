@@ -51,3 +51,22 @@ def test_forecast_job_covers_every_account(spark, small):
     assert out.filter("sendungen_prognose < 0").count() == 0
     assert out.select("abrnr").distinct().count() * 3 == out.count()
     assert closed_months(dt.date(2026, 7, 1)).last == 202606
+
+
+def test_kernel_mix_beats_the_overall_mix_on_held_out_accounts(spark, data_root):
+    from pyspark.sql import functions as F
+
+    shares = weight_class_shares(spark, f"{data_root}/sf0.01").filter("gewicht_avg IS NOT NULL AND gewicht_avg <= 31.5")
+    held_out = F.pmod(F.xxhash64("abrnr", "kalknr"), F.lit(5)) == 0
+    train, test = shares.filter(~held_out), shares.filter(held_out).toPandas()
+    model = models.kernel_weight_mix(train).toPandas()
+    cols = [f"anteil_{c}" for c in WEIGHT_CLASS_NAMES]
+    model["key"] = (model.gewicht_avg * 10).round().astype(int)
+    test["key"] = (test.gewicht_avg * 10).round().astype(int)
+    joined = test.merge(model, on="key", how="left")
+    inside = joined[joined.stuetze.notna()]
+    assert len(inside) >= 0.9 * len(test)
+    truth = inside[cols].to_numpy(dtype=float)
+    fitted = inside[[f"{c}_modell" for c in cols]].to_numpy(dtype=float)
+    overall = train.select(*[F.mean(c) for c in cols]).toPandas().to_numpy(dtype=float)
+    assert np.abs(truth - fitted).mean() < np.abs(truth - overall).mean()
