@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +94,14 @@ def _builders(spark: SparkSession, tables_dir: str, store: DatasetStore, ref, pr
     }
 
 
+# Datasets built from other staged datasets; the rest depend only on the inputs.
+DEPENDS_ON = {
+    "cost_extracts_copy": ("cost_extracts",),
+    "weight_class_shares": ("shipment_weights",),
+    "weight_distribution": ("weight_class_shares",),
+}
+
+
 def build_datasets(
     spark: SparkSession,
     tables_dir: str,
@@ -100,20 +109,35 @@ def build_datasets(
     names: Sequence[str],
     reference_date=None,
     product_name: str = "paket",
+    parallelism: int = 4,
 ) -> list[str]:
     """Build and stage the named datasets that the store does not hold yet.
 
+    Datasets whose inputs are ready are built together, up to
+    ``parallelism`` Spark jobs at a time; the first failure fails the call.
     Returns the names that were built in this call.
     """
     ref, prod = as_date(reference_date), product(product_name)
     builders = _builders(spark, tables_dir, store, ref, prod)
-    built = []
-    for name in names:
-        if store.exists(name):
-            continue
+    pending = [n for n in names if not store.exists(n)]
+    built: list[str] = []
+
+    def build(name: str) -> str:
         store.write(name, builders[name]())
-        built.append(name)
-    return built
+        return name
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        while pending:
+            ready = [n for n in pending if all(d not in pending for d in DEPENDS_ON.get(n, ()))]
+            futures = [pool.submit(build, n) for n in ready]
+            try:
+                for future in futures:
+                    built.append(future.result())
+            finally:
+                for future in futures:
+                    future.cancel()
+            pending = [n for n in pending if n not in ready]
+    return [n for n in names if n in built]
 
 
 def publish(store: DatasetStore, name: str, url: str, table: str | None = None) -> bool:

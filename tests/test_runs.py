@@ -97,3 +97,24 @@ def test_price_list_run_stages_reports_and_publishes_once(spark, small, scratch)
     report = small_parcel_exclusion_report(spark, small).collect()[0]
     assert int(checks["entfernt"]) == report.entfernt and int(checks["verbleibend"]) == report.verbleibend
     assert jdbc.read_table(spark, url, "current_price_list_warenpost_p").count() == staged.count()
+
+
+def test_a_mistyped_input_fails_the_run_before_anything_is_built(spark, small, scratch):
+    import os
+    import shutil
+
+    import pytest
+
+    from parcelcalc.sources.tables import INPUT_TABLES, SchemaMismatch
+
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(tables)
+    for name in INPUT_TABLES:
+        if name != "contracts":
+            src = f"{small}/{name}.parquet"
+            (shutil.copytree if os.path.isdir(src) else shutil.copy)(src, f"{tables}/{name}.parquet")
+    contracts = spark.read.parquet(f"{small}/contracts.parquet")
+    contracts.withColumn("kalknr", F.length("kalknr")).write.parquet(f"{tables}/contracts.parquet")
+    with pytest.raises(SchemaMismatch):
+        runs.monthly_run(spark, tables, run_name="bad", staging_root=scratch)
+    assert not DatasetStore(spark, f"{scratch}/bad").exists("cost_extracts")
