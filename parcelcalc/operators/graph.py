@@ -4,11 +4,10 @@ A shipment scanned under one customer number and announced by another links
 the two.  Instead of linking every pair of texts of a shipment, each text is
 linked to the shipment's smallest text: a star has the same connectivity and
 at most one edge per text.  Components are found by minimum-label
-propagation with pointer jumping: every round a node takes the smallest
-label among itself and its neighbours, then the label of its label.  Labels
-only decrease, and at the fixed point every node carries the smallest text
-of its component.  Each round is checkpointed to the shared folder, so the
-lineage stays short and a lost executor does not recompute earlier rounds.
+propagation until no label changes; at that fixed point every node carries the
+smallest text of its component.  Each round is checkpointed to the shared
+folder, so the lineage stays short and a lost executor does not recompute
+earlier rounds.
 """
 
 from __future__ import annotations
@@ -32,49 +31,68 @@ def star_edges(texts: DataFrame) -> DataFrame:
 
     The smallest text per shipment is a partial aggregation joined back on
     the shipment code, so a shipment with very many texts is split across
-    tasks instead of being sorted in one window partition.
+    tasks instead of being sorted in one window partition.  Shipments with a
+    single text link nothing and are left out before the join.
     """
-    hubs = texts.groupBy("code").agg(F.min("node").alias("hub"))
+    hubs = texts.groupBy("code").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last").drop("last")
     hub = texts.join(hubs, "code")
     one_way = hub.filter(F.col("node") != F.col("hub")).select(F.col("node").alias("src"), F.col("hub").alias("dst"))
     both = one_way.unionAll(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return both.distinct()
 
 
-def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """Component label (the smallest node) of every node of ``edges``.
 
-    Returns (``node``, ``label``).  Each round checkpoints the labels; the
-    loop ends when no label changed.
+    ``edges`` holds each link in both directions (``src``, ``dst``).  Returns
+    (``node``, ``label``).  In every round a node takes the smallest label
+    among itself and its neighbours, offers it to the node that its old label
+    names, and then takes the label of its new label.  Passing labels on to the
+    old label joins whole trees at once, so a chain needs a number of rounds in
+    proportion to the logarithm of its length.  The loop ends when no label
+    changed.  Each round is checkpointed, and the joins have unique keys on one
+    side, so a label shared by very many nodes can be split across tasks.
     """
-    edges = edges.checkpoint()
-    first = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))
-    labels = first.select("node", F.least("node", "label").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour = (
-            edges.join(labels, edges["src"] == labels["node"])
-            .groupBy(edges["dst"].alias("node"))
-            .agg(F.min("label").alias("neighbour_label"))
+    edges = edges.select("src", "dst").checkpoint()
+    labels = (
+        edges.groupBy(F.col("src").alias("node"))
+        .agg(F.min("dst").alias("near"))
+        .select("node", F.least("node", "near").alias("label"))
+        .checkpoint()
+    )
+    while True:
+        near = (
+            edges.join(labels, F.col("dst") == F.col("node"))
+            .groupBy(F.col("src").alias("node"))
+            .agg(F.min("label").alias("near"))
         )
-        stepped = labels.join(neighbour, "node", "left").select(
-            "node", F.least("label", F.coalesce("neighbour_label", "label")).alias("label")
+        stepped = labels.join(near, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
+        offers = stepped.select(
+            F.explode(
+                F.when(
+                    F.col("label") < F.col("old"),
+                    F.array(F.struct("node", "label", "old"), F.struct(F.col("old").alias("node"), "label", F.lit(None).alias("old"))),
+                ).otherwise(F.array(F.struct("node", "label", "old")))
+            ).alias("o")
+        ).select("o.*")
+        hooked = offers.groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        parents = hooked.select(F.col("node").alias("parent"), F.col("label").alias("parent_label"))
+        jumped = (
+            hooked.join(parents, F.col("label") == F.col("parent"))
+            .select("node", F.least("label", "parent_label").alias("label"), "old")
+            .checkpoint()
         )
-        parent = stepped.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        jumped = stepped.join(parent, stepped["label"] == parent["p_node"], "left").select(
-            "node", F.least("label", F.coalesce("p_label", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
+        labels = jumped.select("node", "label")
+        if jumped.filter(F.col("label") != F.col("old")).isEmpty():
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
     """(``kunde``, ``komponente``, ``groesse``) for every labelled node.
 
-    Sizes are counted per label with partial aggregation and joined back,
-    so one giant component is never gathered into a single task.
+    Sizes are counted per label with partial aggregation and joined back to the
+    labels; the counts have one row per label, so the labels' side of a giant
+    component can be split across tasks.
     """
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("groesse"))
     return labels.join(sizes, "label").select(

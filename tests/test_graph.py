@@ -1,11 +1,12 @@
 """Connected components against a brute-force union-find."""
 
+import random
+
 import pandas as pd
 import pytest
 
 from parcelcalc.operators import graph
 from parcelcalc.plans.graph import linked_customer_components
-from parcelcalc.sources.tables import SCHEMAS
 
 
 def brute_force(scans: pd.DataFrame, anns: pd.DataFrame) -> dict[str, tuple[str, int]]:
@@ -50,13 +51,13 @@ def test_components_match_union_find(spark, request, tables):
     assert got == expected
 
 
-def test_long_chain_converges(spark):
-    # A chain of 40 made-up customer texts linked pairwise by shipments.
-    names = [f"C{i:03d}" for i in range(40)][::-1]
-    scan_rows = [(f"S{i}", 1.0, names[i], None, None, None, None) for i in range(39)]
-    ann_rows = [(f"S{i}", names[i + 1], None, None, None) for i in range(39)]
-    scans = spark.createDataFrame(scan_rows, SCHEMAS["scan_events"])
-    anns = spark.createDataFrame(ann_rows, SCHEMAS["announcements"])
-    labels = graph.component_sizes(graph.components(graph.star_edges(graph.shipment_texts(scans, anns))))
-    got = {(r.komponente, r.groesse) for r in labels.collect()}
-    assert got == {("C000", 40)}
+@pytest.mark.parametrize("order", ["falling after the first", "shuffled"])
+def test_long_chains_settle(spark, order):
+    numbers = [0, *range(499, 0, -1)] if order == "falling after the first" else random.Random(3).sample(range(500), 500)
+    links = [*zip(numbers, numbers[1:])]
+    edges = spark.createDataFrame(links + [(b, a) for a, b in links], "src long, dst long")
+    assert {tuple(r) for r in graph.components(edges).collect()} == {(n, 0) for n in range(500)}
+
+
+def test_no_edges_give_no_components(spark):
+    assert graph.components(spark.createDataFrame([], "src long, dst long")).isEmpty()
