@@ -61,12 +61,9 @@ def components(edges: DataFrame) -> DataFrame:
         .checkpoint()
     )
     while True:
-        near = (
-            edges.join(labels, F.col("dst") == F.col("node"))
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("label").alias("near"))
-        )
-        stepped = labels.join(near, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        near = edges.join(labels, F.col("dst") == F.col("node")).select(F.col("src").alias("node"), "label", F.lit(None).alias("old"))
+        stepped = own.unionAll(near).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         offers = stepped.select(
             F.explode(
                 F.when(

@@ -19,7 +19,8 @@ def kernel_weight_mix(shares: DataFrame, bandwidth: float = 0.15, reach: int = 3
     ``anteil_<class>`` columns); each row counts once.  Distances are taken
     on ``log(1 + weight)`` with a Gaussian kernel of width ``bandwidth``,
     cut off at ``reach`` widths.  The grid covers the observed averages in
-    ``step`` kg steps, so averages that no account has get a mix as well.
+    ``step`` kg steps.  Where no average lies within reach, the width is
+    doubled until one does, so every grid weight gets a mix.
 
     Rows are first summed per distinct average (bounded by the number of
     distinct rounded averages); grid points and support points meet by an
@@ -27,26 +28,20 @@ def kernel_weight_mix(shares: DataFrame, bandwidth: float = 0.15, reach: int = 3
     """
     classes = [f"anteil_{c}" for c in WEIGHT_CLASS_NAMES]
     rows = shares.filter(F.col("gewicht_avg").isNotNull() & (F.col("gewicht_avg") >= 0))
-    support = rows.groupBy(F.col("gewicht_avg").alias("s_weight")).agg(
-        F.count(F.lit(1)).alias("s_n"), *[F.sum(c).alias(f"s_{c}") for c in classes]
-    )
-    support = support.withColumn("s_log", F.log1p("s_weight")).withColumn(
-        "bucket", F.floor(F.col("s_log") / bandwidth).cast("long")
-    )
-    bounds = rows.agg(
-        F.floor(F.min("gewicht_avg") / step).cast("long").alias("lo"), F.ceil(F.max("gewicht_avg") / step).cast("long").alias("hi")
-    )
-    grid = bounds.select(F.explode(F.sequence("lo", "hi")).alias("i")).select(
-        F.round(F.col("i") * step, 6).alias("gewicht_avg")
-    )
-    grid = grid.withColumn("g_log", F.log1p("gewicht_avg")).withColumn(
-        "bucket", F.explode(F.sequence(F.floor(F.col("g_log") / bandwidth).cast("long") - reach, F.floor(F.col("g_log") / bandwidth).cast("long") + reach))
-    )
-    pairs = grid.join(support, "bucket").filter(F.abs(F.col("g_log") - F.col("s_log")) <= reach * bandwidth)
-    kernel = F.exp(-0.5 * F.pow((F.col("g_log") - F.col("s_log")) / bandwidth, 2))
-    fitted = pairs.groupBy("gewicht_avg").agg(
-        F.sum(kernel * F.col("s_n")).alias("stuetze"), *[F.sum(kernel * F.col(f"s_{c}")).alias(c) for c in classes]
+    support = (
+        rows.groupBy(F.col("gewicht_avg").alias("s_weight"))
+        .agg(F.count(F.lit(1)).alias("s_n"), *[F.sum(c).alias(f"s_{c}") for c in classes])
+        .checkpoint()
     )
+    bounds = support.agg(F.floor(F.min("s_weight") / step).cast("long").alias("lo"), F.ceil(F.max("s_weight") / step).cast("long").alias("hi"))
+    grid = bounds.select(F.explode(F.sequence("lo", "hi")).alias("i")).select(F.round(F.col("i") * step, 6).alias("gewicht_avg"))
+    fitted, width = None, bandwidth
+    while not grid.isEmpty():
+        now = _kernel_sums(grid, support, classes, width, reach).checkpoint()
+        fitted = now if fitted is None else fitted.unionAll(now)
+        grid = grid.join(now, "gewicht_avg", "left_anti").checkpoint()
+        width *= 2
+    fitted = _kernel_sums(grid, support, classes, bandwidth, reach) if fitted is None else fitted
     total = sum((F.col(c) for c in classes[1:]), F.col(classes[0]))
     return fitted.select(
         "gewicht_avg",
@@ -55,6 +50,18 @@ def kernel_weight_mix(shares: DataFrame, bandwidth: float = 0.15, reach: int = 3
     )
 
 
+def _kernel_sums(grid: DataFrame, support: DataFrame, classes: list[str], width: float, reach: int) -> DataFrame:
+    """Kernel-weighted sums for the grid weights that have an observed average within reach."""
+    near = support.withColumn("s_log", F.log1p("s_weight")).withColumn("bucket", F.floor(F.col("s_log") / width).cast("long"))
+    own = F.floor(F.log1p("gewicht_avg") / width).cast("long")
+    points = grid.select("gewicht_avg", F.log1p("gewicht_avg").alias("g_log"), F.explode(F.sequence(own - reach, own + reach)).alias("bucket"))
+    pairs = points.join(near, "bucket").filter(F.abs(F.col("g_log") - F.col("s_log")) <= reach * width)
+    kernel = F.exp(-0.5 * F.pow((F.col("g_log") - F.col("s_log")) / width, 2))
+    return pairs.groupBy("gewicht_avg").agg(
+        F.sum(kernel * F.col("s_n")).alias("stuetze"), *[F.sum(kernel * F.col(f"s_{c}")).alias(c) for c in classes]
+    )
+
+
 def _sum_to(n: F.Column) -> F.Column:
     return n * (n + 1) / 2
 

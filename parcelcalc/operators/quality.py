@@ -74,10 +74,14 @@ def range_violations(sources: Sequence[tuple[str, DataFrame, str]]) -> DataFrame
     )
 
 
-def approx_distinct_shipments(scan_events: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct shipments per raw shipper value and month (HyperLogLog++)."""
+def approx_distinct_shipments(scan_events: DataFrame, size: int = 14) -> DataFrame:
+    """Estimated distinct shipments per raw shipper value and month.
+
+    The sketches grow with their group up to 2 to the power of ``size`` cells, so many small
+    groups stay cheap and are counted exactly.
+    """
     return scan_events.groupBy("auftraggeber_ekp", month_key_of("ereignis_datum").alias("jahr_monat")).agg(
-        F.approx_count_distinct("sendungs_code", relative_sd).alias("sendungen")
+        F.hll_sketch_estimate(F.hll_sketch_agg("sendungs_code", size)).alias("sendungen")
     )
 
 

@@ -46,10 +46,13 @@ RUN_DATASETS = (
     "account_calculation_mapping",
     "weight_class_shares",
     "weight_distribution",
+    "current_price_list",
 )
 
 # Datasets published to a target table of the same name.
-PUBLISHED = ("cost_extracts", "shipment_weights")
+PUBLISHED = ("cost_extracts", "shipment_weights", "weight_distribution", "current_price_list")
+# Of these, the ones that depend on the product; a goods-mail run publishes no others.
+PRODUCT_RESULTS = ("cost_extracts", "current_price_list")
 
 # Inputs of the run; each is checked against its declared schema first.
 RUN_INPUTS = (
@@ -64,6 +67,7 @@ RUN_INPUTS = (
     "contracts",
     "customer_groups",
     "partner_history",
+    "price_conditions",
 )
 
 REKEYED_DATASETS = ("cost_extracts", "cost_drivers_by_month", "delivery_quantity", "shipment_weights", "account_profile")
@@ -91,6 +95,7 @@ def _builders(spark: SparkSession, tables_dir: str, store: DatasetStore, ref, pr
         "account_calculation_mapping": lambda: contract_jobs.account_calculation_mapping(spark, tables_dir),
         "weight_class_shares": lambda: weights.class_shares(store.read("shipment_weights"), Tables(spark, tables_dir).contracts),
         "weight_distribution": lambda: weights.distribution(store.read("weight_class_shares")),
+        "current_price_list": lambda: pricing_jobs.current_price_list(spark, tables_dir, name),
     }
 
 
@@ -141,15 +146,15 @@ def build_datasets(
 
 
 def publish(store: DatasetStore, name: str, url: str, table: str | None = None) -> bool:
-    """Append the current version of ``name`` to its target table once.
+    """Make the current version of ``name`` the content of its target table.
 
-    The publication is recorded in the dataset's state; a restarted run
-    sees the record and does not append the same rows again.
+    The publication is recorded in the dataset's state.  The table is the run's own
+    and is replaced, so a restart before the record repeats it without harm.
     """
     state = store.state(name)
     if state is None or state.get("published"):
         return False
-    jdbc.append(store.read(name), url, table or name)
+    jdbc.replace(store.read(name), url, table or name)
     store.mark_published(name)
     return True
 
@@ -218,12 +223,12 @@ def monthly_run(
     if catalog_tables:
         prefix = "".join(ch if ch.isalnum() else "_" for ch in run)
         for name, (table, keys) in CATALOG_TABLES.items():
-            if name in built:
+            if name in built or (name in datasets and not spark.catalog.tableExists(f"{prefix}_{table}")):
                 store.replace_table(name, f"{prefix}_{table}", keys)
     if built or not store.exists(CHECKS):
         store.write(CHECKS, run_checks(spark, tables_dir, store, datasets))
     if target_url:
-        for name in PUBLISHED:
+        for name in PUBLISHED if product(product_name).name == "paket" else PRODUCT_RESULTS:
             if name in datasets:
                 publish(store, name, target_url, f"{name}_{run.replace('-', '_')}")
     return staged_counts(store, datasets)
@@ -261,6 +266,7 @@ def price_list_run(
     dataset, checks = f"current_price_list_{prod.name}", f"price_checks_{prod.name}"
     if not store.exists(dataset):
         store.write(dataset, pricing_jobs.current_price_list(spark, tables_dir, prod.name))
+    if not store.exists(checks):
         report = pricing_jobs.small_parcel_exclusion_report(spark, tables_dir)
         store.write(checks, profiling.combine([
             profiling.metric_rows("price_conditions", report),
@@ -271,6 +277,19 @@ def price_list_run(
     return store.read(dataset)
 
 
+def all_price_lists_run(spark: SparkSession, tables_dir: str, target_url: str, run_name: str | None = None, staging_root: str | None = None, table: str = "price_lists") -> DataFrame:
+    """Stage the price lists of all products, publish them to one table and return its content.
+
+    The table is replaced as a whole, so repeating the run leaves it as it was.
+    """
+    lists = [
+        price_list_run(spark, tables_dir, name, run_name, staging_root).select(F.lit(name).alias("produkt"), "ekpnr", "kalknr", "abrnr", "gueltig_ab", "gueltig_bis", "pl")
+        for name in ("paket", "warenpost")
+    ]
+    jdbc.replace(lists[0].unionByName(lists[1]), target_url, table)
+    return jdbc.read_table(spark, target_url, table)
+
+
 def rekey(store: DatasetStore, contract_rows: DataFrame, names: Sequence[str] = REKEYED_DATASETS) -> None:
     """Re-key the current versions of ``names`` to the accounts' framework holders.
 
@@ -334,6 +353,7 @@ def rekey_shipment_weights(
 
 __all__ = [
     "RUN_DATASETS",
+    "all_price_lists_run",
     "build_datasets",
     "monthly_run",
     "price_list_run",

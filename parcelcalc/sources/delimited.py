@@ -45,6 +45,8 @@ def read_delimited(
         .option("header", str(header).lower())
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
+        # Otherwise a query that needs few columns, or none, would accept lines of any length.
+        .option("columnPruning", "false")
         .option("encoding", "UTF-8")
         .option("nullValue", _NO_NULL_TOKEN)
         .option("emptyValue", "")

@@ -100,37 +100,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Inputs already checked in this process, by path and modification time.
-_CHECKED: set[tuple[str, int]] = set()
-
-
-def _modified(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).getModificationTime()
-
-
 class Tables:
     """Lazy, validated access to the input tables of one directory.
 
-    The first read of a table in a process infers its schema from the files
-    and validates it; later reads of the unchanged table use the declared
-    schema directly, which skips reading the file footers on the driver.
+    Every read checks the table against its declared schema and casts it.  The
+    schema found in the files is kept as long as this object, so a table that a
+    job reads several times is inspected once.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._found: dict[str, T.StructType] = {}
 
     def read(self, name: str) -> DataFrame:
         path = table_path(self.tables_dir, name)
-        stamp = (path, _modified(self.spark, path))
-        if stamp in _CHECKED:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
-        checked = validate(self.spark.read.parquet(path), name)
-        _CHECKED.add(stamp)
-        return checked
+        reader = self.spark.read.schema(self._found[name]) if name in self._found else self.spark.read
+        table = reader.parquet(path)
+        self._found[name] = table.schema
+        return validate(table, name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

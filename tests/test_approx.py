@@ -1,12 +1,15 @@
 """Approximate aggregates stay within their stated error."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelcalc.functions.periods import month_key_of
 from parcelcalc.plans.quality import approx_distinct_shipments, approx_weight_quantiles
 
 
-def test_distinct_estimates_within_five_percent(spark, small):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_distinct_estimates_within_five_percent(spark, data_root, tables):
+    small = f"{data_root}/{tables}"
     scans = spark.read.parquet(f"{small}/scan_events.parquet")
     exact = scans.groupBy("auftraggeber_ekp", month_key_of("ereignis_datum").alias("jahr_monat")).agg(
         F.count_distinct("sendungs_code").alias("exact")

@@ -20,7 +20,10 @@ def test_kernel_mix_matches_brute_force(spark, small):
     s = shares[cols].to_numpy()
     for g, row in got.iloc[:: max(1, len(got) // 25)].iterrows():
         d = np.log1p(g) - x
-        w = np.where(np.abs(d) <= 3 * h, np.exp(-0.5 * (d / h) ** 2), 0.0)
+        width = h
+        while np.abs(d).min() > 3 * width:
+            width *= 2
+        w = np.where(np.abs(d) <= 3 * width, np.exp(-0.5 * (d / width) ** 2), 0.0)
         est = (w[:, None] * s).sum(axis=0)
         est = est / est.sum()
         assert np.allclose(row[[f"{c}_modell" for c in cols]].to_numpy(dtype=float), est, atol=1e-9)
@@ -70,3 +73,11 @@ def test_kernel_mix_beats_the_overall_mix_on_held_out_accounts(spark, data_root)
     fitted = inside[[f"{c}_modell" for c in cols]].to_numpy(dtype=float)
     overall = train.select(*[F.mean(c) for c in cols]).toPandas().to_numpy(dtype=float)
     assert np.abs(truth - fitted).mean() < np.abs(truth - overall).mean()
+
+
+def test_gaps_between_distant_averages_get_a_mix(spark):
+    shares = [(weight, *[float(i == k) for i in range(len(WEIGHT_CLASS_NAMES))]) for k, weight in ((0, 1.0), (6, 100.0))]
+    columns = ["gewicht_avg", *[f"anteil_{c}" for c in WEIGHT_CLASS_NAMES]]
+    mix = models.kernel_weight_mix(spark.createDataFrame(shares, columns)).toPandas()
+    assert len(mix) == mix.gewicht_avg.nunique() == 991
+    assert mix.notna().all().all()

@@ -2,9 +2,9 @@
 
 import pytest
 
-from parcelcalc.plans import accounts, contracts, costs, master, pricing, quality, reference_sql, weights
+from parcelcalc.plans import accounts, contracts, costs, master, pricing, quality, reference_sql, reports, weights
 
-MODULES = (accounts, contracts, costs, master, pricing, quality, weights)
+MODULES = (accounts, contracts, costs, master, pricing, quality, reports, weights)
 
 
 @pytest.fixture(autouse=True)
