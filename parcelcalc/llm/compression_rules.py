@@ -24,9 +24,9 @@ SYMBOLS = "#*$%&|<>"
 @dataclass(frozen=True)
 class Limits:
     #: From so many bytes on, the smallest and largest accepted ratio of a whole text.
-    bands: tuple[tuple[int, float, float], ...] = ((0, 0.0, 100.0), (128, 0.35, 1.0), (512, 0.3, 0.85), (4096, 0.25, 0.75))
+    bands: tuple[tuple[int, float, float], ...] = ((0, 0.0, 100.0), (128, 0.35, 1.0), (512, 0.3, 0.75), (4096, 0.25, 0.68))
     chunk_bytes: int = 4096
-    chunk_band: tuple[float, float] = (0.25, 0.75)
+    chunk_band: tuple[float, float] = (0.25, 0.7)
     #: Largest accepted share of chunks outside their band.
     odd_chunks: float = 0.25
     least_words: int = 50

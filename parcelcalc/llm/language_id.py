@@ -129,7 +129,7 @@ def train(labelled: DataFrame, sample_rows: int = 3000) -> LanguageModel:
     totals = known.groupBy("lang").count()
     n_languages = max(1, totals.count())
     part = max(10, sample_rows // n_languages)
-    share = totals.select("lang", F.least(F.lit(1_000_000), F.lit(1_000_000) * part / F.col("count")).alias("share"))
+    share = totals.select("lang", F.least(F.lit(1e6), F.lit(1e6 * part) / F.col("count")).alias("share"))
     chosen = (
         known.withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_000)))
         .join(share, "lang")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,11 +82,12 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     return secret.unionAll(ordinary)
 
 
-def log_ratios(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
+def log_ratios(samples: DataFrame, smoothing: float = 5.0) -> list[float]:
     """Log-likelihood ratio of every pair of characters: random strings against identifiers.
 
     ``samples`` has ``value`` and ``random``.  The counts have at most one row per model
-    and pair of states.  Without samples of a kind, its characters are equally likely.
+    and pair of states.  Where a model has seen a character seldom, the next one follows
+    its general frequency: that in all identifiers, or evenly the characters of random strings.
     """
     pairs = samples.filter(F.length("value") >= 2).select(
         "random", F.explode(F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring("value", i, F.lit(2)))).alias("pair")
@@ -94,15 +96,18 @@ def log_ratios(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
     for row in pairs.filter(F.col("pair").rlike(r"^[!-~]{2}$")).groupBy("random", "pair").count().collect():
         counts[row["random"]][(ord(row["pair"][0]) - FIRST) * STATES + ord(row["pair"][1]) - FIRST] = row["count"]
 
-    def logs(model: list[float]) -> list[float]:
+    even = [1.0 if re.fullmatch("[A-Za-z0-9+/_=-]", chr(FIRST + i)) else 0.01 for i in range(STATES)]
+    usual = [0.5 + sum(counts[False][i::STATES]) for i in range(STATES)]
+
+    def logs(model: list[float], general: list[float]) -> list[float]:
         out = []
         for state in range(STATES):
             after = model[state * STATES : (state + 1) * STATES]
-            total = sum(after) + smoothing * STATES
-            out += [math.log((n + smoothing) / total) for n in after]
+            total = sum(after) + smoothing
+            out += [math.log((n + smoothing * g / sum(general)) / total) for n, g in zip(after, general, strict=True)]
         return out
 
-    return [a - b for a, b in zip(logs(counts[True]), logs(counts[False]), strict=True)]
+    return [a - b for a, b in zip(logs(counts[True], even), logs(counts[False], usual), strict=True)]
 
 
 def log_ratio(value: Column, ratios: list[float]) -> Column:
