@@ -24,7 +24,7 @@ from parcelcalc.llm.texts import map_texts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pieces that a worker remembers before it starts anew, and the longest remembered piece in characters.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 250_000
 REMEMBERED_LENGTH = 64
 
 NO_PAIR = 1 << 62

@@ -78,18 +78,20 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit(rows: list[tuple[str, np.ndarray]], size: int = 16, epochs: int = 20, rate: float = 20.0, batch: int = 32, reject: float = 0.001, seed: int = 7) -> LanguageModel:
-    """Train on (language, subword counts) rows; every fifth row only calibrates."""
-    languages = tuple(sorted({language for language, _ in rows}))
+def fit(rows: list[tuple[str, np.ndarray, np.ndarray]], size: int = 16, epochs: int = 20, rate: float = 20.0, batch: int = 32, reject: float = 0.001, seed: int = 7) -> LanguageModel:
+    """Train on rows (language, buckets, their counts); every fifth row only calibrates."""
+    languages = tuple(sorted({row[0] for row in rows}))
     if not languages:
         return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, 0.0)
     random = np.random.default_rng(seed)
     order = random.permutation(len(rows))
     aside, used = (order[::5], np.delete(order, np.s_[::5])) if len(rows) >= 5 * len(languages) else (order, order)
-    target = np.array([languages.index(language) for language, _ in rows])
+    target = np.array([languages.index(row[0]) for row in rows])
 
     def shares(which: np.ndarray) -> np.ndarray:
-        x = np.stack([rows[i][1] for i in which]).astype(np.float32)
+        x = np.zeros((len(which), BUCKETS), np.float32)
+        for share, i in zip(x, which, strict=True):
+            share[rows[i][1]] = rows[i][2]
         return x / np.maximum(x.sum(axis=1, keepdims=True), 1)
 
     embeddings = random.normal(0, 0.1, (BUCKETS, size)).astype(np.float32)
@@ -108,7 +110,7 @@ def fit(rows: list[tuple[str, np.ndarray]], size: int = 16, epochs: int = 20, ra
             output -= 0.05 * step * (hidden.T @ error)
             bias -= 0.005 * step * error.sum(axis=0)
     # Subwords that no training text has say nothing about the language.
-    embeddings[sum(rows[i][1] for i in used) == 0] = 0
+    embeddings[np.setdiff1d(np.arange(BUCKETS), np.concatenate([rows[i][1] for i in used]))] = 0
     weights = (embeddings @ output).astype(np.float64)
     logits = np.concatenate([shares(part) @ weights + bias for part in np.array_split(aside, -(-len(aside) // 256))])
     at = np.arange(len(aside)), target[aside]
@@ -137,11 +139,16 @@ def train(labelled: DataFrame, sample_rows: int = 3000) -> LanguageModel:
     )
 
     def count(texts: list[str | None]) -> dict[str, list]:
-        return {"counts": [subword_counts(t or "").astype("<u4").tobytes() for t in texts]}
+        counts = [subword_counts(t or "") for t in texts]
+        buckets = [np.flatnonzero(c) for c in counts]
+        return {
+            "buckets": [b.astype("<u2").tobytes() for b in buckets],
+            "counts": [c[b].astype("<u4").tobytes() for c, b in zip(counts, buckets, strict=True)],
+        }
 
-    rows = map_texts(chosen, {"counts": pa.binary()}, count, keep=("doc_id", "lang"))
-    packed = map(lambda r: (r.lang, np.frombuffer(r.counts, "<u4")), rows.orderBy("doc_id", "lang", "counts").toLocalIterator())
-    return fit([(language, counts) for language, counts in packed])
+    rows = map_texts(chosen, {"buckets": pa.binary(), "counts": pa.binary()}, count, keep=("doc_id", "lang"))
+    sample = rows.orderBy("doc_id", "lang", "buckets", "counts").toLocalIterator()
+    return fit([(r.lang, np.frombuffer(r.buckets, "<u2"), np.frombuffer(r.counts, "<u4")) for r in sample])
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

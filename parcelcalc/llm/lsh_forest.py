@@ -9,8 +9,9 @@ documents stand between two, the longer the prefix that they must share.
 
 Trees are sorted by range partitioning with the document id as last key, so any number
 of equal signatures spreads over tasks.  Candidates whose signatures agree well enough
-are confirmed on the full sets.  That is done in waves: pairs that would join different
-groups are checked, best first, and pairs inside a group need no check any more.
+are confirmed on the full sets.  The nearest neighbours are confirmed first and give
+groups.  Then only documents in crowded regions look further, and only for partners in
+other groups, so a large group of copies costs no more than its nearest pairs.
 """
 
 from __future__ import annotations
@@ -29,11 +30,12 @@ from parcelcalc.operators.graph import components
 
 SIGNATURE = 128
 TREES = 16
-#: Neighbours that are looked at in each direction, and the common prefix (bytes) asked of the nearest.
-REACH = 64
+#: Neighbours in each direction that every document looks at, and those in crowded regions.
+NEAR, FAR = 4, 64
+#: Common prefix in bytes that is asked of the nearest neighbours.
 LEAST_PREFIX = 3
 #: Word hashes that a worker remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 32, SIGNATURE, dtype=np.uint32) | np.uint32(1)
 _CAPITALS = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -90,53 +92,59 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     return map_texts(docs, {"n_shingles": pa.int64(), "set_key": pa.binary(), "signature": pa.binary()}, sketch)
 
 
-def neighbours(forest: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (``a`` < ``b``) of near neighbours in rows (``tree``, ``key``, ``doc``) sorted within partitions."""
+def neighbours(forest: DataFrame, similarity: float, reach: int) -> DataFrame:
+    """Pairs (``a`` < ``b``) of near neighbours from different groups.
+
+    ``forest`` has rows (``tree``, ``key``, ``doc``, ``group``) sorted within partitions.  A
+    document that has more such neighbours than ``reach`` is also paired with itself.
+    """
     # The estimate from a signature is kept down to four standard deviations below the threshold.
-    enough = similarity - 4 * (similarity * (1 - similarity) / SIGNATURE) ** 0.5
-    kind = forest.schema["doc"].dataType
+    possible = similarity - 4 * (similarity * (1 - similarity) / SIGNATURE) ** 0.5
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_tree, held_key, held_doc = np.zeros(0, np.int32), np.zeros((0, SIGNATURE), np.uint8), None
+        held: pa.RecordBatch | None = None
         for part in parts:
             if not part.num_rows:
                 continue
-            own = np.frombuffer(b"".join(part.column(1).to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-            known = len(held_tree)
-            tree = np.r_[held_tree, part.column(0).to_numpy()]
-            key = np.concatenate([held_key, own])
-            doc = part.column(2) if held_doc is None else pa.concat_arrays([held_doc, part.column(2)])
+            known = held.num_rows if held else 0
+            rows = pa.concat_batches([held, part]) if held else part
+            tree, group = (rows.column(i).to_numpy(zero_copy_only=False) for i in (0, 3))
+            key = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint8).reshape(-1, SIGNATURE)
             prefix = np.ascontiguousarray(key[:, :8]).view(">u8").ravel().astype(np.uint64)
-            left, right = [], []
-            for distance in range(1, min(REACH, len(tree) - 1) + 1):
+            left, right, likeness = [], [], []
+            for distance in range(1, min(reach + 1, len(tree) - 1) + 1):
                 later = np.arange(max(known, distance), len(tree))
                 asked = LEAST_PREFIX + max(0, (distance // 4).bit_length() - 1)
-                near = (tree[later] == tree[later - distance]) & ((prefix[later] ^ prefix[later - distance]) >> np.uint64(64 - 8 * min(8, asked)) == 0)
-                later = later[near]
+                near = (prefix[later] ^ prefix[later - distance]) >> np.uint64(64 - 8 * min(8, asked)) == 0
+                later = later[near & (tree[later] == tree[later - distance]) & (group[later] != group[later - distance])]
+                if distance > reach:
+                    crowded = np.union1d(later, later - distance)
+                    left, right, likeness = [*left, crowded], [*right, crowded], [*likeness, np.ones(len(crowded))]
+                    break
                 alike = (key[later] == key[later - distance]).mean(axis=1)
-                later = later[alike >= enough]
-                left.append(later - distance)
-                right.append(later)
+                later, alike = later[alike >= possible], alike[alike >= possible]
+                left, right, likeness = [*left, later - distance], [*right, later], [*likeness, alike]
             if left:
-                i, j = np.concatenate(left), np.concatenate(right)
-                alike = np.concatenate([(key[i[k : k + 10_000]] == key[j[k : k + 10_000]]).mean(axis=1) for k in range(0, len(i), 10_000)] or [np.zeros(0)])
-                yield pa.RecordBatch.from_arrays([doc.take(pa.array(i)), doc.take(pa.array(j)), pa.array(alike, pa.float64())], ["x", "y", "alike"])
-            held_tree, held_key, held_doc = tree[-REACH:], key[-REACH:], doc[-REACH:]
+                doc, i, j = rows.column(2), pa.array(np.concatenate(left)), pa.array(np.concatenate(right))
+                yield pa.RecordBatch.from_arrays([doc.take(i), doc.take(j), pa.array(np.concatenate(likeness))], ["x", "y", "alike"])
+            held = rows.slice(max(0, len(tree) - reach - 1))
 
+    kind = forest.schema["doc"].dataType
     fields = T.StructType([T.StructField("x", kind), T.StructField("y", kind), T.StructField("alike", T.DoubleType())])
     pairs = forest.mapInArrow(batches, fields)
     return pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.max("alike").alias("alike"))
 
 
-def candidates(distinct: DataFrame, similarity: float) -> DataFrame:
-    """Candidate pairs among documents with different sets (``doc``, ``signature``)."""
+def sorted_trees(distinct: DataFrame) -> DataFrame:
+    """All trees of the forest for rows (``doc``, ``signature``, ``group``), each in its order."""
     step = SIGNATURE // TREES
-    forest = distinct.select("doc", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
+    forest = distinct.select("doc", "signature", "group", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
         "tree",
         F.concat(F.expr(f"substring(signature, tree * {step} + 1)"), F.expr(f"substring(signature, 1, tree * {step})")).alias("key"),
         "doc",
+        "group",
     )
-    return neighbours(forest.repartitionByRange("tree", "key", "doc").sortWithinPartitions("tree", "key", "doc"), similarity)
+    return forest.repartitionByRange("tree", "key", "doc").sortWithinPartitions("tree", "key", "doc")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -169,8 +177,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     distinct = sketched.filter("set_key is not null and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc"), F.first("signature").alias("signature")
     )
-    pairs = candidates(distinct.select("doc", "signature"), similarity).checkpoint()
-    groups = _linked_groups(pairs, docs, width, similarity)
+    groups = _linked_groups(distinct.select("doc", "signature"), docs, width, similarity)
     sets = distinct.select("set_key", "doc").join(groups.select(F.col("node").alias("doc"), F.col("label").alias("component")), "doc", "left")
     result = sketched.join(sets.select("set_key", F.coalesce("component", "doc").alias("component")), "set_key", "left")
     component = F.coalesce("component", "doc_id")
@@ -179,33 +186,37 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     )
 
 
-def _linked_groups(pairs: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:
-    """Component labels (``node``, ``label``) from confirming candidate pairs in waves."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(needed, "doc", "left_semi").dropDuplicates(["doc"]).checkpoint()
-    # Each later document is checked against its most similar and its earliest partners first, then against more.
+def _linked_groups(distinct: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Component labels (``node``, ``label``) of all documents with a link."""
+
+    def texts_of(pairs: DataFrame) -> DataFrame:
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+        texts = docs.select(F.col("doc_id").alias("doc"), "text")
+        return texts.join(needed, "doc", "left_semi").dropDuplicates(["doc"]).checkpoint()
+
+    def grouped(links: DataFrame) -> DataFrame:
+        return components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionAll(links.select("b", "a")))
+
+    found = neighbours(sorted_trees(distinct.withColumn("group", F.col("doc"))), similarity, NEAR).checkpoint()
+    pairs = found.filter("a < b")
+    texts = texts_of(pairs)
+    # Each later document is checked against its most similar and its earliest partner first.
     by_likeness = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("alike"), "a"))
     by_age = F.row_number().over(Window.partitionBy("b").orderBy("a"))
-    left = pairs.withColumn("turn", F.least(by_likeness, by_age)).select("a", "b", "turn")
-    links, groups = None, None
-    for turns in (1, 8, None):
-        now = left if turns is None else left.filter(F.col("turn") <= turns)
-        new = confirmed(now, texts, width, similarity)
-        links = (new if links is None else links.unionAll(new)).checkpoint()
-        both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionAll(links.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-        groups = components(both)
-        if turns is None:
-            break
-        of_a = groups.select(F.col("node").alias("a"), F.col("label").alias("group_a"))
-        of_b = groups.select(F.col("node").alias("b"), F.col("label").alias("group_b"))
-        left = (
-            left.filter(F.col("turn") > turns)
-            .join(of_a, "a", "left")
-            .join(of_b, "b", "left")
-            .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-            .select("a", "b", "turn")
-            .checkpoint()
-        )
-        if left.isEmpty():
-            break
-    return groups
+    ranked = pairs.select("a", "b", (F.least(by_likeness, by_age) == 1).alias("first"))
+    links = confirmed(ranked.filter("first"), texts, width, similarity).checkpoint()
+    groups = grouped(links)
+
+    of_a = groups.select(F.col("node").alias("a"), F.col("label").alias("group_a"))
+    of_b = groups.select(F.col("node").alias("b"), F.col("label").alias("group_b"))
+    apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
+    left = ranked.filter("not first").join(of_a, "a", "left").join(of_b, "b", "left").filter(apart).select("a", "b").checkpoint()
+    links = links.unionAll(confirmed(left, texts, width, similarity)).checkpoint()
+
+    crowded = found.filter("a = b").select(F.col("a").alias("doc"))
+    if crowded.isEmpty():
+        return grouped(links)
+    labelled = groups.select(F.col("node").alias("doc"), F.col("label").alias("group"))
+    wide = distinct.join(crowded, "doc", "left_semi").join(labelled, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+    further = neighbours(sorted_trees(wide), similarity, FAR).filter("a < b").checkpoint()
+    return grouped(links.unionAll(confirmed(further, texts_of(further), width, similarity)).checkpoint())

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 BLOCKS = 4096
 #: Candidates for the exponent that one pass over the sources' totals compares.
 CANDIDATES = 16
+#: Up to so many sources, their plan is sent to every executor instead of shuffling the documents.
+BROADCAST_SOURCES = 20_000
 
 
 @dataclass(frozen=True)
@@ -135,6 +137,8 @@ def mix(docs: DataFrame, target: Target = Target(), seed: int = 0) -> DataFrame:
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(2.0**53)).cast("double")
     sizes = docs.select(key.alias("source"), draw.alias("draw"), word_count(F.col("text")).alias("tokens"))
     planned = plan(sizes, target).select(F.col("source").alias("mix_source"), "weight", "repeats", "passes", "until").checkpoint()
+    if planned.count() <= BROADCAST_SOURCES:
+        planned = F.broadcast(planned)
     copies = F.coalesce(F.col("passes") + F.when(F.col("mix_draw") <= F.col("until"), 1).otherwise(0), F.lit(1))
     rows = (
         docs.select(F.struct("*").alias("row"), key.alias("mix_key"), draw.alias("mix_draw"))
