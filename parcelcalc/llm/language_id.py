@@ -21,6 +21,9 @@ from parcelcalc.llm.texts import map_texts
 
 UNDETERMINED = "und"
 
+#: Up to so many languages, their sampling shares are sent to every executor instead of shuffling the texts.
+BROADCAST_LANGUAGES = 10_000
+
 BUCKETS = 1 << 13
 _SHIFT = np.uint32(32 - 13)
 _SPREAD = np.uint32(2_654_435_761)
@@ -132,6 +135,8 @@ def train(labelled: DataFrame, sample_rows: int = 3000) -> LanguageModel:
     n_languages = max(1, totals.count())
     part = max(10, sample_rows // n_languages)
     share = totals.select("lang", F.least(F.lit(1e6), F.lit(1e6 * part) / F.col("count")).alias("share"))
+    if n_languages <= BROADCAST_LANGUAGES:
+        share = F.broadcast(share)
     chosen = (
         known.withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_000)))
         .join(share, "lang")

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -199,23 +199,11 @@ def _linked_groups(distinct: DataFrame, docs: DataFrame, width: int, similarity:
 
     found = neighbours(sorted_trees(distinct.withColumn("group", F.col("doc"))), similarity, NEAR).checkpoint()
     pairs = found.filter("a < b")
-    texts = texts_of(pairs)
-    # Each later document is checked against its most similar and its earliest partner first.
-    by_likeness = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("alike"), "a"))
-    by_age = F.row_number().over(Window.partitionBy("b").orderBy("a"))
-    ranked = pairs.select("a", "b", (F.least(by_likeness, by_age) == 1).alias("first"))
-    links = confirmed(ranked.filter("first"), texts, width, similarity).checkpoint()
+    links = confirmed(pairs, texts_of(pairs), width, similarity).checkpoint()
     groups = grouped(links)
-
-    of_a = groups.select(F.col("node").alias("a"), F.col("label").alias("group_a"))
-    of_b = groups.select(F.col("node").alias("b"), F.col("label").alias("group_b"))
-    apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
-    left = ranked.filter("not first").join(of_a, "a", "left").join(of_b, "b", "left").filter(apart).select("a", "b").checkpoint()
-    links = links.unionAll(confirmed(left, texts, width, similarity)).checkpoint()
-
     crowded = found.filter("a = b").select(F.col("a").alias("doc"))
     if crowded.isEmpty():
-        return grouped(links)
+        return groups
     labelled = groups.select(F.col("node").alias("doc"), F.col("label").alias("group"))
     wide = distinct.join(crowded, "doc", "left_semi").join(labelled, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
     further = neighbours(sorted_trees(wide), similarity, FAR).filter("a < b").checkpoint()
