@@ -162,7 +162,9 @@ class DatasetStore:
             # Dropping an external table removes only its catalog entry, not its files.
             self.spark.sql(f"DROP TABLE {table}")
         (
+            # Dealt out as the buckets are, so each bucket is one file however large the dataset.
             self.read(name)
+            .repartition(buckets, *keys)
             .write.mode("errorifexists")
             .bucketBy(buckets, *keys)
             .sortBy(*keys)
