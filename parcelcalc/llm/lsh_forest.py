@@ -28,7 +28,9 @@ from pyspark.sql import types as T
 from parcelcalc.llm.texts import map_texts
 from parcelcalc.operators.graph import components
 
-SIGNATURE = 128
+#: Bytes of a signature, and how many of them order the trees.  The others only sharpen
+#: the estimate in crowded regions, where most neighbours are just below the threshold.
+SIGNATURE, ORDERING = 256, 128
 TREES = 16
 #: Neighbours in each direction that every document looks at, and those in crowded regions.
 NEAR, FAR = 4, 64
@@ -73,8 +75,8 @@ def signature(hashes: np.ndarray) -> bytes:
     """One byte for the smallest of the set's hashes under each of the permutations."""
     least = np.full(SIGNATURE, 0xFFFFFFFF, np.uint32)
     low = (hashes >> np.uint64(32)).astype(np.uint32)
-    for begin in range(0, len(low), 4096):
-        np.minimum(least, (low[begin : begin + 4096, None] * _FACTORS).min(axis=0), out=least)
+    for begin in range(0, len(low), 2048):
+        np.minimum(least, (low[begin : begin + 2048, None] * _FACTORS).min(axis=0), out=least)
     return ((least * np.uint32(0x85EBCA6B)) >> np.uint32(24)).astype(np.uint8).tobytes()
 
 
@@ -98,9 +100,6 @@ def neighbours(forest: DataFrame, similarity: float, reach: int) -> DataFrame:
     ``forest`` has rows (``tree``, ``key``, ``doc``, ``group``) sorted within partitions.  A
     document that has more such neighbours than ``reach`` is also paired with itself.
     """
-    # The estimate from a signature is kept down to four standard deviations below the threshold.
-    possible = similarity - 4 * (similarity * (1 - similarity) / SIGNATURE) ** 0.5
-
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.RecordBatch | None = None
         for part in parts:
@@ -109,7 +108,9 @@ def neighbours(forest: DataFrame, similarity: float, reach: int) -> DataFrame:
             known = held.num_rows if held else 0
             rows = pa.concat_batches([held, part]) if held else part
             tree, group = (rows.column(i).to_numpy(zero_copy_only=False) for i in (0, 3))
-            key = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+            key = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint8).reshape(rows.num_rows, -1)
+            # The estimate from a signature is kept down to four standard deviations below the threshold.
+            possible = similarity - 4 * (similarity * (1 - similarity) / key.shape[1]) ** 0.5
             prefix = np.ascontiguousarray(key[:, :8]).view(">u8").ravel().astype(np.uint64)
             left, right, likeness = [], [], []
             for distance in range(1, min(reach + 1, len(tree) - 1) + 1):
@@ -135,12 +136,19 @@ def neighbours(forest: DataFrame, similarity: float, reach: int) -> DataFrame:
     return pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.max("alike").alias("alike"))
 
 
-def sorted_trees(distinct: DataFrame) -> DataFrame:
-    """All trees of the forest for rows (``doc``, ``signature``, ``group``), each in its order."""
-    step = SIGNATURE // TREES
+def sorted_trees(distinct: DataFrame, compared: int = ORDERING) -> DataFrame:
+    """All trees of the forest for rows (``doc``, ``signature``, ``group``), each in its order.
+
+    Keys have the first ``compared`` bytes of the signature.
+    """
+    step = ORDERING // TREES
     forest = distinct.select("doc", "signature", "group", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
         "tree",
-        F.concat(F.expr(f"substring(signature, tree * {step} + 1)"), F.expr(f"substring(signature, 1, tree * {step})")).alias("key"),
+        F.concat(
+            F.expr(f"substring(signature, tree * {step} + 1, {ORDERING} - tree * {step})"),
+            F.expr(f"substring(signature, 1, tree * {step})"),
+            F.expr(f"substring(signature, {ORDERING + 1}, {compared - ORDERING})"),
+        ).alias("key"),
         "doc",
         "group",
     )
@@ -206,5 +214,5 @@ def _linked_groups(distinct: DataFrame, docs: DataFrame, width: int, similarity:
         return groups
     labelled = groups.select(F.col("node").alias("doc"), F.col("label").alias("group"))
     wide = distinct.join(crowded, "doc", "left_semi").join(labelled, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
-    further = neighbours(sorted_trees(wide), similarity, FAR).filter("a < b").checkpoint()
+    further = neighbours(sorted_trees(wide, SIGNATURE), similarity, FAR).filter("a < b").checkpoint()
     return grouped(links.unionAll(confirmed(further, texts_of(further), width, similarity)).checkpoint())
