@@ -48,6 +48,15 @@ def test_near_duplicate_documents(documents, width):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_crowded_regions_look_further(documents, monkeypatch):
+    """Documents that see one neighbour at first still find their whole group."""
+    monkeypatch.setattr(lsh_forest, "NEAR", 1)
+    words = [f"w{i}" for i in range(120)]
+    rows = [(i, " ".join([*words[:i], f"other{i}", *words[i + 1 :]])) for i in range(40)]
+    found = lsh_forest.near_duplicates(documents(rows), 2).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict.fromkeys(range(40), 0)
+
+
 def test_near_duplicates_of_no_documents(documents):
     assert lsh_forest.near_duplicates(documents([])).isEmpty()
 
