@@ -1,6 +1,6 @@
 """Smoothed weight-class mix and shipment forecasts, computed with aggregations.
 
-Both models are closed-form, so they are fitted with plain grouped sums: no
+Both are fitted with plain grouped sums: no
 rows are collected and no group is handed to Python.
 """
 
@@ -62,58 +62,24 @@ def _kernel_sums(grid: DataFrame, support: DataFrame, classes: list[str], width:
     )
 
 
-def _sum_to(n: F.Column) -> F.Column:
-    return n * (n + 1) / 2
-
-
-def _sum_squares_to(n: F.Column) -> F.Column:
-    return n * (n + 1) * (2 * n + 1) / 6
-
-
-def linear_forecast(monthly: DataFrame, months: MonthWindow, reference, horizon: int = 3) -> DataFrame:
-    """Per account a least-squares trend over its monthly shipments, extended ``horizon`` months.
+def median_forecast(monthly: DataFrame, months: MonthWindow, reference, horizon: int = 3) -> DataFrame:
+    """Per account its median month, as the forecast of each of the next ``horizon`` months.
 
     ``monthly`` has one row per account and month (``abrnr``,
     ``jahr_monat``, ``num_sendung``, ``kunden_seit``).  Months of the window
     without rows count as 0; months before the customer-since month are not
-    part of the history.  The fit uses only the sums of y and t*y per
-    account, so it is one aggregation; forecasts below 0 are cut to 0.
+    part of the history.  Shipments of small accounts come in bursts, which
+    pull a mean or a fitted trend far from the usual month but hardly move
+    the median.  Forecasts below 0 are cut to 0.
     """
     keys = months.keys
-    index = F.lit(0)
-    for i, k in enumerate(keys, start=1):
-        index = F.when(F.col("jahr_monat") == k, F.lit(i)).otherwise(index)
-    y = F.coalesce(F.col("num_sendung"), F.lit(0)).cast("double")
-    agg = (
-        monthly.withColumn("t", index)
-        .groupBy("abrnr")
-        .agg(F.sum(y).alias("sy"), F.sum(y * F.col("t")).alias("sty"), F.min("kunden_seit").alias("since"))
-    )
-    last = len(keys)
-    start = F.when(F.col("since").isNull(), F.lit(1)).otherwise(
-        F.greatest(F.lit(1), F.least(F.lit(last), _month_index(F.col("since"), keys)))
+    shipped = [F.coalesce(F.sum(F.when(F.col("jahr_monat") == k, F.col("num_sendung"))), F.lit(0)) for k in keys]
+    accounts = monthly.groupBy("abrnr").agg(F.array(*shipped).alias("months"), F.min("kunden_seit").alias("since"))
+    before = sum((F.when(F.col("since") > k, 1).otherwise(0) for k in keys[:-1]), F.lit(0))
+    history = F.array_sort(F.slice("months", before + 1, len(keys) - before))
+    n = F.size("history")
+    middle = (F.get("history", F.floor((n - 1) / 2).cast("int")) + F.get("history", F.floor(n / 2).cast("int"))) / 2
+    targets = F.array(*[F.lit(month_key(reference, h)).cast("int") for h in range(horizon)])
+    return accounts.withColumn("history", history).select(
+        "abrnr", F.explode(targets).alias("prognose_monat"), F.greatest(F.lit(0.0), middle).alias("sendungen_prognose")
     )
-    n = (F.lit(last) - start + 1).cast("double")
-    st = _sum_to(F.lit(last).cast("double")) - _sum_to(start - 1)
-    stt = _sum_squares_to(F.lit(last).cast("double")) - _sum_squares_to(start - 1)
-    denom = n * stt - st * st
-    slope = F.when(denom > 0, (n * F.col("sty") - st * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    fitted = agg.select("abrnr", n.alias("n"), st.alias("st"), slope.alias("b"), "sy")
-    fitted = fitted.withColumn("a", (F.col("sy") - F.col("b") * F.col("st")) / F.col("n"))
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
-    out = fitted.select("abrnr", "a", "b", steps.alias("h"))
-    target = F.lit(0)
-    for h in range(1, horizon + 1):
-        target = F.when(F.col("h") == h, F.lit(month_key(reference, h - 1))).otherwise(target)
-    value = F.greatest(F.lit(0.0), F.col("a") + F.col("b") * (F.lit(last) + F.col("h")))
-    return out.select("abrnr", target.cast("int").alias("prognose_monat"), value.alias("sendungen_prognose"))
-
-
-def _month_index(key: F.Column, keys: list[int]) -> F.Column:
-    """1-based position of a ``yyyyMM`` key in ``keys``; keys before the window give 1."""
-    index = F.lit(1)
-    for i, k in enumerate(keys, start=1):
-        index = F.when(key >= k, F.lit(i)).otherwise(index)
-    return index
-
-

@@ -11,7 +11,7 @@ calculation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelcalc.functions import account_key, strip_text
@@ -102,6 +102,71 @@ def current_price_list(periods: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
+# Days are counted from 0001-01-01, so all dates lie below 2^22, the end of periods that never end.
+_FIRST_DAY, _LEVELS = "0001-01-01", 22
+_NEVER = 1 << _LEVELS
+
+
+def _blocks() -> F.Column:
+    """The days from ``since`` to before ``until`` as few blocks (level, number) of 2^level aligned days."""
+    # On each level, whole blocks lie between these two; one at either end may have no sibling inside.
+    low, high = "-shiftright(-since, level)", "shiftright(until, level)"
+    return F.expr(f"""
+        filter(flatten(transform(sequence(0, {_LEVELS}), level -> array(
+            IF({low} < {high} AND {low} % 2 = 1, named_struct('level', level, 'number', {low}), NULL),
+            IF({low} < {high} AND {high} % 2 = 1, named_struct('level', level, 'number', {high} - 1), NULL)))),
+        block -> block IS NOT NULL)""")
+
+
+def price_list_history(periods: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per (customer, calculation) which price list applied from when to when.
+
+    On each day the valid row of the smallest account counts, then the latest start,
+    the latest end (no end last) and the greatest list.  Days without a valid row
+    belong to no period.
+
+    Rows are not compared with each other.  Each period is cut into at most 44 aligned
+    blocks of days, the best row of each block is found by an aggregation, and a day on
+    which anything changes looks up the 23 blocks that contain it.  So the work stays in
+    proportion to the rows, however many of them one customer has.
+    """
+    group = ["ekpnr", "kalknr"]
+    calculations = contracts.filter(F.col("kalknr").isNotNull()).select("abrnr", "kalknr").distinct()
+    valid = (
+        periods.filter(F.col("gueltig_ab").isNotNull() & (F.col("gueltig_bis").isNull() | (F.col("gueltig_bis") >= F.col("gueltig_ab"))))
+        .groupBy("ekpnr", "abrnr", "gueltig_ab", "gueltig_bis")
+        .agg(F.max("pl").alias("pl"))
+        .join(calculations, "abrnr")
+        .withColumn("since", F.datediff("gueltig_ab", F.to_date(F.lit(_FIRST_DAY))))
+        .withColumn("until", F.coalesce(F.datediff("gueltig_bis", F.to_date(F.lit(_FIRST_DAY))) + 1, F.lit(_NEVER)))
+    )
+    last_day = F.when(F.col("until") < _NEVER, F.col("until")).otherwise(-1)
+    rank = F.struct("abrnr", (-F.col("since")).alias("start"), (-last_day).alias("end"), "pl")
+    best = (
+        valid.select(*group, rank.alias("rank"), F.inline(_blocks()))
+        .groupBy(*group, "level", "number")
+        .agg(F.min("rank").alias("rank"))
+    )
+    changes = valid.select(*group, F.explode(F.array("since", "until")).alias("day")).filter(F.col("day") < _NEVER).distinct()
+    containing = F.expr(f"transform(sequence(0, {_LEVELS}), level -> named_struct('level', level, 'number', shiftright(day, level)))")
+    lists = (
+        changes.select(*group, "day", F.inline(containing))
+        .join(best, [*group, "level", "number"], "left")
+        .groupBy(*group, "day")
+        .agg(F.min("rank")["pl"].alias("pl"))
+    )
+    # At most one row per calendar day and group is left for these windows.
+    by_day = Window.partitionBy(*group).orderBy("day")
+    starts = lists.withColumn("before", F.lag("pl").over(by_day)).filter(~F.col("pl").eqNullSafe(F.col("before")))
+    ended = starts.withColumn("next", F.lead("day").over(by_day)).filter(F.col("pl").isNotNull())
+    return ended.select(
+        *group,
+        F.date_add(F.to_date(F.lit(_FIRST_DAY)), F.col("day")).alias("gueltig_ab"),
+        F.date_add(F.to_date(F.lit(_FIRST_DAY)), F.col("next") - 1).alias("gueltig_bis"),
+        "pl",
+    )
+
+
 def exclusion_report(price_conditions: DataFrame, small_parcel: DataFrame) -> DataFrame:
     """One row: all price-condition rows, those on the small-parcel list and those kept."""
     marked = mark_matching(price_conditions.select("abrnr"), "abrnr", small_parcel, "__listed")

@@ -28,6 +28,12 @@ def current_price_list_goods_mail(spark: SparkSession, tables_dir: str) -> DataF
     return current_price_list(spark, tables_dir, "warenpost")
 
 
+def price_list_history(spark: SparkSession, tables_dir: str, product_name: str = "paket", codes: PriceCodes = PriceCodes()) -> DataFrame:
+    """Per customer and calculation: every price list that applied, with its first and last day."""
+    periods = price_validity_periods(spark, tables_dir, product_name, codes)
+    return pricing.price_list_history(periods, Tables(spark, tables_dir).contracts)
+
+
 def small_parcel_exclusion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price-condition rows removed by the small-parcel list, and rows kept."""
     t = Tables(spark, tables_dir)

@@ -3,9 +3,12 @@
 import datetime as dt
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from parcelcalc.operators import models
 from parcelcalc.params import WEIGHT_CLASS_NAMES, MonthWindow, closed_months
+from parcelcalc.plans.accounts import monthly_account_volume
 from parcelcalc.plans.models import shipment_volume_forecast, weight_mix_model
 from parcelcalc.plans.weights import weight_class_shares
 
@@ -30,23 +33,27 @@ def test_kernel_mix_matches_brute_force(spark, small):
     assert np.allclose(got[[f"{c}_modell" for c in cols]].sum(axis=1), 1.0)
 
 
-def test_linear_forecast_matches_polyfit(spark):
+def test_forecast_is_the_median_month_since_the_account_began(spark):
     months = MonthWindow(202401, 202412)
-    ref = dt.date(2025, 1, 1)
     rows = [("A", 202400 + m, 10 + 2 * m, None) for m in range(1, 13)]
-    rows += [("B", 202403, 30, 202405), ("B", 202407, 12, 202405), ("B", 202411, -4, 202405)]
-    rows += [("C", 202412, 5, None)]
+    # Customer since September: 0, 40, 0 and 10 shipments count, not the eight months before.
+    rows += [("B", 202410, 40, 202409), ("B", 202412, 10, 202409)]
+    rows += [("C", 202412, 5, None), ("D", 202412, 7, 202412), ("E", 202412, -4, 202501), ("F", 202403, None, 202301)]
     df = spark.createDataFrame(rows, "abrnr string, jahr_monat int, num_sendung long, kunden_seit int")
-    got = {(r.abrnr, r.prognose_monat): r.sendungen_prognose for r in models.linear_forecast(df, months, ref).collect()}
-    assert np.isclose(got[("A", 202501)], 36.0) and np.isclose(got[("A", 202503)], 40.0)
-    # B: history starts at its customer-since month 202403 (the earliest monthly value), 0 where no rows.
-    t = np.arange(3, 13)
-    y = np.array([30, 0, 0, 0, 12, 0, 0, 0, -4, 0], dtype=float)
-    b, a = np.polyfit(t, y, 1)
-    for h in (1, 2, 3):
-        assert np.isclose(got[("B", [202501, 202502, 202503][h - 1])], max(0.0, a + b * (12 + h)))
-    c = np.polyfit(np.arange(1, 13), np.r_[np.zeros(11), 5.0], 1)
-    assert np.isclose(got[("C", 202501)], max(0.0, c[1] + c[0] * 13))
+    got = {(r.abrnr, r.prognose_monat): r.sendungen_prognose for r in models.median_forecast(df, months, dt.date(2025, 1, 1)).collect()}
+    expected = {"A": 23.0, "B": 5.0, "C": 0.0, "D": 7.0, "E": 0.0, "F": 0.0}
+    assert got == {(account, month): value for account, value in expected.items() for month in (202501, 202502, 202503)}
+
+
+@pytest.mark.parametrize("reference", [dt.date(2026, 4, 1), dt.date(2026, 1, 1)])
+def test_forecast_is_nearer_to_held_out_months_than_the_mean(spark, data_root, reference):
+    tables = f"{data_root}/sf0.01"
+    past = monthly_account_volume(spark, tables, reference).groupBy("abrnr").agg((F.sum("num_sendung") / 12).alias("mean"))
+    later = monthly_account_volume(spark, tables, dt.date(2026, 7, 1)).select("abrnr", F.col("jahr_monat").alias("prognose_monat"), "num_sendung")
+    forecast = shipment_volume_forecast(spark, tables, reference).join(past, "abrnr").join(later, ["abrnr", "prognose_monat"], "left")
+    actual = F.coalesce("num_sendung", F.lit(0))
+    errors = forecast.agg(F.mean(F.abs(F.col("sendungen_prognose") - actual)), F.mean(F.abs(F.greatest(F.lit(0.0), "mean") - actual))).first()
+    assert errors[0] < errors[1]
 
 
 def test_forecast_job_covers_every_account(spark, small):
@@ -57,8 +64,6 @@ def test_forecast_job_covers_every_account(spark, small):
 
 
 def test_kernel_mix_beats_the_overall_mix_on_held_out_accounts(spark, data_root):
-    from pyspark.sql import functions as F
-
     shares = weight_class_shares(spark, f"{data_root}/sf0.01").filter("gewicht_avg IS NOT NULL AND gewicht_avg <= 31.5")
     held_out = F.pmod(F.xxhash64("abrnr", "kalknr"), F.lit(5)) == 0
     train, test = shares.filter(~held_out), shares.filter(held_out).toPandas()

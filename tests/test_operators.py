@@ -186,3 +186,30 @@ def test_current_partner_ranking(spark):
 def test_months_cover_defaults():
     assert closed_months(D(2026, 7, 1)) == MonthWindow(202507, 202606)
     assert weight_months(D(2026, 7, 1)) == MonthWindow(202508, 202608)
+
+
+def test_price_list_history_merges_splits_and_leaves_gaps(spark):
+    day = dt.date.fromisoformat
+    periods = [
+        ("1", "1A", "PA01", day("2024-01-01"), day("2024-03-31")),
+        ("1", "1A", "PA01", day("2024-04-01"), day("2024-06-30")),  # Continues the list before it.
+        ("1", "1A", "PA01", day("2024-04-01"), day("2024-06-30")),
+        ("1", "1B", "PA02", day("2024-02-01"), day("2024-07-31")),  # Counts only once the smaller account has ended.
+        ("1", "1A", "", day("2025-01-01"), None),
+        ("1", "1A", "PB10", day("2025-02-01"), day("2025-02-01")),  # One day within an endless period.
+        ("1", "1A", "PB10", day("2023-02-02"), day("2023-02-01")),  # Ends before it starts.
+        ("1", "1A", "PB10", None, day("2030-01-01")),
+        ("1", "1X", "PB10", day("2000-01-01"), None),  # No calculation.
+        ("2", "2A", "PF20", day("2024-01-01"), day("9999-12-31")),
+    ]
+    rows = spark.createDataFrame(periods, "ekpnr string, abrnr string, pl string, gueltig_ab date, gueltig_bis date")
+    contracts = spark.createDataFrame([("1A", "K"), ("1A", "K"), ("1B", "K"), ("1X", None), ("2A", "K")], "abrnr string, kalknr string")
+    got = pricing.price_list_history(rows, contracts).orderBy("ekpnr", "gueltig_ab").collect()
+    assert [(r.ekpnr, str(r.gueltig_ab), r.gueltig_bis and str(r.gueltig_bis), r.pl) for r in got] == [
+        ("1", "2024-01-01", "2024-06-30", "PA01"),
+        ("1", "2024-07-01", "2024-07-31", "PA02"),
+        ("1", "2025-01-01", "2025-01-31", ""),
+        ("1", "2025-02-01", "2025-02-01", "PB10"),
+        ("1", "2025-02-02", None, ""),
+        ("2", "2024-01-01", "9999-12-31", "PF20"),
+    ]
