@@ -215,4 +215,16 @@ def _linked_groups(distinct: DataFrame, docs: DataFrame, width: int, similarity:
     labelled = groups.select(F.col("node").alias("doc"), F.col("label").alias("group"))
     wide = distinct.join(crowded, "doc", "left_semi").join(labelled, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
     further = neighbours(sorted_trees(wide, SIGNATURE), similarity, FAR).filter("a < b").checkpoint()
-    return grouped(links.unionAll(confirmed(further, texts_of(further), width, similarity)).checkpoint())
+    # Groups that are linked now are joined as wholes; the links within them aren't followed again.
+    group_of = wide.select("doc", "group")
+    between = (
+        confirmed(further, texts_of(further), width, similarity)
+        .join(group_of.toDF("a", "group_a"), "a")
+        .join(group_of.toDF("b", "group_b"), "b")
+        .select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+        .distinct()
+        .checkpoint()
+    )
+    joined = grouped(between)
+    moved = groups.join(joined.toDF("label", "joined_label"), "label", "left")
+    return moved.select("node", F.coalesce("joined_label", "label").alias("label")).unionAll(joined).distinct()
