@@ -1,0 +1,88 @@
+"""Tables that keep the best row per key of rows arriving in micro-batches.
+
+The best row is the first under a total order, so merging is idempotent and
+independent of arrival order.  That allows a log of changes instead of
+rewriting the table per batch:
+
+- each micro-batch appends only its own best rows, below
+  ``changes/span=<s>/batch=<n>/attempt=<id>``, and looks at no other batch's folder;
+- every ``compact_every`` batches (one span) the best rows so far become a new
+  base version (a versioned dataset, published only after it is complete);
+- readers take the base and the changes since.
+
+A batch replayed after a failure writes nothing when an earlier attempt of
+it finished; a second copy would not change the result anyway.  Files of
+attempts that did not finish are never read, and nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from parcelcalc.sources.datasets import DatasetStore
+
+
+class LatestRows:
+    """The table ``name`` below ``root``; ``best`` reduces rows to the best one per key."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        schema: T.StructType,
+        best: Callable[[DataFrame], DataFrame],
+        compact_every: int = 20,
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.name = name
+        self.schema = schema
+        self.best = best
+        self.compact_every = compact_every
+        self.store = DatasetStore(spark, self.root)
+
+    def _span(self, number: int) -> str:
+        return f"{self.root}/changes/span={number}"
+
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self._span(batch_id // self.compact_every)}/batch={batch_id}"
+
+    def _covered(self) -> int:
+        """The last batch that the base holds, -1 without a base."""
+        state = self.store.state(self.name)
+        return -1 if state is None else int(state["source"])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> bool:
+        """Append the best rows of one batch; returns False when it was applied before."""
+        folder = self.batch_path(batch_id)
+        written = bool(self.store.committed_children(folder, "attempt="))
+        if not written:
+            self.best(batch).write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+        if (batch_id + 1) % self.compact_every == 0 and self._covered() < batch_id:
+            self.compact(batch_id)
+        return not written
+
+    def compact(self, upto: int) -> None:
+        """Write the best rows so far as the new base; ``upto`` is the last batch applied."""
+        self.store.write(self.name, self.best(self.rows()), kind="compact", source=str(upto))
+
+    def _changes(self, after: int) -> list[str]:
+        """One finished attempt of every batch later than ``after``."""
+        paths, span = [], (after + 1) // self.compact_every
+        while batches := self.store.children(self._span(span), "batch="):
+            later = [b for b in batches if int(b.rsplit("=", 1)[1]) > after]
+            paths += [attempts[0] for b in later if (attempts := self.store.committed_children(b, "attempt="))]
+            span += 1
+        return paths
+
+    def rows(self) -> DataFrame:
+        """The base and the changes since: every key's best row, and some that it has replaced."""
+        covered = self._covered()
+        paths = self._changes(covered)
+        changes = self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+        return changes if covered < 0 else self.store.read(self.name).unionByName(changes)

@@ -1,89 +1,31 @@
 """The current contract-partner table, maintained by upserting versions as they arrive.
 
-For every key the table holds the highest-ranked version under a total
-order (latest start, latest end, then the remaining columns), so merging is
-idempotent and independent of arrival order: the current row of a key is
-the best row ever seen for it.  That allows a log-structured table instead
-of rewriting everything per batch:
-
-- each micro-batch appends only its own best row per key, below
-  ``changes/batch=<n>/attempt=<id>``, so a batch costs work in proportion to
-  its size;
-- the table is the best row per key over a compacted base version plus the
-  changes since that base, with a partial top-1 per key before the shuffle;
-- every ``compact_every`` batches the current table is written as a new base
-  version (a versioned dataset, published only after it is complete).
-
-A batch replayed after a failure writes nothing when an earlier attempt of
-it finished; a second copy would not change the result anyway.  Nothing is
-deleted: earlier bases and change folders stay as history.
+For every key the table holds the highest-ranked version ever seen (latest
+start, latest end, then the remaining columns); ``latest_rows`` tells how it is
+stored.  A batch costs work in proportion to its size.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelcalc.operators.master import current_partners
-from parcelcalc.sources.datasets import DatasetStore
 from parcelcalc.sources.tables import SCHEMAS
+from parcelcalc.streaming.latest_rows import LatestRows
 
 TABLE = "current_contract_partners"
 
 
-class PartnerTable:
+class PartnerTable(LatestRows):
     """The maintained partner table below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, compact_every: int = 20):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.compact_every = compact_every
-        self.store = DatasetStore(spark, self.root)
-
-    @property
-    def changes_path(self) -> str:
-        return f"{self.root}/changes"
-
-    def _batches(self) -> dict[int, str]:
-        """Finished change folders by batch number (the first finished attempt of each)."""
-        found = {}
-        for folder in self.store.children(self.changes_path, "batch="):
-            attempts = self.store.committed_children(folder, "attempt=")
-            if attempts:
-                found[int(folder.rsplit("=", 1)[1])] = attempts[0]
-        return found
-
-    def _base(self) -> tuple[DataFrame | None, int]:
-        state = self.store.state(TABLE)
-        if state is None:
-            return None, -1
-        return self.store.read(TABLE), int(state["source"])
-
-    def apply(self, batch: DataFrame, batch_id: int) -> bool:
-        """Append one batch of versions; returns False when the batch was applied before."""
-        written = batch_id in self._batches()
-        if not written:
-            best = current_partners(batch)
-            best.write.mode("errorifexists").parquet(f"{self.changes_path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
-        if (batch_id + 1) % self.compact_every == 0 and self._base()[1] < batch_id:
-            self.compact(batch_id)
-        return not written
-
-    def compact(self, upto: int) -> None:
-        """Write the current table as the new base, covering batches up to ``upto``."""
-        self.store.write(TABLE, self.table(), kind="compact", source=str(upto))
+        super().__init__(spark, root, TABLE, SCHEMAS["partner_history"], current_partners, compact_every)
 
     def table(self) -> DataFrame:
         """The current version of every partner key."""
-        base, after = self._base()
-        paths = [path for number, path in sorted(self._batches().items()) if number > after]
-        parts = ([base] if base is not None else []) + ([self.spark.read.parquet(*paths)] if paths else [])
-        if not parts:
-            return self.spark.createDataFrame([], SCHEMAS["partner_history"])
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return current_partners(rows)
+        return current_partners(self.rows())
 
 
 def start(

@@ -3,212 +3,75 @@
 Scans and announcements arrive in load order, some of them months late.  A
 late row can replace the latest scan or announcement of a shipment in an
 earlier month and so move that shipment-month to another owner.  The job
-keeps, per (shipment, month), the latest weighed scan and the latest
-announcement of the month's window as streaming state
-(``applyInPandasWithState``).  When a new row changes the outcome of a key,
-the operator emits a withdrawal of the key's previous attribution and the
-new attribution; each micro-batch turns these into signed weight-class
-deltas per (month, account).  The weights are the sum of all deltas, so a
-batch costs work in proportion to its own rows, never a recomputation of
-whole months.
-
-Exactly once: the state is versioned in the checkpoint together with the
-stream offsets, and the deltas of micro-batch ``n`` are written below their
-own folder ``batch=n``, one sub-folder per attempt.  A batch replayed after a
-failure starts from the same state and yields the same deltas, so it writes
-nothing when an earlier attempt finished; only finished attempts are read,
-one per batch, and nothing is ever deleted.
-
-The state holds one small record per (shipment, month) of the weight
-window, so it is bounded by the window; use a new checkpoint for each
-reference month.
+therefore maintains, per shipment and month, the latest weighed scan and the
+latest announcement of the month's window (``latest_rows`` tells how they are
+stored); the weights are computed from these rows by the same operators as
+in the batch job.  A micro-batch costs work in proportion to its own rows.
+
+The maintained rows are bounded by the weight window; use a new folder and
+checkpoint for each reference month.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from parcelcalc.operators import weights
-from parcelcalc.params import WEIGHT_CLASS_NAMES, MonthWindow, as_date, weight_months
-from parcelcalc.sources.datasets import DatasetStore
-
-KEYED_EVENT = (
-    "code string, jahr_monat int, kind string, day int, load_us long, gewicht double, "
-    "ekp string, verf string, teiln string"
-)
-STATE = (
-    "has_scan boolean, s_day int, s_gewicht double, s_ekp string, s_verf string, s_teiln string, "
-    "has_ann boolean, a_us long, a_ekp string, a_verf string, a_teiln string, "
-    "has_out boolean, o_gewicht double, o_scan_ekp string, o_announced_ekp string, o_owner string, "
-    "o_verf string, o_teiln string, o_announced boolean"
+from parcelcalc.operators.relational import latest_per_key
+from parcelcalc.params import MonthWindow, as_date, weight_months
+from parcelcalc.sources.tables import SCHEMAS
+from parcelcalc.streaming.latest_rows import LatestRows
+
+#: A scan has a day and a weight, an announcement a load time.
+EVENT = T.StructType(
+    [
+        T.StructField("sendungs_code", T.StringType()),
+        T.StructField("jahr_monat", T.IntegerType()),
+        T.StructField("ereignis_datum", T.DateType()),
+        T.StructField("gewicht", T.DoubleType()),
+        T.StructField("load_dtm", SCHEMAS["announcements"]["load_dtm"].dataType),
+        T.StructField("ekp", T.StringType()),
+        T.StructField("verf", T.StringType()),
+        T.StructField("teiln", T.StringType()),
+    ]
 )
-DELTA = (
-    "sendungs_code string, jahr_monat int, sign int, gewicht double, scan_ekp string, announced_ekp string, "
-    "owner string, owner_verf string, owner_teiln string, announced boolean"
-)
-_EPOCH = dt.date(1970, 1, 1)
 
 
 def keyed_events(scans: DataFrame, announcements: DataFrame, months: MonthWindow) -> DataFrame:
-    """Both sources as rows keyed by (shipment, month) of the weight window.
+    """Both sources as rows of one shipment and month of the weight window.
 
     Scans keep their event month when weighed; announcements are repeated for
     every month whose window holds their load day.
     """
-    s = weights.weighed_scans(scans, months).select(
-        F.col("sendungs_code").alias("code"),
-        "jahr_monat",
-        F.lit("scan").alias("kind"),
-        F.datediff("ereignis_datum", F.lit(_EPOCH)).alias("day"),
-        F.lit(None).cast("long").alias("load_us"),
-        "gewicht",
-        F.col("auftraggeber_ekp").alias("ekp"),
-        "verf",
-        "teiln",
-    )
-    a = weights.announcements_by_month(announcements, months).select(
-        F.col("shipment_code").alias("code"),
-        "jahr_monat",
-        F.lit("announcement").alias("kind"),
-        F.lit(None).cast("int").alias("day"),
-        F.unix_micros(F.col("load_dtm").cast("timestamp")).alias("load_us"),
-        F.lit(None).cast("double").alias("gewicht"),
-        F.col("ekp_no").alias("ekp"),
-        "verf",
-        "teiln",
-    )
-    return s.unionByName(a)
-
-
-def _text_rank(value) -> tuple[bool, str]:
-    """Rank of a text in a descending order with NULL last."""
-    return (value is not None, value if value is not None else "")
-
-
-def _scan_rank(day, gewicht, ekp, verf, teiln) -> tuple:
-    return (day, gewicht, _text_rank(ekp), _text_rank(verf), _text_rank(teiln))
-
-
-def _ann_rank(load_us, ekp, verf, teiln) -> tuple:
-    return (load_us, _text_rank(ekp), _text_rank(verf), _text_rank(teiln))
-
-
-def _none(value):
-    return None if value is None or (isinstance(value, float) and pd.isna(value)) or value is pd.NA else value
-
-
-def update_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new events of one (shipment, month) into its state; emit changed attributions."""
-    code, month = key
-    if state.exists:
-        (has_scan, s_day, s_gewicht, s_ekp, s_verf, s_teiln, has_ann, a_us, a_ekp, a_verf, a_teiln,
-         has_out, *out) = state.get
-    else:
-        has_scan = has_ann = has_out = False
-        s_day = s_gewicht = s_ekp = s_verf = s_teiln = a_us = a_ekp = a_verf = a_teiln = None
-        out = [None] * 7
-    scan_best = _scan_rank(s_day, s_gewicht, s_ekp, s_verf, s_teiln) if has_scan else None
-    ann_best = _ann_rank(a_us, a_ekp, a_verf, a_teiln) if has_ann else None
-    for batch in batches:
-        for row in batch.itertuples(index=False):
-            ekp, verf, teiln = _none(row.ekp), _none(row.verf), _none(row.teiln)
-            if row.kind == "scan":
-                rank = _scan_rank(int(row.day), float(row.gewicht), ekp, verf, teiln)
-                if scan_best is None or rank > scan_best:
-                    scan_best, has_scan = rank, True
-                    s_day, s_gewicht, s_ekp, s_verf, s_teiln = int(row.day), float(row.gewicht), ekp, verf, teiln
-            else:
-                rank = _ann_rank(int(row.load_us), ekp, verf, teiln)
-                if ann_best is None or rank > ann_best:
-                    ann_best, has_ann = rank, True
-                    a_us, a_ekp, a_verf, a_teiln = int(row.load_us), ekp, verf, teiln
-    deltas = []
-    if has_scan:
-        from_ann = has_ann and a_ekp is not None
-        new = [
-            s_gewicht,
-            s_ekp,
-            a_ekp if has_ann else None,
-            a_ekp if from_ann else s_ekp,
-            a_verf if from_ann else s_verf,
-            a_teiln if from_ann else s_teiln,
-            bool(has_ann),
-        ]
-        if not has_out or list(out) != new:
-            if has_out:
-                deltas.append([code, month, -1, *out])
-            deltas.append([code, month, 1, *new])
-            has_out, out = True, new
-    state.update((has_scan, s_day, s_gewicht, s_ekp, s_verf, s_teiln, has_ann, a_us, a_ekp, a_verf, a_teiln, has_out, *out))
-    columns = [c.split()[0] for c in DELTA.split(", ")]
-    yield pd.DataFrame(deltas, columns=columns).astype({"jahr_monat": "int32", "sign": "int32"})
-
-
-class WeightState:
-    """Delta folders of one maintained weight result below ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, reference_date=None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.months = weight_months(as_date(reference_date))
+    scanned = weights.weighed_scans(scans, months).withColumnRenamed("auftraggeber_ekp", "ekp")
+    announced = weights.announcements_by_month(announcements, months).withColumnsRenamed({"shipment_code": "sendungs_code", "ekp_no": "ekp"})
+    rows = scanned.drop("erfasst_ts").unionByName(announced, allowMissingColumns=True)
+    return rows.select([F.col(f.name).cast(f.dataType) for f in EVENT])
+
 
-    @property
-    def deltas_path(self) -> str:
-        return f"{self.root}/deltas"
-
-    def _store(self) -> DatasetStore:
-        return DatasetStore(self.spark, self.root)
-
-    def _attempts(self, batch_id: int) -> list[str]:
-        return self._store().committed_children(f"{self.deltas_path}/batch={batch_id}", "attempt=")
-
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Turn one micro-batch of attribution changes into signed monthly deltas.
-
-        Every attempt writes its own folder.  A batch replayed after a failure
-        yields the same deltas, so when an earlier attempt of it finished, the
-        replay writes nothing; files of attempts that did not finish are never
-        read.
-        """
-        if self._attempts(batch_id):
-            return
-        owned = weights.owned_shipments(changes, keep=("sign",))
-        deltas = weights.signed_histogram(owned, ["jahr_monat", "abrnr", "ekpnr"])
-        deltas.write.mode("errorifexists").parquet(f"{self.deltas_path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
-
-    def _deltas(self) -> DataFrame:
-        batches = self._store().children(self.deltas_path, "batch=")
-        paths = [attempts[0] for attempts in (self._store().committed_children(b, "attempt=") for b in batches) if attempts]
-        if not paths:
-            schema = "jahr_monat int, abrnr string, ekpnr string, gewicht_sum decimal(38,3), " + ", ".join(
-                f"{c} bigint" for c in WEIGHT_CLASS_NAMES
-            )
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*paths)
-
-    def monthly(self) -> DataFrame:
-        """The weight histogram per month and owner account, from all deltas."""
-        summed = self._deltas().groupBy("jahr_monat", "abrnr", "ekpnr").agg(
-            F.sum("gewicht_sum").cast("double").alias("gewicht_sum"), *[F.sum(c).alias(c) for c in WEIGHT_CLASS_NAMES]
-        )
-        return summed.filter(weights.shipments() != 0)
+def latest_events(events: DataFrame) -> DataFrame:
+    """Per shipment and month the latest scan and the latest announcement, ranked as in the batch job."""
+    order = [F.col(c).desc_nulls_last() for c in ("ereignis_datum", "gewicht", "load_dtm", "ekp", "verf", "teiln")]
+    ranked = events.withColumn("scanned", F.col("ereignis_datum").isNotNull())
+    return latest_per_key(ranked, ["sendungs_code", "jahr_monat", "scanned"], order).drop("scanned")
+
+
+class WeightState(LatestRows):
+    """The maintained scans and announcements below ``root``, and the weights that follow from them."""
+
+    def __init__(self, spark: SparkSession, root: str, reference_date=None, compact_every: int = 20):
+        super().__init__(spark, root, "latest_events", EVENT, latest_events, compact_every)
+        self.months = weight_months(as_date(reference_date))
 
     def result(self) -> DataFrame:
         """Weights of the whole window per (abrnr, ekpnr)."""
-        summed = self._deltas().groupBy("abrnr", "ekpnr").agg(
-            F.sum("gewicht_sum").cast("double").alias("gewicht_sum"), *[F.sum(c).alias(c) for c in WEIGHT_CLASS_NAMES]
-        )
-        return summed.filter(weights.shipments() != 0)
+        rows = self.rows()
+        scans = rows.filter("ereignis_datum is not null").withColumnRenamed("ekp", "auftraggeber_ekp")
+        announced = rows.filter("ereignis_datum is null").withColumnsRenamed({"sendungs_code": "shipment_code", "ekp": "ekp_no"})
+        return weights.weight_histogram(weights.owned_shipments(weights.attribute(scans, announced)), ["abrnr", "ekpnr"])
 
 
 def start(
@@ -226,16 +89,8 @@ def start(
     otherwise it keeps running.  Restarting with the same ``checkpoint``
     resumes after the last completed micro-batch.
     """
-    # The state function only needs pandas: ship it with its helpers by value,
-    # so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    result = WeightState(spark, state_root, reference_date)
-    changes = keyed_events(scans, announcements, result.months).groupBy("code", "jahr_monat").applyInPandasWithState(
-        update_key, DELTA, STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = changes.writeStream.foreachBatch(result.apply).option("checkpointLocation", checkpoint)
+    state = WeightState(spark, state_root, reference_date)
+    writer = keyed_events(scans, announcements, state.months).writeStream.foreachBatch(state.apply)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-__all__ = ["WeightState", "keyed_events", "start", "update_key"]

@@ -1,5 +1,6 @@
 """Streaming jobs end equal to their batch results, across a restart."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -67,14 +68,31 @@ def test_weight_stream_with_late_rows(spark, small, scratch):
 
 
 def test_replayed_batch_counts_once_and_unfinished_attempts_are_ignored(spark, scratch):
-    state = weight_stream.WeightState(spark, os.path.join(scratch, "w"))
-    changes = spark.createDataFrame(
-        [("S1", 202603, 1, 2.5, "5000000001", None, "5000000001", "01", "01", False)], weight_stream.DELTA
-    )
-    state.apply(changes, 0)
-    state.apply(changes, 0)
+    state = weight_stream.WeightState(spark, os.path.join(scratch, "w"), compact_every=2)
+    day = dt.date(2026, 3, 5)
+    changes = spark.createDataFrame([("S1", 202603, day, 2.5, None, "5000000001", "01", "01")], weight_stream.EVENT)
+    assert state.apply(changes, 0) is True
+    assert state.apply(changes, 0) is False
     # Files of an attempt that stopped before it finished: no _SUCCESS marker.
-    changes.write.parquet(f"{state.deltas_path}/batch=1/attempt=stopped")
-    os.remove(os.path.join(state.deltas_path, "batch=1", "attempt=stopped", "_SUCCESS"))
+    changes.withColumn("gewicht", F.lit(9.0)).write.parquet(f"{state.batch_path(1)}/attempt=stopped")
+    os.remove(os.path.join(state.batch_path(1), "attempt=stopped", "_SUCCESS"))
     (row,) = state.result().collect()
     assert (row.abrnr, row.gewicht_sum, row.gewicht_bis05kg) == ("50000000010101", 2.5, 1)
+    # A late announcement moves the shipment to another owner, also once the changes are a new base.
+    late = spark.createDataFrame([("S1", 202603, None, None, dt.datetime(2026, 3, 1), "5000000002", "01", "02")], weight_stream.EVENT)
+    state.apply(late, 1)
+    assert state.store.state("latest_events")["source"] == "1"
+    state.apply(changes, 2)
+    (row,) = state.result().collect()
+    assert (row.abrnr, row.gewicht_sum) == ("50000000020102", 2.5)
+
+
+def test_weight_stream_runs_no_python(spark, small, scratch):
+    state = weight_stream.WeightState(spark, os.path.join(scratch, "w"))
+    events = weight_stream.keyed_events(
+        spark.read.parquet(f"{small}/scan_events.parquet"), spark.read.parquet(f"{small}/announcements.parquet"), state.months
+    )
+    state.apply(events, 0)
+    for frame in (weight_stream.latest_events(events), state.result()):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "Pandas" not in plan and "Arrow" not in plan
