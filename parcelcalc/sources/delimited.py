@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A value no extract contains, so that only unquoted empty fields become NULL.
@@ -22,6 +23,19 @@ def text_schema(columns: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
+def _options(sep: str) -> dict[str, str]:
+    return {
+        "sep": sep,
+        "quote": '"',
+        "escape": '"',
+        "mode": "FAILFAST",
+        "nullValue": _NO_NULL_TOKEN,
+        "emptyValue": "",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -39,19 +53,41 @@ def read_delimited(
     """
     return (
         spark.read.schema(text_schema(columns))
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
+        .options(**_options(sep))
         .option("header", str(header).lower())
         .option("enforceSchema", "false")
-        .option("mode", "FAILFAST")
         # Otherwise a query that needs few columns, or none, would accept lines of any length.
         .option("columnPruning", "false")
         .option("encoding", "UTF-8")
-        .option("nullValue", _NO_NULL_TOKEN)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
         .option("multiLine", str(multiline).lower())
         .csv(path)
     )
+
+
+def read_reports(spark: SparkSession, path: str, columns: Sequence[str], skip_lines: int, sep: str = ";") -> DataFrame:
+    """Read text reports as one table, every column as text, without the first lines of each file.
+
+    After ``skip_lines`` lines of any text, each file has a header with exactly
+    ``columns`` and then one line per row.  Another header, or a line with too
+    few or too many fields, fails the job.
+
+    Spark numbers the lines of a scan within each task, and a file's first lines
+    lie in the task that reads its beginning.  So a line's place in its file is the
+    distance to the first line there; only one number per file is joined.  The
+    first lines and the header must fit in one input split.
+    """
+    lines = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        (F.col("_metadata.file_block_start") == 0).alias("begins"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    first = lines.filter("begins").groupBy("file", "begins").agg(F.min("line").alias("first"))
+    place = F.col("line") - F.col("first")
+    header = F.replace("value", F.lit('"'), F.lit("")) == sep.join(columns)
+    wrong_header = F.raise_error(F.concat(F.lit("unexpected header in "), "file", F.lit(": "), "value")).cast("boolean")
+    is_row = F.when(place < skip_lines, False).when(place > skip_lines, True).when(place.isNull(), True).when(header, False).otherwise(wrong_header)
+    # A generator is evaluated for every line, even where a query needs no column.
+    parsed = F.from_csv("value", ", ".join(f"`{c}` string" for c in columns), _options(sep))
+    rows = lines.join(first, ["file", "begins"], "left").filter(is_row & (F.col("value") != ""))
+    return rows.select(F.inline(F.array(parsed)))

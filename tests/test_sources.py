@@ -10,7 +10,7 @@ from oracle import diff, rows
 from parcelcalc.plans import io
 from parcelcalc.sources import jdbc
 from parcelcalc.sources.datasets import DatasetStore
-from parcelcalc.sources.delimited import read_delimited
+from parcelcalc.sources.delimited import read_delimited, read_reports
 
 
 def test_delimited_keeps_quotes_spaces_and_missing_values(spark, scratch):
@@ -119,3 +119,35 @@ def test_named_dataset_found_by_pattern_and_read_by_suffix(spark, small, scratch
     assert (shapes[0].zeilen, shapes[0].spalten) == (groups.count(), 7)
     with pytest.raises(ValueError):
         io.read_dataset(spark, path.replace(".csv", ".xlsx"), "customer_groups")
+
+
+def _reports(folder, *files):
+    os.makedirs(folder)
+    for number, text in enumerate(files):
+        with open(os.path.join(folder, f"{number}.txt"), "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+    return folder
+
+
+def test_reports_leave_out_the_first_lines_of_each_file(spark, scratch):
+    start = 'Report; "July\n\n"a";"b"\na;b\n'
+    path = _reports(os.path.join(scratch, "r"), start + '" x ";""\n;"q""u;o"\n"a";"b"\n', start + '"2";"3"\n"2";"3"\n', start)
+    expected = sorted([(" x ", ""), (None, 'q"u;o'), ("a", "b"), ("2", "3"), ("2", "3")], key=str)
+    got = read_reports(spark, path, ["a", "b"], 3)
+    assert sorted(map(tuple, got.collect()), key=str) == expected and got.count() == 5
+    # Later splits of a long file hold rows only.
+    long = _reports(os.path.join(scratch, "long"), start + "".join(f'"{i}";"{i}"\n' for i in range(20_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_reports(spark, long, ["a", "b"], 3)
+        assert rows.select("a").distinct().count() == rows.count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("body", ['a;b\n"1"\n', 'a;b\n"1";"2";"3"\n', 'a;c\n"1";"2"\n'])
+def test_reports_with_a_wrong_line_or_header_fail(spark, scratch, body):
+    path = _reports(os.path.join(scratch, "r"), "Report\n" + body)
+    for use in (lambda rows: rows.count(), lambda rows: rows.select("a").collect()):
+        with pytest.raises(Exception, match="MALFORMED|unexpected header"):
+            use(read_reports(spark, path, ["a", "b"], 1))
