@@ -19,7 +19,3 @@ def month_key_of(day: Column | str) -> Column:
 def month_key_from_parts(year: Column | str, month: Column | str) -> Column:
     """``yyyyMM`` integer from separate year and month columns."""
     return (_col(year) * 100 + _col(month)).cast("int")
-
-
-def first_of_month(day: Column | str) -> Column:
-    return F.trunc(_col(day), "month")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelcalc import params
 from parcelcalc.functions import (
+    customer_number,
     customer_problem,
     identifier,
     is_valid_customer,
@@ -14,6 +15,7 @@ from parcelcalc.functions import (
     round_significant,
     strip_text,
 )
+from parcelcalc.operators import profiling
 
 
 def test_month_keys_shift_across_years():
@@ -93,3 +95,16 @@ def test_functions_stay_in_the_jvm(spark):
     df = spark.createDataFrame([("1",)], "v string")
     plan = df.select(normalize_code("v"), customer_problem("v"), round_significant(F.lit(5))).__getattribute__("_jdf").queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_customer_number_is_null_unless_all_digits(spark):
+    texts = [" 0050 ", "000", "12a", "", None, "9" * 30]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.n for r in rows.select("i", customer_number("t").alias("n")).orderBy("i").collect()]
+    assert got[:5] == [50, 0, None, None, None] and got[5] > params.CUSTOMER_MAX
+
+
+def test_columns_by_pattern_and_preview(spark):
+    rows = spark.createDataFrame([(3, "c", 1), (1, "a", 2), (2, None, 3)], "gueltig_ab int, pl string, gueltig_bis int")
+    assert profiling.columns_matching(rows, "gueltig_.*").columns == ["gueltig_ab", "gueltig_bis"]
+    assert [tuple(r) for r in profiling.preview(rows, ["gueltig_ab"], 2).collect()] == [(1, "a", 2), (2, None, 3)]
