@@ -3,15 +3,17 @@
 Every document's set of word shingles gets a MinHash signature of ``SIGNATURE`` bytes.
 A tree of the forest is the list of all signatures in sorted order, each tree beginning
 at another byte, so similar documents stand near each other: the longer their common
-prefix, the nearer.  Candidates are such neighbours.  How long a prefix must be depends
-on the region: where few documents share one, a short prefix is enough, and the more
-documents stand between two, the longer the prefix that they must share.
+prefix, the nearer.  Candidates are near neighbours that share a prefix.
 
 Trees are sorted by range partitioning with the document id as last key, so any number
 of equal signatures spreads over tasks.  Candidates whose signatures agree well enough
-are confirmed on the full sets.  The nearest neighbours are confirmed first and give
-groups.  Then only documents in crowded regions look further, and only for partners in
-other groups, so a large group of copies costs no more than its nearest pairs.
+are confirmed on the full sets and give groups.
+
+In a crowded region, such as pages on one template, many others can stand between two
+similar documents.  Documents with more neighbours of the same prefix than are compared
+are therefore joined on their rarest shingles too: two sets that are similar enough always
+share one of these, and sets that have only a template in common rarely do.  Partners are
+looked for in other groups only, so a large group of copies costs no more than its nearest pairs.
 """
 
 from __future__ import annotations
@@ -28,13 +30,16 @@ from pyspark.sql import types as T
 from parcelcalc.llm.texts import map_texts
 from parcelcalc.operators.graph import components
 
-#: Bytes of a signature, and how many of them order the trees.  The others only sharpen
-#: the estimate in crowded regions, where most neighbours are just below the threshold.
-SIGNATURE, ORDERING = 256, 128
+#: Bytes of a signature.
+SIGNATURE = 128
 TREES = 16
-#: Neighbours in each direction that every document looks at, and those in crowded regions.
-NEAR, FAR = 4, 64
-#: Common prefix in bytes that is asked of the nearest neighbours.
+#: Neighbours in each direction that every document looks at.
+NEAR = 4
+#: Counters for the frequency of shingles; several shingles can share one.
+COUNTERS = 1 << 20
+#: Documents with the same rare shingle that are compared with all others in one piece.
+PIECE = 1000
+#: Common prefix in bytes that is asked of neighbours.
 LEAST_PREFIX = 3
 #: Word hashes that a worker remembers before it starts anew.
 REMEMBERED_WORDS = 200_000
@@ -95,9 +100,9 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def neighbours(forest: DataFrame, similarity: float, reach: int) -> DataFrame:
-    """Pairs (``a`` < ``b``) of near neighbours from different groups.
+    """Pairs (``a`` < ``b``) of near neighbours.
 
-    ``forest`` has rows (``tree``, ``key``, ``doc``, ``group``) sorted within partitions.  A
+    ``forest`` has rows (``tree``, ``key``, ``doc``) sorted within partitions.  A
     document that has more such neighbours than ``reach`` is also paired with itself.
     """
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +112,7 @@ def neighbours(forest: DataFrame, similarity: float, reach: int) -> DataFrame:
                 continue
             known = held.num_rows if held else 0
             rows = pa.concat_batches([held, part]) if held else part
-            tree, group = (rows.column(i).to_numpy(zero_copy_only=False) for i in (0, 3))
+            tree = rows.column(0).to_numpy()
             key = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint8).reshape(rows.num_rows, -1)
             # The estimate from a signature is kept down to four standard deviations below the threshold.
             possible = similarity - 4 * (similarity * (1 - similarity) / key.shape[1]) ** 0.5
@@ -115,9 +120,8 @@ def neighbours(forest: DataFrame, similarity: float, reach: int) -> DataFrame:
             left, right, likeness = [], [], []
             for distance in range(1, min(reach + 1, len(tree) - 1) + 1):
                 later = np.arange(max(known, distance), len(tree))
-                asked = LEAST_PREFIX + max(0, (distance // 4).bit_length() - 1)
-                near = (prefix[later] ^ prefix[later - distance]) >> np.uint64(64 - 8 * min(8, asked)) == 0
-                later = later[near & (tree[later] == tree[later - distance]) & (group[later] != group[later - distance])]
+                near = (prefix[later] ^ prefix[later - distance]) >> np.uint64(64 - 8 * LEAST_PREFIX) == 0
+                later = later[near & (tree[later] == tree[later - distance])]
                 if distance > reach:
                     crowded = np.union1d(later, later - distance)
                     left, right, likeness = [*left, crowded], [*right, crowded], [*likeness, np.ones(len(crowded))]
@@ -136,25 +140,89 @@ def neighbours(forest: DataFrame, similarity: float, reach: int) -> DataFrame:
     return pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.max("alike").alias("alike"))
 
 
-def sorted_trees(distinct: DataFrame, compared: int = ORDERING) -> DataFrame:
-    """All trees of the forest for rows (``doc``, ``signature``, ``group``), each in its order.
-
-    Keys have the first ``compared`` bytes of the signature.
-    """
-    step = ORDERING // TREES
-    forest = distinct.select("doc", "signature", "group", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
+def sorted_trees(distinct: DataFrame) -> DataFrame:
+    """All trees of the forest for rows (``doc``, ``signature``), each in its order."""
+    step = SIGNATURE // TREES
+    forest = distinct.select("doc", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
         "tree",
         F.concat(
-            F.expr(f"substring(signature, tree * {step} + 1, {ORDERING} - tree * {step})"),
+            F.expr(f"substring(signature, tree * {step} + 1, {SIGNATURE} - tree * {step})"),
             F.expr(f"substring(signature, 1, tree * {step})"),
-            F.expr(f"substring(signature, {ORDERING + 1}, {compared - ORDERING})"),
         ).alias("key"),
         "doc",
-        "group",
     )
     return forest.repartitionByRange("tree", "key", "doc").sortWithinPartitions("tree", "key", "doc")
 
 
+def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
+    """How many sets have a shingle, by the shingle's first bits."""
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for part in parts:
+            for text in part.column(0).to_pylist():
+                np.add.at(counts, _counter(shingles(text, width)), 1)
+        used = np.flatnonzero(counts)
+        for begin in range(0, len(used), 10_000):
+            some = used[begin : begin + 10_000]
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["counter", "n"])
+
+    found = texts.select("text").mapInArrow(batches, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.uint32)
+    counts[found.column(0).to_numpy()] = np.minimum(found.column(1).to_numpy(), 0xFFFFFFFF)
+    return counts
+
+
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(65 - COUNTERS.bit_length())).astype(np.int64)
+
+
+def sharing_rare_shingles(texts: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Pairs (``a``, ``b``) from different groups, among them all that have the given similarity.
+
+    ``texts`` has rows (``doc``, ``text``, ``group``).  With the shingles of every set in one
+    order, rare ones first, the first one that two similar sets share stands so early in both
+    that the rest can still hold enough common ones.
+    """
+    counts = shingle_counts(texts, width)
+    per_mille = round(similarity * 1000)
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            rare, sizes = [np.zeros(0, np.uint64)], []
+            for text in part.column(1).to_pylist():
+                found = shingles(text, width)
+                sizes.append(len(found))
+                rare.append(found[np.lexsort((found, counts[_counter(found)]))][: len(found) - -(-per_mille * len(found) // 1000) + 1])
+            taken = [len(x) for x in rare[1:]]
+            row = pa.array(np.repeat(np.arange(len(taken)), taken))
+            place = np.concatenate([np.zeros(0, np.int64), *map(np.arange, taken)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(rare).view(np.int64)), pa.array(place), pa.array(sizes, pa.int64()).take(row), part.column(0).take(row), part.column(2).take(row)],
+                ["shingle", "place", "size", "doc", "group"],
+            )
+
+    whole = [T.StructField(name, T.LongType()) for name in ("shingle", "place", "size")]
+    rows = texts.select("doc", "text", "group").mapInArrow(batches, T.StructType([*whole, texts.schema["doc"], texts.schema["group"]]))
+    # In the smaller of two sets the first common shingle stands earlier still.
+    rows = rows.withColumn("early", F.expr(f"(size - place) * {1000 + per_mille} >= 2 * {per_mille} * size")).checkpoint()
+    shared = (
+        rows.groupBy("shingle")
+        .agg(F.min("group").alias("least"), F.max("group").alias("most"), F.max("early").alias("any_early"), F.count("*").alias("n"))
+        .filter("least < most and any_early")
+        .select("shingle", F.ceil(F.col("n") / PIECE).cast("int").alias("pieces"))
+    )
+    rows = rows.join(shared, "shingle")
+    smaller = rows.filter("early").withColumn("piece", F.expr("cast(pmod(xxhash64(doc), pieces) as int)")).alias("s")
+    larger = rows.withColumn("piece", F.explode(F.expr("sequence(0, pieces - 1)"))).alias("l")
+    possible = F.expr(
+        f"""s.shingle = l.shingle and s.piece = l.piece and s.group != l.group
+        and (s.size < l.size or s.size = l.size and s.doc < l.doc) and 1000 * s.size >= {per_mille} * l.size
+        and least(s.size - s.place, l.size - l.place) * {1000 + per_mille} >= {per_mille} * (s.size + l.size)"""
+    )
+    return smaller.join(larger, possible).select(F.col("s.doc").alias("a"), F.col("l.doc").alias("b")).distinct()
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, similarity: float) -> DataFrame:
     """Those pairs (``a``, ``b``) whose full sets have at least the given Jaccard similarity."""
     fields = T.StructType([pairs.schema["a"], pairs.schema["b"]])
@@ -205,7 +273,7 @@ def _linked_groups(distinct: DataFrame, docs: DataFrame, width: int, similarity:
     def grouped(links: DataFrame) -> DataFrame:
         return components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionAll(links.select("b", "a")))
 
-    found = neighbours(sorted_trees(distinct.withColumn("group", F.col("doc"))), similarity, NEAR).checkpoint()
+    found = neighbours(sorted_trees(distinct), similarity, NEAR).checkpoint()
     pairs = found.filter("a < b")
     links = confirmed(pairs, texts_of(pairs), width, similarity).checkpoint()
     groups = grouped(links)
@@ -213,12 +281,12 @@ def _linked_groups(distinct: DataFrame, docs: DataFrame, width: int, similarity:
     if crowded.isEmpty():
         return groups
     labelled = groups.select(F.col("node").alias("doc"), F.col("label").alias("group"))
-    wide = distinct.join(crowded, "doc", "left_semi").join(labelled, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
-    further = neighbours(sorted_trees(wide, SIGNATURE), similarity, FAR).filter("a < b").checkpoint()
+    group_of = crowded.join(labelled, "doc", "left").select("doc", F.coalesce("group", "doc").alias("group")).checkpoint()
+    texts = texts_of(group_of.select(F.col("doc").alias("a"), F.col("doc").alias("b")))
+    further = sharing_rare_shingles(texts.join(group_of, "doc"), width, similarity)
     # Groups that are linked now are joined as wholes; the links within them aren't followed again.
-    group_of = wide.select("doc", "group")
     between = (
-        confirmed(further, texts_of(further), width, similarity)
+        confirmed(further, texts, width, similarity)
         .join(group_of.toDF("a", "group_a"), "a")
         .join(group_of.toDF("b", "group_b"), "b")
         .select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))

@@ -57,6 +57,21 @@ def test_crowded_regions_look_further(documents, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == dict.fromkeys(range(40), 0)
 
 
+def test_links_across_a_crowd_on_one_template(documents):
+    """Similar documents are found however many others of their template stand between them."""
+    draw = random.Random(5)
+    template = words(draw, 180)
+    own = [words(draw, 26) for _ in range(2000)]
+    for i in range(0, 2000, 2):
+        own[i + 1][:6] = own[i][:6]
+    # All texts have the template's 179 pairs of words and 26 more.
+    pairs = [set(zip([template[-1], *o], o, strict=False)) for o in own]
+    links = [(a, b) for b in range(2000) for a in range(b) if 10 * (179 + (n := len(pairs[a] & pairs[b]))) >= 8 * (231 - n)]
+    assert len(links) == 1000
+    found = lsh_forest.near_duplicates(documents([(i, " ".join(template + o)) for i, o in enumerate(own)]), 2).collect()
+    assert {r.doc_id: r.component_id for r in found} == smallest_reachable(range(2000), links)
+
+
 def test_near_duplicates_of_no_documents(documents):
     assert lsh_forest.near_duplicates(documents([])).isEmpty()
 
