@@ -3,7 +3,8 @@
 Repetitive text compresses much better than prose, and encoded or random data much
 worse.  The zstandard ratio (compressed size by size) of the whole text must lie in a
 band that depends on the text's length, since short texts compress less.  Fixed chunks
-are held to a band of their own, which finds a long stretch of junk in a good text.
+are held to a band of their own, which finds a long stretch of junk in a good text; the
+last chunk ends with the text and can overlap the one before.
 """
 
 from __future__ import annotations
@@ -56,8 +57,10 @@ def measure(text: str, limits: Limits, compressor: zstandard.ZstdCompressor) ->
     base_failed = len(words) < limits.least_words or again > limits.repeated_words * len(words)
     ratio = len(compressor.compress(raw)) / len(raw) if raw else None
     low, high = next((low, high) for size, low, high in reversed(limits.bands) if len(raw) >= size)
-    whole = range(0, len(raw) - limits.chunk_bytes + 1, limits.chunk_bytes)
-    ratios = [len(compressor.compress(raw[i : i + limits.chunk_bytes])) / limits.chunk_bytes for i in whole]
+    starts = [*range(0, len(raw) - limits.chunk_bytes + 1, limits.chunk_bytes)]
+    if starts and len(raw) % limits.chunk_bytes:
+        starts.append(len(raw) - limits.chunk_bytes)
+    ratios = [len(compressor.compress(raw[i : i + limits.chunk_bytes])) / limits.chunk_bytes for i in starts]
     odd = sum(not limits.chunk_band[0] <= r <= limits.chunk_band[1] for r in ratios)
     return {
         "n_words": len(words),
