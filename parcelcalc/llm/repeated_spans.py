@@ -1,8 +1,9 @@
 """Removal of passages that repeat across documents, by sliding spans of sentences.
 
-From every sentence on, the shortest run of consecutive sentences that has enough
-words is hashed.  Runs with a hash that an earlier document has as well are repeats;
-the sentences that they cover are removed there, and the first document keeps them.
+The shortest runs of consecutive sentences with enough words are hashed, one from every
+sentence on and one up to every sentence, so that they reach both ends of a passage; a long
+sentence is a run by itself.  Runs with a hash that stands earlier, in another document or
+in the same one, are repeats; the sentences that they cover are removed there.
 Only hashes are shuffled to find repeats, counted before the shuffle, so a passage that
 a third of all documents share is no larger than any other.
 """
@@ -28,57 +29,70 @@ def sentences(text: str) -> list[str]:
     return [s for s in SENTENCE.findall(text) if s]
 
 
-def runs(text: str, least_sentences: int, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first sentence and end (exclusive) of the shortest long-enough run from every sentence.
-
-    Case and white space are ignored.  A run that the text has before is returned once per place.
-    """
-    words = [s.lower().split() for s in sentences(text)]
-    passed = np.r_[0, np.cumsum([len(w) for w in words], dtype=np.int64)]
-    first = np.arange(len(words))
-    ends = np.maximum(np.searchsorted(passed, passed[:-1] + least_words), first + least_sentences)
-    first, ends = first[ends <= len(words)], ends[ends <= len(words)]
-    joined = b"".join(xxhash.xxh3_64_digest(" ".join(w)) for w in words)
+def run_hashes(parts: list[str], first: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of runs of sentences; case and white space are ignored."""
+    joined = b"".join(xxhash.xxh3_64_digest(" ".join(s.lower().split())) for s in parts)
     hashes = [xxhash.xxh3_64_intdigest(joined[8 * a : 8 * b]) for a, b in zip(first.tolist(), ends.tolist(), strict=True)]
-    return np.array(hashes, np.uint64).view(np.int64), first, ends
+    return np.array(hashes, np.uint64).view(np.int64)
 
 
-def span_hashes(docs: DataFrame, least_sentences: int, least_words: int) -> DataFrame:
-    """(``hash``, ``doc_id``, ``first``, ``end``) of every run of every whole text."""
+def runs(text: str, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first sentence and end (exclusive) of the shortest long-enough runs from and up to every sentence.
+
+    The last array tells which runs the text has before, without a sentence in common with the first such run.
+    """
+    parts = sentences(text)
+    passed = np.r_[0, np.cumsum([len(s.split()) for s in parts], dtype=np.int64)]
+    places = np.arange(len(parts))
+    first = np.r_[places, np.searchsorted(passed, passed[1:] - least_words, "right") - 1]
+    ends = np.r_[np.searchsorted(passed, passed[:-1] + least_words), places + 1]
+    inside = (first >= 0) & (ends <= len(parts))
+    first, ends = np.divmod(np.unique(first[inside] * (len(parts) + 1) + ends[inside]), len(parts) + 1)
+    hashes = run_hashes(parts, first, ends)
+    _, earliest, which = np.unique(hashes, return_index=True, return_inverse=True)
+    return hashes, first, ends, first >= ends[earliest][which]
+
+
+def span_hashes(docs: DataFrame, least_words: int) -> DataFrame:
+    """(``hash``, ``doc_id``, ``first``, ``end``, ``again``) of every run of every whole text."""
     fields = [T.StructField("hash", T.LongType()), docs.schema["doc_id"], T.StructField("first", T.IntegerType()), T.StructField("end", T.IntegerType())]
+    fields.append(T.StructField("again", T.BooleanType()))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            found = [runs(t or "", least_sentences, least_words) for t in part.column(1).to_pylist()]
+            found = [runs(t or "", least_words) for t in part.column(1).to_pylist()]
             if not found:
                 continue
             row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-            hashes, first, ends = (np.concatenate([f[i] for f in found]) for i in range(3))
+            hashes, first, ends, again = (np.concatenate([f[i] for f in found]) for i in range(4))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes), part.column(0).take(row), pa.array(first.astype(np.int32)), pa.array(ends.astype(np.int32))],
-                ["hash", "doc_id", "first", "end"],
+                [pa.array(hashes), part.column(0).take(row), pa.array(first.astype(np.int32)), pa.array(ends.astype(np.int32)), pa.array(again)],
+                ["hash", "doc_id", "first", "end", "again"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(batches, T.StructType(fields))
 
 
-def remove_repeats(docs: DataFrame, least_sentences: int = 2, least_words: int = 25) -> DataFrame:
+def remove_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
     """``doc_id``, ``text`` without repeats, ``n_sentences`` and ``removed`` (numbers of removed sentences).
 
-    Of the documents with a run, the one with the smallest id is the first and keeps it,
-    also where it has the run more than once.  Rows that share an id count as one document;
-    rows without id are returned unchanged, as are texts that are NULL, empty or short.
+    Of the documents with a run, the one with the smallest id is the first and keeps it
+    where it stands first.  Rows that share an id don't take passages from each other; rows
+    without id are returned unchanged, as are texts that are NULL, empty or short.
     """
     named = docs.filter("doc_id is not null")
-    spans = span_hashes(named, least_sentences, least_words)
+    spans = span_hashes(named, least_words)
     shared = (
-        spans.groupBy("hash").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).filter("first_doc < last_doc").drop("last_doc")
+        spans.groupBy("hash")
+        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.max("again").alias("any_again"))
+        .filter("first_doc < last_doc or any_again")
+        .select("hash", "first_doc")
     )
     repeats = (
         spans.join(shared, "hash")
-        .filter("doc_id > first_doc")
+        .filter("doc_id > first_doc or again")
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("first", "end")).alias("repeats"))
+        .agg(F.collect_set(F.struct("first", "end", "hash")).alias("repeats"))
     )
     joined = docs.select("doc_id", "text").join(repeats, "doc_id", "left")
     fields = [
@@ -93,7 +107,11 @@ def remove_repeats(docs: DataFrame, least_sentences: int = 2, least_words: int =
             texts, counts, removed = [], [], []
             for text, found in zip(part.column(1).to_pylist(), part.column(2).to_pylist(), strict=True):
                 own = sentences(text or "")
-                gone = sorted({i for span in found or () for i in range(span["first"], min(span["end"], len(own)))})
+                # Another row with the same id can have another text.
+                spans = [x for x in found or () if x["end"] <= len(own)]
+                first, ends, hashes = (np.array([x[k] for x in spans], np.int64) for k in ("first", "end", "hash"))
+                same = run_hashes(own, first, ends) == hashes if spans else ()
+                gone = sorted({i for x, holds in zip(spans, same, strict=True) if holds for i in range(x["first"], x["end"])})
                 if gone:
                     dropped = set(gone)
                     text = "".join(s for i, s in enumerate(own) if i not in dropped)

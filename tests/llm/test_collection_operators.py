@@ -114,6 +114,25 @@ def test_repeated_passages_stay_in_the_first_document(documents):
     assert (found[7].text, found[8].text, found[9].text) == (None, "", own[1][0])
 
 
+def test_repeated_passages_go_up_to_their_last_sentence(documents):
+    draw = random.Random(9)
+    sentence = lambda n: " ".join(words(draw, n)) + ". "
+    passage = sentence(20) + sentence(20) + sentence(3)
+    long = sentence(60)
+    rows = [(i, sentence(5) + passage + sentence(30) + long + sentence(5)) for i in (1, 2)]
+    found = {r.doc_id: r for r in repeated_spans.remove_repeats(documents(rows)).collect()}
+    assert (found[1].removed, found[2].removed) == ([], [1, 2, 3, 5])
+
+
+def test_passages_repeated_inside_a_document(documents):
+    draw = random.Random(10)
+    sentence = lambda: " ".join(words(draw, 9)) + ". "
+    passage, own = "".join(sentence() for _ in range(5)), sentence()
+    rows = [(1, passage + own + passage + passage), (1, own * 2 + "".join(sentence() for _ in range(15)))]
+    found = [r.text for r in repeated_spans.remove_repeats(documents(rows)).collect()]
+    assert sorted(found) == sorted([passage + own, rows[1][1]])
+
+
 def test_mix_meets_the_repetition_limit_and_keeps_every_document(documents):
     rows = [(i, "w " * 10, None, "large" if i % 10 else "small") for i in range(2000)] + [(5000, None, None, None), (5001, "", None, "large")]
     docs = documents(rows).withColumn("weight", F.lit(1))
