@@ -23,7 +23,7 @@ SENTENCES = {
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies%",
     "as-is": "the software is provided as is without warranty of any kind%",
     "gpl-3-named": "this work is licensed under the gnu general public license version 3%",
-    "gpl-redistribute": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license%",
+    "gpl-redistribute": "you can redistribute it and or modify it under the terms of the gnu general public license%",
     "gpl-no-warranty": "this program is distributed in the hope that it will be useful but without any warranty%",
     "cc-by-nc-4-named": "licensed under cc by nc 4 0%",
     "cc-by-4-named": "licensed under cc by 4 0%",
@@ -79,17 +79,14 @@ def scan(docs: DataFrame, catalogue: dict[str, str] = SENTENCES, rules: tuple[tu
     empty texts have empty lists.
     """
     # Lines join to one text for wrapped licences; a short notice often has a line of its own, so both cuts are read.
-    lines = F.split("text", r"\n")
     wrapped = F.split("text", SENTENCE_END)
-    hinted = F.when(F.col("text").rlike(HINT), F.filter(F.when(F.size(wrapped) >= 1, wrapped), lambda s: s.rlike(HINT + "|you may not use|notice|provided")))
-    line_hits = F.when(F.col("text").rlike(HINT), F.filter(lines, lambda s: s.rlike(HINT)))
-
-    def identified(sentences: Column) -> Column:
-        ids = F.transform(sentences, lambda s: sentence_id(normalised(s), catalogue))
-        return F.coalesce(F.filter(ids, lambda i: i.isNotNull()), F.array().cast("array<string>"))
-
-    found = docs.select("doc_id", identified(hinted).alias("whole"), identified(line_hits).alias("by_line"))
-    found = found.select("doc_id", F.concat("whole", F.array_except("by_line", "whole")).alias("sentence_ids"))
+    hinted = F.when(F.col("text").rlike(HINT), F.filter(wrapped, lambda s: s.rlike(HINT + "|you may not use|notice|provided")))
+    # The lines of a sentence follow it, so everything found stays in the order of the text.
+    pieces = F.flatten(F.transform(hinted, lambda s: F.when(s.contains("\n"), F.concat(F.array(s), F.split(s, r"\n"))).otherwise(F.array(s))))
+    ids = F.transform(F.transform(pieces, normalised), lambda s: sentence_id(s, catalogue))
+    found = docs.select("doc_id", "text", F.coalesce(F.array_compact(ids), F.array().cast("array<string>")).alias("sentence_ids"))
+    # A sentence and one of its lines can be the same find.
+    found = found.withColumn("sentence_ids", F.filter("sentence_ids", lambda x, i: (i == 0) | (x != F.get("sentence_ids", i - 1))))
     sequence = F.concat(F.lit("|"), F.array_join("sentence_ids", "|"), F.lit("|"))
     begins = {a: [b for b, w in catalogue.items() if w.rstrip("%").startswith(catalogue[a].rstrip("%"))] for a in catalogue}
     hits = [
