@@ -3,7 +3,8 @@
 A text is cut into sentences, which are normalised to small letters, digits and single
 spaces.  Known licence sentences have identifiers; a rule is an ordered list of them.
 A licence is found where all sentences of its rule occur in that order, whatever stands
-between them.  Everything is one pass of column expressions, without a shuffle.
+between them.  Licences are also found by name, as in "licensed under the MIT License", and
+by SPDX lines.  Everything is one pass of column expressions, without a shuffle.
 """
 
 from __future__ import annotations
@@ -34,6 +35,15 @@ SENTENCES = {
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice%",
     "bsd-endorse": "neither the name of%",
     "bsd-as-is": "this software is provided by the copyright holders and contributors as is%",
+    "lgpl-redistribute": "you can redistribute it and or modify it under the terms of the gnu lesser general public license%",
+    "agpl-redistribute": "you can redistribute it and or modify it under the terms of the gnu affero general public license%",
+    "mpl-2-header": "this source code form is subject to the terms of the mozilla public license v%",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that%",
+    "isc-grant-and": "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that%",
+    "0bsd-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "unlicense-grant": "this is free and unencumbered software released into the public domain%",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license%",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely%",
 }
 
 #: Licence and the sentences that must follow each other; each licence may have several rules.
@@ -51,12 +61,57 @@ RULES = (
     ("CC-BY-SA-4.0", ("cc-by-sa-4-named",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "bsd-as-is")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-as-is")),
+    ("LGPL", ("lgpl-redistribute",)),
+    ("AGPL", ("agpl-redistribute",)),
+    ("MPL-2.0", ("mpl-2-header",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
+    ("0BSD", ("0bsd-grant",)),
+    ("Unlicense", ("unlicense-grant",)),
+    ("BSL-1.0", ("boost-grant",)),
+    ("Zlib", ("zlib-grant",)),
 )
 
+#: Names of licences in normalised text, as regular expressions.
+NAMES = {
+    "MIT": r"(?:mit|expat) licen[sc]e",
+    "Apache-2.0": r"apache(?: software)?(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?(?: licen[sc]e)?",
+    "BSD-3-Clause": r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)(?: licen[sc]e)?",
+    "BSD-2-Clause": r"(?:bsd 2 clause|2 clause bsd|simplified bsd)(?: licen[sc]e)?",
+    "GPL-2.0": r"(?:gnu )?(?:gpl|general public licen[sc]e)(?: gpl)?(?: version| v)? ?v?2(?: 0)?",
+    "GPL-3.0": r"(?:gnu )?(?:gpl|general public licen[sc]e)(?: gpl)?(?: version| v)? ?v?3(?: 0)?",
+    "LGPL-2.1": r"(?:gnu )?(?:lgpl|lesser general public licen[sc]e)(?: lgpl)?(?: version| v)? ?v?2 1",
+    "LGPL-3.0": r"(?:gnu )?(?:lgpl|lesser general public licen[sc]e)(?: lgpl)?(?: version| v)? ?v?3(?: 0)?",
+    "AGPL-3.0": r"(?:gnu )?(?:agpl|affero general public licen[sc]e)(?: agpl)?(?: version| v)? ?v?3(?: 0)?",
+    "MPL-2.0": r"(?:mpl|mozilla public licen[sc]e)(?: mpl)?(?: version| v)? ?2 0",
+    "EPL-2.0": r"(?:epl|eclipse public licen[sc]e)(?: epl)?(?: version| v)? ?2 0",
+    "ISC": r"isc licen[sc]e",
+    "Unlicense": r"unlicen[sc]e",
+    "BSL-1.0": r"boost software licen[sc]e(?: version)?(?: 1 0)?",
+    "Zlib": r"zlib licen[sc]e",
+    "CC0-1.0": r"(?:cc0|creative commons zero)(?: v?1 0)?(?: universal)?",
+    **{
+        f"CC-{short.upper().replace(' ', '-')}-{version}": rf"(?:cc {short}|(?:creative commons )?{long}) {version.replace('.', ' ')}"
+        for short, long in {
+            "by": "attribution",
+            "by sa": "attribution share ?alike",
+            "by nd": "attribution no ?deriv(?:ative)?s",
+            "by nc": "attribution non ?commercial",
+            "by nc sa": "attribution non ?commercial share ?alike",
+            "by nc nd": "attribution non ?commercial no ?deriv(?:ative)?s",
+        }.items()
+        for version in ("3.0", "4.0")
+    },
+}
+#: What stands before the name in a notice; a title is a line that has only the name.
+NAMED_AFTER = r"\b(?:licen[sc]ed|released|distributed|available|published|provided|covered|dedicated|use) (?:under|to|by) (?:the |an? )?(?:terms (?:and conditions )?of )?(?:the |an? )?"
+#: A licence expression in a source file.
+SPDX = r"(?i)SPDX-License-Identifier:[ \t]*([\w.+() \t-]+)"
+
 #: A sentence ends at a line that is blank, or at a full stop, question or exclamation mark before white space.
 SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
 #: Cheap test that a text has any word of licence sentences.
-HINT = r"(?i)licen[sc]e|permission|redistribut|free software|warrant|neither the name"
+HINT = r"(?i)licen[sc]e|public domain|\bCC0|\b[AL]?GPL|permission|redistribut|free software|warrant|neither the name"
 
 
 def normalised(sentence: Column) -> Column:
@@ -72,6 +127,14 @@ def sentence_id(sentence: Column, catalogue: dict[str, str]) -> Column:
     return found
 
 
+def spdx_licenses(text: Column) -> Column:
+    """Licences in SPDX lines, without exceptions and without "only" or "or later"."""
+    lines = F.transform(F.regexp_extract_all(text, F.lit(SPDX)), lambda x: F.regexp_replace(x, r"(?i)\s+WITH\s+[\w.-]+", ""))
+    parts = F.flatten(F.transform(lines, lambda x: F.split(x, r"(?i)\s+(?:AND|OR)\s+")))
+    names = F.transform(parts, lambda x: F.regexp_replace(F.regexp_extract(x, r"[\w.+-]*\w\+?", 0), r"(?i)(?:-only|-or-later|\+)$", ""))
+    return F.coalesce(F.filter(names, lambda x: x != ""), F.array().cast("array<string>"))
+
+
 def scan(docs: DataFrame, catalogue: dict[str, str] = SENTENCES, rules: tuple[tuple[str, tuple[str, ...]], ...] = RULES) -> DataFrame:
     """``doc_id``, ``sentence_ids`` in order of the text, and ``licenses`` (sorted, distinct).
 
@@ -83,8 +146,9 @@ def scan(docs: DataFrame, catalogue: dict[str, str] = SENTENCES, rules: tuple[tu
     hinted = F.when(F.col("text").rlike(HINT), F.filter(wrapped, lambda s: s.rlike(HINT + "|you may not use|notice|provided")))
     # The lines of a sentence follow it, so everything found stays in the order of the text.
     pieces = F.flatten(F.transform(hinted, lambda s: F.when(s.contains("\n"), F.concat(F.array(s), F.split(s, r"\n"))).otherwise(F.array(s))))
-    ids = F.transform(F.transform(pieces, normalised), lambda s: sentence_id(s, catalogue))
-    found = docs.select("doc_id", "text", F.coalesce(F.array_compact(ids), F.array().cast("array<string>")).alias("sentence_ids"))
+    found = docs.select("doc_id", "text", F.transform(pieces, normalised).alias("pieces"))
+    ids = F.transform("pieces", lambda s: sentence_id(s, catalogue))
+    found = found.select("doc_id", "text", "pieces", F.coalesce(F.array_compact(ids), F.array().cast("array<string>")).alias("sentence_ids"))
     # A sentence and one of its lines can be the same find.
     found = found.withColumn("sentence_ids", F.filter("sentence_ids", lambda x, i: (i == 0) | (x != F.get("sentence_ids", i - 1))))
     sequence = F.concat(F.lit("|"), F.array_join("sentence_ids", "|"), F.lit("|"))
@@ -93,4 +157,8 @@ def scan(docs: DataFrame, catalogue: dict[str, str] = SENTENCES, rules: tuple[tu
         F.when(sequence.rlike(r"\|" + r"(?:.*\|)?".join("(?:" + "|".join(begins[s]) + r")\|" for s in needed)), F.lit(name))
         for name, needed in rules
     ]
-    return found.select("doc_id", "sentence_ids", F.array_sort(F.array_distinct(F.array_compact(F.array(*hits)))).alias("licenses"))
+    # One text of all pieces, a line each, so that every name is looked for once.
+    notices = F.array_join("pieces", "\n")
+    names = [F.when(notices.rlike(rf"(?m){NAMED_AFTER}{name}\b|^(?:the )?{name}$"), F.lit(licence)) for licence, name in NAMES.items()]
+    known = F.array_compact(F.array(*hits, *names))
+    return found.select("doc_id", "sentence_ids", F.array_sort(F.array_distinct(F.concat(known, spdx_licenses(F.col("text"))))).alias("licenses"))
