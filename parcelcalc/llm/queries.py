@@ -13,6 +13,7 @@ from parcelcalc.llm import (
     language_id,
     license_rules,
     lsh_forest,
+    piece_bpe,
     quality_attention,
     repeated_spans,
     secret_scan,
@@ -23,6 +24,7 @@ from parcelcalc.llm.texts import bounded_sample, fold
 from parcelcalc.session import shared_dir
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
 #: Documents whose strings train the models of random strings and identifiers.
 SECRET_SAMPLE = 5000
 
@@ -66,6 +68,11 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return byte_bpe.encoding_digests(table(spark, tables_dir, "documents"), rank_path())
 
 
+def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same for SentencePiece tokens, with the number of source bytes that their spans cover."""
+    return piece_bpe.encoding_digests(table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document; a fifth of the documents is held out from training."""
     docs = table(spark, tables_dir, "documents")

@@ -19,6 +19,8 @@ SPARK_TYPES = {
     pa.bool_(): T.BooleanType(),
     pa.string(): T.StringType(),
     pa.binary(): T.BinaryType(),
+    pa.list_(pa.int32()): T.ArrayType(T.IntegerType()),
+    pa.list_(pa.int64()): T.ArrayType(T.LongType()),
 }
 
 
