@@ -31,7 +31,7 @@ SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
 #: Encoded words that a worker remembers before it starts anew, and the length of short words, which are remembered.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 1_000_000
 SHORT = 64
 
 NO_PAIR = float("inf")
@@ -135,6 +135,7 @@ class PieceBpe:
         #: The pair with the highest score is merged first.
         self.rank_of = {p: -score for p, score, kind in pieces if kind == NORMAL}.get
         self.surfaces = [self._surface(piece, kind, trainer) for piece, _, kind in pieces]
+        self.decimals = [str(i) for i in range(len(pieces))]
         self.spaced = {i for i, (p, _, kind) in enumerate(pieces) if kind == NORMAL and p.startswith(SPACE)}
         whole = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.tokens)
         self.words = re.compile("(?s).+" if whole else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -293,7 +294,7 @@ def encoding_digests(docs: DataFrame, model_path: str) -> DataFrame:
             ids, borders = coder.encode(text or "")
             ids = ids.tolist()
             columns["n_tokens"].append(len(ids))
-            columns["ids_sha256"].append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+            columns["ids_sha256"].append(hashlib.sha256(",".join(map(coder.decimals.__getitem__, ids)).encode()).hexdigest())
             columns["decoded_sha256"].append(hashlib.sha256(coder.decode(ids).encode()).hexdigest())
             columns["n_source_bytes"].append(int(borders[-1] - borders[0]))
         return columns
