@@ -97,8 +97,12 @@ def attribute(scans_by_month: DataFrame, announcements_by_month: DataFrame) -> D
     ``scans_by_month`` holds weighed scans with ``jahr_monat``;
     ``announcements_by_month`` holds announcements once per month they serve.
     """
-    scans = latest_scans(scans_by_month)
-    anns = latest_announcements(announcements_by_month).select(
+    return with_owners(latest_scans(scans_by_month), latest_announcements(announcements_by_month))
+
+
+def with_owners(scans: DataFrame, announcements: DataFrame) -> DataFrame:
+    """Join scans and announcements that are already reduced to one per shipment and month."""
+    anns = announcements.select(
         F.col("shipment_code").alias("sendungs_code"),
         "jahr_monat",
         F.col("ekp_no").alias("announced_ekp"),

@@ -1,47 +1,23 @@
-"""The current contract-partner table, maintained by upserting versions as they arrive.
-
-For every key the table holds the highest-ranked version ever seen (latest
-start, latest end, then the remaining columns); ``latest_rows`` tells how it is
-stored.  A batch costs work in proportion to its size.
-"""
+"""The current contract-partner table, maintained by upserting versions as they arrive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from parcelcalc.operators.master import current_partners
+from parcelcalc.operators.master import PARTNER_KEY
 from parcelcalc.sources.tables import SCHEMAS
-from parcelcalc.streaming.latest_rows import LatestRows
-
-TABLE = "current_contract_partners"
-
-
-class PartnerTable(LatestRows):
-    """The maintained partner table below ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 20):
-        super().__init__(spark, root, TABLE, SCHEMAS["partner_history"], current_partners, compact_every)
+from parcelcalc.streaming import best_rows
 
-    def table(self) -> DataFrame:
-        """The current version of every partner key."""
-        return current_partners(self.rows())
+#: The key, then the columns that rank the versions: latest start, latest end, then the others.
+COLUMNS = SCHEMAS["partner_history"].fieldNames()
 
 
-def start(
-    spark: SparkSession,
-    versions: DataFrame,
-    table_root: str,
-    checkpoint: str,
-    available_now: bool = True,
-    compact_every: int = 20,
-) -> StreamingQuery:
-    """Start merging the streaming ``versions`` into the table under ``table_root``."""
-    target = PartnerTable(spark, table_root, compact_every)
-    writer = versions.writeStream.foreachBatch(target.apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def start(versions: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start merging the streaming ``versions`` into the table kept under ``checkpoint``."""
+    return best_rows.keep(versions.select(COLUMNS), PARTNER_KEY, checkpoint, available_now)
 
 
-def table(spark: SparkSession, table_root: str) -> DataFrame:
-    return PartnerTable(spark, table_root).table()
+def table(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The current version of every partner key."""
+    return best_rows.read(spark, checkpoint).select(COLUMNS)

@@ -1,96 +1,52 @@
 """Shipment weights maintained from streams of scans and announcements.
 
-Scans and announcements arrive in load order, some of them months late.  A
-late row can replace the latest scan or announcement of a shipment in an
-earlier month and so move that shipment-month to another owner.  The job
-therefore maintains, per shipment and month, the latest weighed scan and the
-latest announcement of the month's window (``latest_rows`` tells how they are
-stored); the weights are computed from these rows by the same operators as
-in the batch job.  A micro-batch costs work in proportion to its own rows.
+Scans and announcements arrive in load order, some of them months late.  A late row can
+replace the latest scan or announcement of a shipment in an earlier month and so move that
+shipment-month to another owner.  The stream therefore keeps, per shipment and month, the
+latest weighed scan and the latest announcement of the month's window (``best_rows``); the
+weights follow from these rows by the operators of the batch job.
 
-The maintained rows are bounded by the weight window; use a new folder and
-checkpoint for each reference month.
+The state is bounded by the weight window; use a new checkpoint for each reference month.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelcalc.operators import weights
-from parcelcalc.operators.relational import latest_per_key
 from parcelcalc.params import MonthWindow, as_date, weight_months
-from parcelcalc.sources.tables import SCHEMAS
-from parcelcalc.streaming.latest_rows import LatestRows
+from parcelcalc.streaming import best_rows
 
-#: A scan has a day and a weight, an announcement a load time.
-EVENT = T.StructType(
-    [
-        T.StructField("sendungs_code", T.StringType()),
-        T.StructField("jahr_monat", T.IntegerType()),
-        T.StructField("ereignis_datum", T.DateType()),
-        T.StructField("gewicht", T.DoubleType()),
-        T.StructField("load_dtm", SCHEMAS["announcements"]["load_dtm"].dataType),
-        T.StructField("ekp", T.StringType()),
-        T.StructField("verf", T.StringType()),
-        T.StructField("teiln", T.StringType()),
-    ]
-)
+KEY = ("sendungs_code", "jahr_monat", "gescannt")
 
 
 def keyed_events(scans: DataFrame, announcements: DataFrame, months: MonthWindow) -> DataFrame:
-    """Both sources as rows of one shipment and month of the weight window.
+    """Both sources as rows of one shipment and month, with the columns in the order that ranks them.
 
-    Scans keep their event month when weighed; announcements are repeated for
-    every month whose window holds their load day.
+    Scans keep their event month when weighed; announcements are repeated for every month
+    whose window holds their load day.
     """
-    scanned = weights.weighed_scans(scans, months).withColumnRenamed("auftraggeber_ekp", "ekp")
-    announced = weights.announcements_by_month(announcements, months).withColumnsRenamed({"shipment_code": "sendungs_code", "ekp_no": "ekp"})
-    rows = scanned.drop("erfasst_ts").unionByName(announced, allowMissingColumns=True)
-    return rows.select([F.col(f.name).cast(f.dataType) for f in EVENT])
-
-
-def latest_events(events: DataFrame) -> DataFrame:
-    """Per shipment and month the latest scan and the latest announcement, ranked as in the batch job."""
-    order = [F.col(c).desc_nulls_last() for c in ("ereignis_datum", "gewicht", "load_dtm", "ekp", "verf", "teiln")]
-    ranked = events.withColumn("scanned", F.col("ereignis_datum").isNotNull())
-    return latest_per_key(ranked, ["sendungs_code", "jahr_monat", "scanned"], order).drop("scanned")
-
-
-class WeightState(LatestRows):
-    """The maintained scans and announcements below ``root``, and the weights that follow from them."""
-
-    def __init__(self, spark: SparkSession, root: str, reference_date=None, compact_every: int = 20):
-        super().__init__(spark, root, "latest_events", EVENT, latest_events, compact_every)
-        self.months = weight_months(as_date(reference_date))
-
-    def result(self) -> DataFrame:
-        """Weights of the whole window per (abrnr, ekpnr)."""
-        rows = self.rows()
-        scans = rows.filter("ereignis_datum is not null").withColumnRenamed("ekp", "auftraggeber_ekp")
-        announced = rows.filter("ereignis_datum is null").withColumnsRenamed({"sendungs_code": "shipment_code", "ekp": "ekp_no"})
-        return weights.weight_histogram(weights.owned_shipments(weights.attribute(scans, announced)), ["abrnr", "ekpnr"])
-
-
-def start(
-    spark: SparkSession,
-    scans: DataFrame,
-    announcements: DataFrame,
-    state_root: str,
-    checkpoint: str,
-    reference_date=None,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start maintaining weights from streaming ``scans`` and ``announcements``.
-
-    With ``available_now`` the query processes what has arrived and stops;
-    otherwise it keeps running.  Restarting with the same ``checkpoint``
-    resumes after the last completed micro-batch.
-    """
-    state = WeightState(spark, state_root, reference_date)
-    writer = keyed_events(scans, announcements, state.months).writeStream.foreachBatch(state.apply)
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    scanned = weights.weighed_scans(scans, months).select(
+        "sendungs_code", "jahr_monat", F.lit(True).alias("gescannt"), "ereignis_datum", "gewicht", F.col("auftraggeber_ekp").alias("ekp"), "verf", "teiln"
+    )
+    announced = weights.announcements_by_month(announcements, months).select(
+        F.col("shipment_code").alias("sendungs_code"), "jahr_monat", F.lit(False).alias("gescannt"), "load_dtm", F.col("ekp_no").alias("ekp"), "verf", "teiln"
+    )
+    rows = scanned.unionByName(announced, allowMissingColumns=True)
+    return rows.select(*KEY, "ereignis_datum", "gewicht", "load_dtm", "ekp", "verf", "teiln")
+
+
+def start(scans: DataFrame, announcements: DataFrame, checkpoint: str, reference_date=None, available_now: bool = True) -> StreamingQuery:
+    """Start maintaining weights from streaming ``scans`` and ``announcements``."""
+    events = keyed_events(scans, announcements, weight_months(as_date(reference_date)))
+    return best_rows.keep(events, KEY, checkpoint, available_now)
+
+
+def result(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Weights of the whole window per (abrnr, ekpnr), from all rows that have arrived."""
+    rows = best_rows.read(spark, checkpoint)
+    scans = rows.filter("gescannt").withColumnRenamed("ekp", "auftraggeber_ekp")
+    announced = rows.filter("not gescannt").withColumnsRenamed({"sendungs_code": "shipment_code", "ekp": "ekp_no"})
+    return weights.weight_histogram(weights.owned_shipments(weights.with_owners(scans, announced)), ["abrnr", "ekpnr"])

@@ -1,11 +1,13 @@
-"""Streaming jobs end equal to their batch results, across a restart."""
+"""Streaming jobs end equal to their batch results, across restarts and late rows."""
 
 import datetime as dt
-import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import diff, rows
+from parcelcalc.operators import weights
+from parcelcalc.params import as_date, weight_months
 from parcelcalc.plans.master import current_contract_partners
 from parcelcalc.plans.weights import shipment_weights
 from parcelcalc.sources.tables import SCHEMAS
@@ -13,86 +15,59 @@ from parcelcalc.streaming import partner_versions
 from parcelcalc.streaming import shipment_weights as weight_stream
 
 
-def _feed(spark, df, folder, parts):
-    for part in parts:
-        df.filter(part).coalesce(1).write.mode("append").parquet(folder)
+def arriving(spark, folder, name):
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 3).parquet(f"{folder}/{name}")
 
 
-def test_partner_merge_with_restart_and_replay(spark, small, scratch):
-    history = spark.read.parquet(f"{small}/partner_history.parquet")
-    bucket = F.pmod(F.xxhash64(*history.columns), F.lit(4))
-    inbox, root, checkpoint = (os.path.join(scratch, p) for p in ("inbox", "table", "cp"))
+def deliver(df, folder, name):
+    df.write.mode("append").parquet(f"{folder}/{name}")
 
-    def run():
-        stream = spark.readStream.schema(SCHEMAS["partner_history"]).option("maxFilesPerTrigger", 1).parquet(inbox)
-        partner_versions.start(spark, stream, root, checkpoint).awaitTermination()
 
-    _feed(spark, history, inbox, [bucket == 2, bucket == 0])
-    run()
-    _feed(spark, history, inbox, [bucket == 3, bucket == 1])
-    run()
-    got = partner_versions.table(spark, root)
-    expected = rows(current_contract_partners(spark, small).toPandas())
-    assert not diff(rows(got.toPandas()), expected)
-    target = partner_versions.PartnerTable(spark, root, compact_every=2)
-    assert target.apply(history.limit(1), 0) is False
-    # Compaction folds the changes into a base version; the table stays the same.
-    target.compact(3)
-    assert target.store.state(partner_versions.TABLE)["kind"] == "compact"
-    assert not diff(rows(target.table().toPandas()), expected)
-    assert target.apply(history, 4) is True
-    assert not diff(rows(target.table().toPandas()), expected)
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_partner_merge_with_restarts_and_rows_sent_twice(spark, request, tables, scratch):
+    folder = request.getfixturevalue(tables)
+    history = spark.read.parquet(f"{folder}/partner_history.parquet")
+    part = F.pmod(F.xxhash64(*history.columns), F.lit(4))
+    for wanted in ([2, 0], [3, 1, 2]):
+        deliver(history.filter(part.isin(wanted)), scratch, "partner_history")
+        partner_versions.start(arriving(spark, scratch, "partner_history"), f"{scratch}/checkpoint").awaitTermination()
+    got = partner_versions.table(spark, f"{scratch}/checkpoint")
+    assert not diff(rows(got.toPandas()), rows(current_contract_partners(spark, folder).toPandas()))
 
 
-def test_weight_stream_with_late_rows(spark, small, scratch):
-    scans = spark.read.parquet(f"{small}/scan_events.parquet")
-    anns = spark.read.parquet(f"{small}/announcements.parquet")
-    s_in, a_in, state, cp = (os.path.join(scratch, p) for p in ("s", "a", "state", "cp"))
-    # Arrival order: by load time, in three slices each.
-    s_cut = [F.col("erfasst_ts") < "2026-01-01", F.col("erfasst_ts").between("2026-01-01", "2026-05-01"), F.col("erfasst_ts") > "2026-05-01"]
-    a_cut = [F.col("load_dtm") < "2026-01-01", F.col("load_dtm").between("2026-01-01", "2026-05-01"), F.col("load_dtm") > "2026-05-01"]
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_weight_stream_with_late_rows(spark, request, tables, scratch):
+    folder = request.getfixturevalue(tables)
+    scans, announcements = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("scan_events", "announcements"))
+    cuts = ["2000-01-01", "2026-01-15", "2026-05-01", "2100-01-01"]
+    for since, until in zip(cuts, cuts[1:], strict=False):
+        deliver(scans.filter((F.col("erfasst_ts") >= since) & (F.col("erfasst_ts") < until)), scratch, "scan_events")
+        deliver(announcements.filter((F.col("load_dtm") >= since) & (F.col("load_dtm") < until)), scratch, "announcements")
+        events = (arriving(spark, scratch, name) for name in ("scan_events", "announcements"))
+        weight_stream.start(*events, f"{scratch}/checkpoint").awaitTermination()
+    got = weight_stream.result(spark, f"{scratch}/checkpoint")
+    assert not diff(rows(got.toPandas()), rows(shipment_weights(spark, folder).toPandas()))
 
-    def run():
-        s = spark.readStream.schema(SCHEMAS["scan_events"]).option("maxFilesPerTrigger", 1).parquet(s_in)
-        a = spark.readStream.schema(SCHEMAS["announcements"]).option("maxFilesPerTrigger", 1).parquet(a_in)
-        weight_stream.start(spark, s, a, state, cp).awaitTermination()
 
-    _feed(spark, scans, s_in, s_cut[:2])
-    _feed(spark, anns, a_in, a_cut[:1])
-    run()
-    _feed(spark, scans, s_in, s_cut[2:])
-    _feed(spark, anns, a_in, a_cut[1:])
-    run()
-    got = weight_stream.WeightState(spark, state).result()
-    assert not diff(rows(got.toPandas()), rows(shipment_weights(spark, small).toPandas()))
+def test_a_late_announcement_moves_a_shipment_to_another_owner(spark, scratch):
+    # Rows made up for the test.
+    scan = ("S1", 2.5, "5000000001", dt.date(2026, 3, 5), "01", "01", dt.datetime(2026, 3, 5, 9))
+    late = ("S1", "5000000002", dt.datetime(2026, 3, 1), "01", "02")
+    owners = []
+    for new_scans, new_announcements in (([scan], []), ([], [late]), ([scan], [])):
+        deliver(spark.createDataFrame(new_scans, SCHEMAS["scan_events"]), scratch, "scan_events")
+        deliver(spark.createDataFrame(new_announcements, SCHEMAS["announcements"]), scratch, "announcements")
+        events = (arriving(spark, scratch, name) for name in ("scan_events", "announcements"))
+        weight_stream.start(*events, f"{scratch}/checkpoint").awaitTermination()
+        owners += [(r.abrnr, r.gewicht_sum, r.gewicht_bis05kg) for r in weight_stream.result(spark, f"{scratch}/checkpoint").collect()]
+    assert owners == [("50000000010101", 2.5, 1), ("50000000020102", 2.5, 1), ("50000000020102", 2.5, 1)]
 
 
-def test_replayed_batch_counts_once_and_unfinished_attempts_are_ignored(spark, scratch):
-    state = weight_stream.WeightState(spark, os.path.join(scratch, "w"), compact_every=2)
-    day = dt.date(2026, 3, 5)
-    changes = spark.createDataFrame([("S1", 202603, day, 2.5, None, "5000000001", "01", "01")], weight_stream.EVENT)
-    assert state.apply(changes, 0) is True
-    assert state.apply(changes, 0) is False
-    # Files of an attempt that stopped before it finished: no _SUCCESS marker.
-    changes.withColumn("gewicht", F.lit(9.0)).write.parquet(f"{state.batch_path(1)}/attempt=stopped")
-    os.remove(os.path.join(state.batch_path(1), "attempt=stopped", "_SUCCESS"))
-    (row,) = state.result().collect()
-    assert (row.abrnr, row.gewicht_sum, row.gewicht_bis05kg) == ("50000000010101", 2.5, 1)
-    # A late announcement moves the shipment to another owner, also once the changes are a new base.
-    late = spark.createDataFrame([("S1", 202603, None, None, dt.datetime(2026, 3, 1), "5000000002", "01", "02")], weight_stream.EVENT)
-    state.apply(late, 1)
-    assert state.store.state("latest_events")["source"] == "1"
-    state.apply(changes, 2)
-    (row,) = state.result().collect()
-    assert (row.abrnr, row.gewicht_sum) == ("50000000020102", 2.5)
-
-
-def test_weight_stream_runs_no_python(spark, small, scratch):
-    state = weight_stream.WeightState(spark, os.path.join(scratch, "w"))
+def test_weight_stream_runs_no_python(spark, small):
     events = weight_stream.keyed_events(
-        spark.read.parquet(f"{small}/scan_events.parquet"), spark.read.parquet(f"{small}/announcements.parquet"), state.months
+        spark.read.parquet(f"{small}/scan_events.parquet"), spark.read.parquet(f"{small}/announcements.parquet"), weight_months(as_date(None))
     )
-    state.apply(events, 0)
-    for frame in (weight_stream.latest_events(events), state.result()):
-        plan = frame._jdf.queryExecution().executedPlan().toString()
-        assert "Python" not in plan and "Pandas" not in plan and "Arrow" not in plan
+    scans = events.filter("gescannt").withColumnRenamed("ekp", "auftraggeber_ekp")
+    announced = events.filter("not gescannt").withColumnsRenamed({"sendungs_code": "shipment_code", "ekp": "ekp_no"})
+    plan = weights.with_owners(scans, announced)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan and "Arrow" not in plan
