@@ -1,12 +1,12 @@
 """The monthly run, its restart, and re-keying of its results to framework holders.
 
 A run builds the datasets of one product and reference date, stages each
-as a versioned dataset under ``<staging_root>/<run_name>`` and publishes the
-cost and weight results to target tables.  Datasets that a previous attempt
-of the same run completed are reused, so a run that stopped part-way is
-finished by starting it again: half-written datasets were never made
-current and are simply written anew, and a publication that was recorded
-is not repeated.
+as a versioned dataset under ``<staging_root>/<run_name>/<product>`` and
+publishes the cost, weight and price results to target tables.  Every dataset
+remembers the content of the tables it was built from.  Starting the same run
+again builds only what is missing or whose tables have changed since: a run that
+stopped part-way is finished, half-written datasets were never made current,
+and only new versions are published.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from parcelcalc.plans import weights as weight_jobs
 from parcelcalc.session import shared_dir
 from parcelcalc.sources import jdbc
 from parcelcalc.sources.datasets import DatasetStore
+from parcelcalc.sources.fingerprints import fingerprints
 from parcelcalc.sources.tables import Tables
 
 RUN_DATASETS = (
@@ -79,12 +80,23 @@ def default_run_name(tables_dir: str, reference_date=None, product_name: str = "
     return f"{product(product_name).name}-{as_date(reference_date):%Y%m}-{digest}"
 
 
-def _builders(spark: SparkSession, tables_dir: str, store: DatasetStore, ref, prod) -> dict[str, Callable[[], DataFrame]]:
+def run_store(spark: SparkSession, run_name: str, product_name: str = "paket", staging_root: str | None = None) -> DatasetStore:
+    """The staged datasets of one product in a run."""
+    return DatasetStore(spark, f"{staging_root or shared_dir(spark) + '/runs'}/{run_name}/{product(product_name).name}")
+
+
+def _built(store: DatasetStore, name: str) -> DataFrame:
+    """A staged dataset as it was built, also while its re-keyed version is current."""
+    state = store.state(name)
+    return store.read(name, state["source"] if state and state["kind"] == "rekey" else None)
+
+
+def _builders(spark: SparkSession, tables_dir: str | Tables, store: DatasetStore, ref, prod) -> dict[str, Callable[[], DataFrame]]:
     name = prod.name
     return {
         "active_framework_contracts": lambda: contract_jobs.active_framework_contracts(spark, tables_dir, ref),
         "cost_extracts": lambda: cost_jobs.cost_extracts(spark, tables_dir, ref, name),
-        "cost_extracts_copy": lambda: store.read("cost_extracts"),
+        "cost_extracts_copy": lambda: _built(store, "cost_extracts"),
         "cost_drivers_by_month": lambda: cost_jobs.cost_drivers_by_month(spark, tables_dir, ref, name),
         "delivery_quantity": lambda: cost_jobs.delivery_quantity(spark, tables_dir, ref, name),
         "customer_group_master": lambda: master_jobs.customer_group_master(spark, tables_dir),
@@ -93,8 +105,8 @@ def _builders(spark: SparkSession, tables_dir: str, store: DatasetStore, ref, pr
         "account_profile": lambda: account_jobs.account_profile(spark, tables_dir, ref),
         "duplicate_customer_since": lambda: account_jobs.duplicate_customer_since(spark, tables_dir, ref),
         "account_calculation_mapping": lambda: contract_jobs.account_calculation_mapping(spark, tables_dir),
-        "weight_class_shares": lambda: weights.class_shares(store.read("shipment_weights"), Tables(spark, tables_dir).contracts),
-        "weight_distribution": lambda: weights.distribution(store.read("weight_class_shares")),
+        "weight_class_shares": lambda: weights.class_shares(_built(store, "shipment_weights"), Tables(spark, tables_dir).contracts),
+        "weight_distribution": lambda: weights.distribution(_built(store, "weight_class_shares")),
         "current_price_list": lambda: pricing_jobs.current_price_list(spark, tables_dir, name),
     }
 
@@ -106,29 +118,54 @@ DEPENDS_ON = {
     "weight_distribution": ("weight_class_shares",),
 }
 
+# Input tables that each dataset reads itself.
+READS = {
+    "active_framework_contracts": ("framework_contracts",),
+    "cost_extracts": ("cost_facts", "excluded_accounts"),
+    "cost_drivers_by_month": ("cost_drivers",),
+    "delivery_quantity": ("cost_facts",),
+    "customer_group_master": ("customer_groups",),
+    "current_contract_partners": ("partner_history",),
+    "shipment_weights": ("scan_events", "announcements"),
+    "account_profile": ("monthly_volume", "customer_since", "excluded_accounts"),
+    "duplicate_customer_since": ("monthly_volume", "customer_since", "excluded_accounts"),
+    "account_calculation_mapping": ("contracts",),
+    "weight_class_shares": ("contracts",),
+    "current_price_list": ("price_conditions", "excluded_accounts", "contracts"),
+}
+
+
+def tables_behind(name: str) -> set[str]:
+    """Input tables that a dataset depends on, itself or through other datasets."""
+    return set(READS.get(name, ())).union(*map(tables_behind, DEPENDS_ON.get(name, ())))
+
 
 def build_datasets(
     spark: SparkSession,
-    tables_dir: str,
+    tables_dir: str | Tables,
     store: DatasetStore,
     names: Sequence[str],
     reference_date=None,
     product_name: str = "paket",
     parallelism: int = 4,
 ) -> list[str]:
-    """Build and stage the named datasets that the store does not hold yet.
+    """Build and stage the named datasets that are missing or whose inputs have changed.
 
     Datasets whose inputs are ready are built together, up to
     ``parallelism`` Spark jobs at a time; the first failure fails the call.
     Returns the names that were built in this call.
     """
     ref, prod = as_date(reference_date), product(product_name)
-    builders = _builders(spark, tables_dir, store, ref, prod)
-    pending = [n for n in names if not store.exists(n)]
+    tables = Tables(spark, tables_dir)
+    builders = _builders(spark, tables, store, ref, prod)
+    read = sorted(set().union(*map(tables_behind, names)))
+    contents = fingerprints({table: tables.read(table) for table in read})
+    inputs = {n: {"stichtag": str(ref), **{table: contents[table] for table in sorted(tables_behind(n))}} for n in names}
+    pending = [n for n in names if (store.state(n) or {}).get("inputs") != inputs[n]]
     built: list[str] = []
 
     def build(name: str) -> str:
-        store.write(name, builders[name]())
+        store.write(name, builders[name](), inputs=inputs[name])
         return name
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -148,11 +185,12 @@ def build_datasets(
 def publish(store: DatasetStore, name: str, url: str, table: str | None = None) -> bool:
     """Make the current version of ``name`` the content of its target table.
 
-    The publication is recorded in the dataset's state.  The table is the run's own
-    and is replaced, so a restart before the record repeats it without harm.
+    The published version is recorded in the dataset's state.  The table is the run's own
+    and is replaced, so a restart before the record repeats it without harm.  Re-keyed
+    versions have other columns and are not published.
     """
     state = store.state(name)
-    if state is None or state.get("published"):
+    if state is None or state["kind"] == "rekey" or state.get("published") == state["current"]:
         return False
     jdbc.replace(store.read(name), url, table or name)
     store.mark_published(name)
@@ -194,6 +232,40 @@ def run_checks(spark: SparkSession, tables_dir: str, store: DatasetStore, names:
     return profiling.combine(parts)
 
 
+def _run(
+    spark: SparkSession,
+    tables_dir: str,
+    reference_date,
+    product_name: str,
+    run_name: str | None,
+    staging_root: str | None,
+    target_url: str | None,
+    datasets: Sequence[str],
+    catalog_tables: bool,
+) -> tuple[DatasetStore, list[str]]:
+    """Build, stage and publish; returns the store and the datasets that were built."""
+    prod = product(product_name).name
+    tables = Tables(spark, tables_dir)
+    for name in RUN_INPUTS:
+        tables.read(name)
+    run = run_name or default_run_name(tables_dir, reference_date, prod)
+    label = "".join(ch if ch.isalnum() else "_" for ch in f"{run}_{prod}")
+    store = run_store(spark, run, prod, staging_root)
+    built = build_datasets(spark, tables, store, datasets, reference_date, prod)
+    if catalog_tables:
+        for name, (table, keys) in CATALOG_TABLES.items():
+            if name in built or (name in datasets and not spark.catalog.tableExists(f"{label}_{table}")):
+                store.replace_table(name, f"{label}_{table}", keys)
+    versions = {name: store.state(name)["current"] for name in datasets}
+    if (store.state(CHECKS) or {}).get("inputs") != versions:
+        store.write(CHECKS, run_checks(spark, tables, store, datasets), inputs=versions)
+    if target_url:
+        for name in PUBLISHED if prod == "paket" else PRODUCT_RESULTS:
+            if name in datasets:
+                publish(store, name, target_url, f"{name}_{label}")
+    return store, built
+
+
 def monthly_run(
     spark: SparkSession,
     tables_dir: str,
@@ -210,30 +282,34 @@ def monthly_run(
     Inputs are validated against their declared schemas before anything is
     built; the first failing step fails the run.  The customer-group and
     contract-partner tables are also replaced as catalog tables bucketed on
-    their keys, and the run's checks are staged as ``run_checks``.  Returns
-    one row per dataset with its row count, read back from the staged data.
+    their keys, and the run's checks are staged as ``run_checks``.  Results go to
+    target tables named ``<dataset>_<run>_<product>``.  Returns one row per
+    dataset with its row count, read back from the staged data.
     """
-    product(product_name)
-    tables = Tables(spark, tables_dir)
-    for name in RUN_INPUTS:
-        tables.read(name)
-    run = run_name or default_run_name(tables_dir, reference_date, product_name)
-    store = DatasetStore(spark, f"{staging_root or shared_dir(spark) + '/runs'}/{run}")
-    built = build_datasets(spark, tables_dir, store, datasets, reference_date, product_name)
-    if catalog_tables:
-        prefix = "".join(ch if ch.isalnum() else "_" for ch in run)
-        for name, (table, keys) in CATALOG_TABLES.items():
-            if name in built or (name in datasets and not spark.catalog.tableExists(f"{prefix}_{table}")):
-                store.replace_table(name, f"{prefix}_{table}", keys)
-    if built or not store.exists(CHECKS):
-        store.write(CHECKS, run_checks(spark, tables_dir, store, datasets))
-    if target_url:
-        for name in PUBLISHED if product(product_name).name == "paket" else PRODUCT_RESULTS:
-            if name in datasets:
-                publish(store, name, target_url, f"{name}_{run.replace('-', '_')}")
+    store, _ = _run(spark, tables_dir, reference_date, product_name, run_name, staging_root, target_url, datasets, catalog_tables)
     return staged_counts(store, datasets)
 
 
+def refresh_monthly_run(
+    spark: SparkSession,
+    tables_dir: str,
+    run_name: str,
+    reference_date=None,
+    product_name: str = "paket",
+    staging_root: str | None = None,
+    target_url: str | None = None,
+    datasets: Sequence[str] = RUN_DATASETS,
+    catalog_tables: bool = True,
+) -> DataFrame:
+    """Repeat a run after tables were delivered again.
+
+    Only datasets whose tables have other rows now are built and published again.
+    Returns one row per dataset: whether it was built (``neu_gebaut``) and its row count.
+    """
+    store, built = _run(spark, tables_dir, reference_date, product_name, run_name, staging_root, target_url, datasets, catalog_tables)
+    return staged_counts(store, datasets).select("dataset", F.col("dataset").isin(built).alias("neu_gebaut"), "zeilen")
+
+
 def staged_counts(store: DatasetStore, names: Sequence[str]) -> DataFrame:
     """Row counts of the staged datasets, taken from the run's recorded checks."""
     checks = store.read(CHECKS)
@@ -262,7 +338,7 @@ def price_list_run(
     for name in ("price_conditions", "excluded_accounts", "contracts"):
         tables.read(name)
     run = run_name or default_run_name(tables_dir, None, prod.name)
-    store = DatasetStore(spark, f"{staging_root or shared_dir(spark) + '/runs'}/{run}")
+    store = run_store(spark, run, prod.name, staging_root)
     dataset, checks = f"current_price_list_{prod.name}", f"price_checks_{prod.name}"
     if not store.exists(dataset):
         store.write(dataset, pricing_jobs.current_price_list(spark, tables_dir, prod.name))
@@ -327,7 +403,7 @@ def rekey_datasets(
     re-keyed cost dataset.
     """
     run = run_name or default_run_name(tables_dir, reference_date)
-    store = DatasetStore(spark, f"{staging_root or shared_dir(spark) + '/runs'}/{run}")
+    store = run_store(spark, run, staging_root=staging_root)
     build_datasets(spark, tables_dir, store, REKEYED_DATASETS, reference_date)
     rekey(store, Tables(spark, tables_dir).contracts)
     return store.read("cost_extracts")
@@ -345,7 +421,7 @@ def rekey_shipment_weights(
     The re-keyed rows become a new version; the previous one is kept.
     """
     run = run_name or default_run_name(tables_dir, reference_date)
-    store = DatasetStore(spark, f"{staging_root or shared_dir(spark) + '/runs'}/{run}")
+    store = run_store(spark, run, staging_root=staging_root)
     build_datasets(spark, tables_dir, store, ["shipment_weights"], reference_date)
     rekey(store, Tables(spark, tables_dir).contracts, ["shipment_weights"])
     return store.read("shipment_weights")
@@ -358,8 +434,10 @@ __all__ = [
     "monthly_run",
     "price_list_run",
     "publish",
+    "refresh_monthly_run",
     "rekey",
     "rekey_datasets",
     "rekey_shipment_weights",
     "restore",
+    "run_store",
 ]

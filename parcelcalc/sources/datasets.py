@@ -14,7 +14,8 @@ Layout::
 
 A state record names the ``current`` version, the ``previous`` one, how it
 was made (``kind``), the version it was derived from (``source``), a version
-kept aside (``aside``) and whether it was published to a target table.
+kept aside (``aside``), the version that was published to a target table and
+what the dataset was built from (``inputs``).
 State records are created with "fail if exists", so two writers cannot
 both claim the same sequence number.  File access goes through the Hadoop
 file system of the path, so the same code works on local disk, HDFS or an
@@ -86,8 +87,11 @@ class DatasetStore:
         return f"{self.root}/{name}/v={version}"
 
     # -- datasets ---------------------------------------------------------------
-    def write(self, name: str, df: DataFrame, kind: str = "build", source: str | None = None) -> str:
-        """Write ``df`` as a new version of ``name`` and make it current."""
+    def write(self, name: str, df: DataFrame, kind: str = "build", source: str | None = None, inputs: dict[str, str] | None = None) -> str:
+        """Write ``df`` as a new version of ``name`` and make it current.
+
+        ``inputs`` describes what it was built from; without it the last description stays.
+        """
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
         df.write.mode("errorifexists").parquet(self.version_path(name, version))
         before = self.state(name) or {}
@@ -99,7 +103,8 @@ class DatasetStore:
                 "kind": kind,
                 "source": source,
                 "aside": before.get("aside"),
-                "published": False,
+                "published": before.get("published"),
+                "inputs": before.get("inputs") if inputs is None else inputs,
             },
         )
         return version
@@ -115,32 +120,15 @@ class DatasetStore:
                 "kind": kind,
                 "source": source,
                 "aside": aside if aside is not None else before.get("aside"),
-                "published": False,
+                "published": before.get("published"),
+                "inputs": before.get("inputs"),
             },
         )
 
-    def committed(self, path: str) -> bool:
-        """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-        marker = self._Path(f"{path.rstrip('/')}/_SUCCESS")
-        return bool(self._fs(marker).exists(marker))
-
-    def children(self, path: str, prefix: str) -> list[str]:
-        """Sub-folders of ``path`` named ``<prefix>...``, sorted by name."""
-        folder = self._Path(path)
-        fs = self._fs(folder)
-        if not fs.exists(folder):
-            return []
-        names = sorted(st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory())
-        return [f"{path.rstrip('/')}/{n}" for n in names if n.startswith(prefix)]
-
-    def committed_children(self, path: str, prefix: str) -> list[str]:
-        """Sub-folders of ``path`` named ``<prefix>...`` whose writes finished, sorted by name."""
-        return [child for child in self.children(path, prefix) if self.committed(child)]
-
     def mark_published(self, name: str) -> dict:
         """Record that the current version was published to its target table."""
         state = dict(self.state(name) or {})
-        state["published"] = True
+        state["published"] = state.get("current")
         return self._record(name, state)
 
     def replace_table(self, name: str, table: str, keys: list[str], buckets: int = 64) -> str:

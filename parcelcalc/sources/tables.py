@@ -105,13 +105,15 @@ class Tables:
 
     Every read checks the table against its declared schema and casts it.  The
     schema found in the files is kept as long as this object, so a table that a
-    job reads several times is inspected once.
+    job reads several times is inspected once.  A run of several jobs hands its
+    own object to them in place of the directory.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str | Tables):
         self.spark = spark
-        self.tables_dir = tables_dir
-        self._found: dict[str, T.StructType] = {}
+        shared = isinstance(tables_dir, Tables)
+        self.tables_dir: str = tables_dir.tables_dir if shared else tables_dir
+        self._found: dict[str, T.StructType] = tables_dir._found if shared else {}
 
     def read(self, name: str) -> DataFrame:
         path = table_path(self.tables_dir, name)

@@ -2,14 +2,18 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from oracle import diff, rows
 from parcelcalc.plans import runs
 from parcelcalc.plans.accounts import account_profile
 from parcelcalc.plans.costs import cost_extracts
+from parcelcalc.plans.pricing import current_price_list
 from parcelcalc.plans.weights import shipment_weights
 from parcelcalc.sources import jdbc
-from parcelcalc.sources.datasets import DatasetStore
+from parcelcalc.sources.fingerprints import fingerprints
+from parcelcalc.sources.tables import INPUT_TABLES
 
 
 def counts(df):
@@ -20,7 +24,7 @@ def test_run_restart_and_publication(spark, small, scratch):
     url = f"jdbc:derby:memory:r{uuid.uuid4().hex[:8]};create=true"
     upto = runs.RUN_DATASETS.index("shipment_weights") + 1
     runs.monthly_run(spark, small, run_name="r", staging_root=scratch, target_url=url, datasets=runs.RUN_DATASETS[:upto])
-    store = DatasetStore(spark, f"{scratch}/r")
+    store = runs.run_store(spark, "r", staging_root=scratch)
     assert store.exists("shipment_weights") and not store.exists("account_profile")
     # Files of an attempt that stopped while writing: present but never made current.
     account_profile(spark, small).limit(3).write.parquet(store.version_path("account_profile", "stopped"))
@@ -30,19 +34,17 @@ def test_run_restart_and_publication(spark, small, scratch):
     assert set(resumed) == set(runs.RUN_DATASETS)
     assert resumed["account_profile"] == account_profile(spark, small).count()
     assert resumed["cost_extracts_copy"] == resumed["cost_extracts"] == cost_extracts(spark, small).count()
-    published = jdbc.read_table(spark, url, "cost_extracts_r").count()
+    published = jdbc.read_table(spark, url, "cost_extracts_r_paket").count()
     assert published == resumed["cost_extracts"]
 
 
 def test_unknown_product_fails_the_run(spark, small, scratch):
-    import pytest
-
     with pytest.raises(ValueError):
         runs.monthly_run(spark, small, product_name="brief", staging_root=scratch)
 
 
 def test_rekey_and_restore_twice(spark, small, scratch):
-    store = DatasetStore(spark, f"{scratch}/k")
+    store = runs.run_store(spark, "k", staging_root=scratch)
     runs.build_datasets(spark, small, store, runs.REKEYED_DATASETS)
     before = {n: store.read(n).count() for n in runs.REKEYED_DATASETS}
     original = store.state("cost_extracts")["current"]
@@ -70,7 +72,7 @@ def test_run_records_checks_and_bucketed_tables(spark, small, scratch):
     names = ["customer_group_master", "current_contract_partners", "shipment_weights", "account_profile",
              "weight_class_shares", "weight_distribution"]
     runs.monthly_run(spark, small, run_name="c-1", staging_root=scratch, datasets=names)
-    store = DatasetStore(spark, f"{scratch}/c-1")
+    store = runs.run_store(spark, "c-1", staging_root=scratch)
     checks = {(r.dataset, r.kennzahl): r.wert for r in store.read(runs.CHECKS).collect() if r.kennzahl != "beispiel"}
     assert int(checks[("account_profile", "zeilen")]) == store.read("account_profile").count()
     assert ("account_profile", "verfa=01:distinct_abrnr") in checks
@@ -79,20 +81,20 @@ def test_run_records_checks_and_bucketed_tables(spark, small, scratch):
     assert float(checks[("weight_distribution", "anz_kunde_summe")]) == total
     samples = [r for r in store.read(runs.CHECKS).collect() if r.kennzahl == "beispiel"]
     assert len(samples) == 5
-    table = spark.table("c_1_contract_partners")
+    table = spark.table("c_1_paket_contract_partners")
     assert table.count() == store.read("current_contract_partners").count()
-    detail = spark.sql("DESCRIBE TABLE EXTENDED c_1_customer_groups").collect()
+    detail = spark.sql("DESCRIBE TABLE EXTENDED c_1_paket_customer_groups").collect()
     assert any("ag_ekp" in str(r.data_type) for r in detail if r.col_name == "Bucket Columns")
 
 
 def test_price_list_run_stages_reports_and_publishes_once(spark, small, scratch):
-    from parcelcalc.plans.pricing import current_price_list, small_parcel_exclusion_report
+    from parcelcalc.plans.pricing import small_parcel_exclusion_report
 
     url = f"jdbc:derby:memory:p{uuid.uuid4().hex[:8]};create=true"
     for _ in range(2):
         staged = runs.price_list_run(spark, small, "warenpost", run_name="p", staging_root=scratch, target_url=url)
     assert staged.count() == current_price_list(spark, small, "warenpost").count()
-    store = DatasetStore(spark, f"{scratch}/p")
+    store = runs.run_store(spark, "p", "warenpost", scratch)
     checks = {r.kennzahl: r.wert for r in store.read("price_checks_warenpost").collect() if r.dataset == "price_conditions"}
     report = small_parcel_exclusion_report(spark, small).collect()[0]
     assert int(checks["entfernt"]) == report.entfernt and int(checks["verbleibend"]) == report.verbleibend
@@ -103,9 +105,7 @@ def test_a_mistyped_input_fails_the_run_before_anything_is_built(spark, small, s
     import os
     import shutil
 
-    import pytest
-
-    from parcelcalc.sources.tables import INPUT_TABLES, SchemaMismatch
+    from parcelcalc.sources.tables import SchemaMismatch
 
     tables = os.path.join(scratch, "tables")
     os.makedirs(tables)
@@ -117,4 +117,73 @@ def test_a_mistyped_input_fails_the_run_before_anything_is_built(spark, small, s
     contracts.withColumn("kalknr", F.length("kalknr")).write.parquet(f"{tables}/contracts.parquet")
     with pytest.raises(SchemaMismatch):
         runs.monthly_run(spark, tables, run_name="bad", staging_root=scratch)
-    assert not DatasetStore(spark, f"{scratch}/bad").exists("cost_extracts")
+    assert not runs.run_store(spark, "bad", staging_root=scratch).exists("cost_extracts")
+
+
+def target():
+    return f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+
+
+def content(df):
+    return sorted(map(str, df.collect()))
+
+
+@pytest.mark.parametrize("products", [("paket", "warenpost"), ("warenpost", "paket")])
+def test_two_products_under_one_run_name(spark, small, scratch, products):
+    names, url = ["cost_extracts", "current_price_list", "shipment_weights"], target()
+    for name in products:
+        runs.monthly_run(spark, small, product_name=name, run_name="both", staging_root=scratch, target_url=url, datasets=names, catalog_tables=False)
+    for name in products:
+        store = runs.run_store(spark, "both", name, scratch)
+        assert content(store.read("cost_extracts")) == content(cost_extracts(spark, small, product_name=name))
+        assert content(store.read("current_price_list")) == content(current_price_list(spark, small, name))
+        assert jdbc.read_table(spark, url, f"cost_extracts_both_{name}").count() == store.read("cost_extracts").count()
+    assert jdbc.existing_columns(spark, url, "shipment_weights_both_warenpost") is None
+
+
+def test_restart_after_rekeying_leaves_the_published_table(spark, small, scratch):
+    url = target()
+    run = lambda: runs.monthly_run(spark, small, run_name="k", staging_root=scratch, target_url=url, datasets=["cost_extracts"], catalog_tables=False)
+    run()
+    published = content(jdbc.read_table(spark, url, "cost_extracts_k_paket"))
+    store = runs.run_store(spark, "k", staging_root=scratch)
+    runs.rekey(store, spark.read.parquet(f"{small}/contracts.parquet"), ["cost_extracts"])
+    run()
+    assert content(jdbc.read_table(spark, url, "cost_extracts_k_paket")) == published != []
+    with pytest.raises(ValueError, match="has the columns"):
+        jdbc.replace(store.read("cost_extracts"), url, "cost_extracts_k_paket")
+    runs.restore(store, ["cost_extracts"])
+    assert runs.publish(store, "cost_extracts", url, "cost_extracts_k_paket") is False
+
+
+def test_only_datasets_with_changed_tables_are_built_again(spark, odd, scratch):
+    tables = f"{scratch}/tables"
+    for name in INPUT_TABLES:
+        table = spark.read.parquet(f"{odd}/{name}.parquet")
+        (table.filter("pl is not null") if name == "contracts" else table.repartition(3)).write.parquet(f"{tables}/{name}.parquet")
+    url = target()
+    runs.monthly_run(spark, odd, run_name="f", staging_root=scratch, target_url=url)
+    before = {n: runs.run_store(spark, "f", staging_root=scratch).state(n) for n in runs.RUN_DATASETS}
+    again = {r.dataset: r for r in runs.refresh_monthly_run(spark, tables, "f", staging_root=scratch, target_url=url).collect()}
+    rebuilt = {"account_calculation_mapping", "weight_class_shares", "weight_distribution", "current_price_list"}
+    assert {n for n, r in again.items() if r.neu_gebaut} == rebuilt
+    store = runs.run_store(spark, "f", staging_root=scratch)
+    assert {n for n in runs.RUN_DATASETS if store.state(n)["current"] != before[n]["current"]} == rebuilt
+    assert {n for n in runs.PUBLISHED if store.state(n)["published"] != before[n]["published"]} == rebuilt & set(runs.PUBLISHED)
+    runs.monthly_run(spark, tables, run_name="new", staging_root=scratch)
+    new = runs.run_store(spark, "new", staging_root=scratch)
+    for name in runs.RUN_DATASETS:
+        assert not diff(rows(store.read(name).toPandas()), rows(new.read(name).toPandas())), name
+        assert again[name].zeilen == new.read(name).count()
+    assert not any(r.neu_gebaut for r in runs.refresh_monthly_run(spark, tables, "f", staging_root=scratch).collect())
+
+
+def test_fingerprints_tell_rows_from_their_order(spark):
+    # Rows made up for the test.
+    own = [("a", None, 1.0), (None, "a", 1.0), ("a", "b", None), ("a", "b", None)]
+    versions = {
+        "same": own, "turned": own[::-1], "moved": [("a", None, 1.0), ("a", None, 1.0), *own[2:]], "once": own[:3], "thrice": [*own, own[3]], "none": [],
+    }
+    found = fingerprints({name: spark.createDataFrame(r, "x string, y string, z double").repartition(2) for name, r in versions.items()})
+    assert found["same"] == found["turned"]
+    assert len(set(found.values())) == len(versions) - 1
