@@ -9,7 +9,10 @@ very large shipper cannot skew it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelcalc.functions import account_key, customer_of, month_key_from_parts, round_significant
@@ -132,6 +135,48 @@ def profile(base: DataFrame, since: DataFrame, months: MonthWindow, horizons=PRO
     return wide.select("*", *out)
 
 
+def profile_history(base: DataFrame, since: DataFrame, references: Sequence[dt.date], horizons=PROFILE_HORIZONS) -> DataFrame:
+    """The trailing horizons of the profile for several reference dates at once.
+
+    ``base`` holds the twelve months before each of ``references``, which follow each other
+    by a month.  Window frames run over month numbers, not over rows, so a month without
+    volumes counts as zero.  An account has at most one row for each month and reference
+    date, however large it is.
+    """
+
+    def number(day: dt.date) -> int:
+        return day.year * 12 + day.month - 1
+
+    months = F.expr("jahr_monat div 100 * 12 + jahr_monat % 100 - 1").cast("int")
+    monthly = base.groupBy("abrnr", *PARTS, months.alias("month")).agg(
+        F.coalesce(F.sum("num_sendung"), F.lit(0)).alias("amount"),
+        F.coalesce(F.sum(_shipped_volume()), F.lit(0.0)).alias("volume"),
+        F.min("jahr_monat").alias("jahr_monat"),
+    )
+    # A row without volumes for the last month before every reference date.
+    ends = F.explode(F.sequence(F.lit(number(references[0]) - 1), F.lit(number(references[-1]) - 1)))
+    nothing = [F.lit(0).cast("long").alias("amount"), F.lit(0.0).alias("volume"), F.lit(True).alias("asked")]
+    asked = monthly.select("abrnr", *PARTS).distinct().select("*", ends.alias("month"), *nothing)
+    by_month = Window.partitionBy("abrnr", *PARTS).orderBy("month")
+    frames = {h: by_month.rangeBetween(1 - h, 0) for h in {*horizons, 12}}
+    sums = {f"{c}_{h}": F.sum(c).over(frames[h]) for h in horizons for c in ("amount", "volume")}
+    rows = (
+        monthly.unionByName(asked, allowMissingColumns=True)
+        .withColumns({**sums, "first": F.min("jahr_monat").over(frames[12])})
+        .filter("asked and first is not null")
+        .join(since, "abrnr")
+        .withColumn("kunden_seit", F.least("since", "first"))
+    )
+    started = F.expr("kunden_seit div 100 * 12 + kunden_seit % 100 - 1")
+    columns = []
+    for h in horizons:
+        known = started <= F.col("month") - (h - 1)
+        average = F.rint(F.try_divide(F.col(f"volume_{h}"), F.col(f"amount_{h}").cast("double")) * 100) / 100
+        columns += [F.when(known, F.col(f"amount_{h}")).alias(f"amount_{h:02d}m"), F.when(known, average).alias(f"vol_{h:02d}m_avg")]
+    reference = F.expr("make_date((month + 1) div 12, (month + 1) % 12 + 1, 1)")
+    return rows.select(reference.alias("stichtag"), "abrnr", F.col("auftraggeber_ekp").alias("ekpnr"), "kunden_seit", *columns)
+
+
 def activity_months(window: DataFrame, since: DataFrame) -> DataFrame:
     """Per account: active months in the window, first and last, and customer-since."""
     active = window.filter(F.col("num_sendung") > 0)

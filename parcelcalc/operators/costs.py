@@ -25,6 +25,13 @@ def window_cost_lines(cost_facts: DataFrame, months: MonthWindow, product: Produ
     )
 
 
+def monthly_costs(cost_facts: DataFrame, promotional: DataFrame, months: MonthWindow, product: Product) -> DataFrame:
+    """Total cost per account and month, from the lines that ``process_costs`` sums."""
+    lines = exclude_listed(window_cost_lines(cost_facts, months, product), "abr", promotional)
+    cost = F.coalesce("fix_kosten", F.lit(0)) + F.coalesce("var_kosten", F.lit(0))
+    return lines.groupBy(F.col("abr").alias("abrnr"), "monat").agg(F.sum(cost).cast(COST_TOTAL).alias("kosten"))
+
+
 def process_costs(cost_facts: DataFrame, promotional: DataFrame, months: MonthWindow, product: Product) -> DataFrame:
     """Per account and process level: process quantity, fixed and variable cost.
 

@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelcalc.functions import account_key, strip_text
+from parcelcalc.functions import account_key, month_key_of, strip_text
 from parcelcalc.operators.relational import exclude_matching, latest_per_key, mark_matching
-from parcelcalc.params import PriceCodes, Product
+from parcelcalc.params import MonthWindow, PriceCodes, Product, first_day
 
 
 def stripped(price_conditions: DataFrame) -> DataFrame:
@@ -167,6 +167,24 @@ def price_list_history(periods: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
+def price_list_by_month(periods: DataFrame, months: MonthWindow) -> DataFrame:
+    """The price row that is valid on the first day of each month, per account and month.
+
+    Of several valid rows that with the latest start counts, then the latest end (no end
+    last), then the greatest list.  A period is repeated for the months that it covers, at
+    most all of the window, and reduced to one row per account and month before the shuffle;
+    so periods are never compared with each other, however many an account has.
+    """
+    first_days = F.array(*[F.lit(first_day(key)) for key in months.keys])
+    covered = F.filter(first_days, lambda day: (day >= F.col("gueltig_ab")) & (F.col("gueltig_bis").isNull() | (day <= F.col("gueltig_bis"))))
+    return (
+        periods.select("abrnr", F.explode(covered).alias("day"), F.struct("gueltig_ab", "gueltig_bis", "pl").alias("row"))
+        .groupBy("abrnr", month_key_of("day").alias("monat"))
+        .agg(F.max("row").alias("row"))
+        .select("abrnr", "monat", "row.pl", "row.gueltig_ab", "row.gueltig_bis")
+    )
+
+
 def exclusion_report(price_conditions: DataFrame, small_parcel: DataFrame) -> DataFrame:
     """One row: all price-condition rows, those on the small-parcel list and those kept."""
     marked = mark_matching(price_conditions.select("abrnr"), "abrnr", small_parcel, "__listed")

@@ -165,6 +165,13 @@ def weight_histogram(owned: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def sum_of_months(monthly: DataFrame) -> DataFrame:
+    """The histogram of the whole window from the monthly ones."""
+    return monthly.groupBy("abrnr", "ekpnr").agg(
+        F.sum(F.col("gewicht_sum").cast(WEIGHT_TOTAL)).cast("double").alias("gewicht_sum"), *[F.sum(c).alias(c) for c in WEIGHT_CLASS_NAMES]
+    )
+
+
 SHIPMENTS = " + ".join(WEIGHT_CLASS_NAMES)
 
 
@@ -218,24 +225,27 @@ def calculation_shares(weights: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
+def _quotient(total: str, count: str) -> str:
+    """SQL for the whole number nearest to ``total / count``, ties to the even one, without fractions in between."""
+    rest = f"2 * ({total} % {count})"
+    return f"{total} div {count} + IF({rest} > {count} OR ({rest} = {count} AND ({total} div {count}) % 2 = 1), 1, 0)"
+
+
 def distribution(shares: DataFrame) -> DataFrame:
     """Expected class mix per rounded average weight; every row weighs equally.
 
-    Shares carry six places, so they are summed as exact decimals: the totals
-    cannot depend on the order in which partitions are combined.  Each mean
-    is then taken and rounded as a double.
+    Shares carry six places.  They are summed, and the means rounded, as whole
+    millionths, so neither the order of the rows nor a tie at the seventh place
+    depends on how doubles round.
     """
     grouped = shares.filter(F.col("gewicht_avg").isNotNull()).groupBy(F.col("gewicht_avg").alias("gewicht_avg_est")).agg(
-        *[F.expr(f"sum(CAST(anteil_{c} AS DECIMAL(30,6)))").alias(f"__{c}") for c in WEIGHT_CLASS_NAMES]
+        *[F.expr(f"CAST(sum(CAST(anteil_{c} AS DECIMAL(30,6))) * 1000000 AS BIGINT)").alias(c) for c in WEIGHT_CLASS_NAMES]
     )
-    anz = "rint(CAST(" + " + ".join(f"__{c}" for c in WEIGHT_CLASS_NAMES) + " AS DOUBLE))"
-    return grouped.select(
+    rows = grouped.withColumn("rows", F.expr(f"nullif({_quotient('(' + SHIPMENTS + ')', '1000000L')}, 0)"))
+    return rows.select(
         "gewicht_avg_est",
-        F.expr(anz).alias("anz_kunde"),
-        *[
-            F.expr(f"rint(try_divide(CAST(__{c} AS DOUBLE), {anz}) * 1000000D) / 1000000D").alias(f"anteil_{c}_est")
-            for c in WEIGHT_CLASS_NAMES
-        ],
+        F.expr("CAST(coalesce(rows, 0) AS DOUBLE)").alias("anz_kunde"),
+        *[F.expr(f"({_quotient(c, 'rows')}) / 1000000D").alias(f"anteil_{c}_est") for c in WEIGHT_CLASS_NAMES],
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 DEFAULT_REFERENCE_DATE = dt.date(2026, 7, 1)
@@ -112,6 +113,17 @@ class MonthWindow:
         return self.first // 100, self.last // 100
 
 
+def month_ranges(keys: Iterable[int]) -> list[MonthWindow]:
+    """Months as few windows without gaps."""
+    ranges: list[MonthWindow] = []
+    for key in sorted(set(keys)):
+        if ranges and month_key(first_day(ranges[-1].last), 1) == key:
+            ranges[-1] = MonthWindow(ranges[-1].first, key)
+        else:
+            ranges.append(MonthWindow(key, key))
+    return ranges
+
+
 def closed_months(reference: dt.date, count: int = 12) -> MonthWindow:
     """The ``count`` closed months before the reference month: m(-count)..m(-1)."""
     return MonthWindow(month_key(reference, -count), month_key(reference, -1))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelcalc.operators import accounts
 from parcelcalc.operators.contracts import holders
 from parcelcalc.operators.relational import list_accounts
-from parcelcalc.params import as_date, closed_months
+from parcelcalc.params import add_months, as_date, closed_months
 from parcelcalc.sources.tables import Tables
 
 
@@ -29,6 +29,14 @@ def account_profile(spark: SparkSession, tables_dir: str, reference_date=None) -
     return accounts.profile(base, since, months)
 
 
+def account_profile_history(spark: SparkSession, tables_dir: str, reference_date=None, count: int = 12) -> DataFrame:
+    """The account profile's trailing horizons for ``count`` reference dates, the last one given."""
+    t, last = Tables(spark, tables_dir), as_date(reference_date)
+    references = [add_months(last, -k) for k in reversed(range(count))]
+    base = accounts.base_rows(t.monthly_volume, list_accounts(t.excluded_accounts), closed_months(last, count + 11))
+    return accounts.profile_history(base, accounts.customer_since(t.customer_since), references)
+
+
 def duplicate_customer_since(spark: SparkSession, tables_dir: str, reference_date=None) -> DataFrame:
     """Accounts whose monthly rows carry several customer-since values."""
     return accounts.duplicate_since(monthly_account_volume(spark, tables_dir, reference_date))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelcalc.operators import pricing
+from parcelcalc.operators import costs, pricing
 from parcelcalc.operators.relational import list_accounts
-from parcelcalc.params import SMALL_PARCEL_LIST, PriceCodes, product
+from parcelcalc.params import PROMOTIONAL_LIST, SMALL_PARCEL_LIST, PriceCodes, as_date, closed_months, product
 from parcelcalc.sources.tables import Tables
 
 
@@ -34,6 +34,14 @@ def price_list_history(spark: SparkSession, tables_dir: str, product_name: str =
     return pricing.price_list_history(periods, Tables(spark, tables_dir).contracts)
 
 
+def priced_monthly_costs(spark: SparkSession, tables_dir: str, reference_date=None, product_name: str = "paket") -> DataFrame:
+    """Costs per account and month with the price list that was valid when the month began."""
+    t, months = Tables(spark, tables_dir), closed_months(as_date(reference_date))
+    billed = costs.monthly_costs(t.cost_facts, list_accounts(t.excluded_accounts, PROMOTIONAL_LIST), months, product(product_name))
+    prices = pricing.price_list_by_month(price_validity_periods(spark, t, product_name), months)
+    return billed.join(prices, ["abrnr", "monat"], "left").select("abrnr", "monat", "kosten", "pl", "gueltig_ab", "gueltig_bis")
+
+
 def small_parcel_exclusion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price-condition rows removed by the small-parcel list, and rows kept."""
     t = Tables(spark, tables_dir)

@@ -1,11 +1,13 @@
 """Worked examples on small rows built here, including NULLs, ties and repeats."""
 
 import datetime as dt
+import random
+from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import functions as F
 
 from parcelcalc.operators import accounts, contracts, costs, master, pricing, relational, weights
-from parcelcalc.params import MonthWindow, PriceCodes, closed_months, product, weight_months
+from parcelcalc.params import WEIGHT_CLASS_NAMES, MonthWindow, PriceCodes, closed_months, product, weight_months
 from parcelcalc.sources.tables import SCHEMAS
 
 D = dt.date
@@ -213,3 +215,19 @@ def test_price_list_history_merges_splits_and_leaves_gaps(spark):
         ("1", "2025-02-02", None, ""),
         ("2", "2024-01-01", "9999-12-31", "PF20"),
     ]
+
+
+def test_distribution_rounds_exact_ties_to_even(spark):
+    draw = random.Random(3)
+    names = [f"anteil_{c}" for c in WEIGHT_CLASS_NAMES]
+    rows, expected = [], {}
+    for group in range(300):
+        count = draw.choice([2, 4, 6, 8, 16])
+        first = [draw.randrange(1000) for _ in range(count)]
+        # Half a millionth of remainder, so that the mean is a tie.
+        first[0] += (count // 2 - sum(first)) % count
+        rows += [(group / 10, *(x / 1e6 for x in (a, 1_000_000 - a)), *[0.0] * 5) for a in first]
+        mean = Decimal(sum(first)) / count
+        expected[group / 10] = float(mean.quantize(Decimal(1), ROUND_HALF_EVEN)) / 1e6, float(count)
+    found = weights.distribution(spark.createDataFrame(rows, ["gewicht_avg", *names])).collect()
+    assert {r.gewicht_avg_est: (r.anteil_gewicht_bis01kg_est, r.anz_kunde) for r in found} == expected

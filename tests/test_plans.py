@@ -2,7 +2,7 @@
 
 import pytest
 
-from parcelcalc.plans import accounts, contracts, costs, master, pricing, quality, reference_sql, reports, weights
+from parcelcalc.plans import accounts, contracts, costs, master, pricing, quality, reference_sql, reports, restatement, weights
 
 MODULES = (accounts, contracts, costs, master, pricing, quality, reports, weights)
 
@@ -65,3 +65,9 @@ def test_latest_row_is_limited_before_the_shuffle(spark, small, name):
 def test_aggregations_are_partial_before_the_shuffle(spark, small, name):
     text = plan_text(job(name)(spark, small))
     assert "partial_sum" in text or "partial_count" in text
+
+
+def test_only_touched_months_are_read(spark, small):
+    scans, announcements = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("scan_events", "announcements"))
+    plan = restatement.monthly_weights(scans, announcements, [202603])._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(ereignis_datum,2026-03-01)" in plan and "LessThanOrEqual(ereignis_datum,2026-03-31)" in plan
