@@ -8,7 +8,7 @@ shuffle, so a very large account costs no more than a small one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelcalc.functions import customer_of, safe_ratio
@@ -115,3 +115,37 @@ def cost_per_shipment(costs: DataFrame, shipments: DataFrame) -> DataFrame:
         sendungen.alias("sendungen"),
         F.when(sendungen > 0, safe_ratio(F.col("kosten"), sendungen)).alias("kosten_je_sendung"),
     )
+
+
+def totals_by_level(accounts: DataFrame) -> DataFrame:
+    """Costs in total and per group, customer, calculation and account, in one pass.
+
+    ``accounts`` has one row per account with ``gruppe``, ``ekpnr``, ``kalknr`` and ``abrnr``.
+    A NULL ``schluessel`` stands for the accounts without such a key, or for everything
+    at the level ``gesamt``.
+    """
+    levels = {"gruppe": "gruppe", "kunde": "ekpnr", "kalkulation": "kalknr", "konto": "abrnr"}
+    summed = accounts.groupingSets([[], *[[c] for c in levels.values()]], *levels.values()).agg(
+        *[F.grouping(c).alias(f"all_{c}") for c in levels.values()],
+        F.count(F.lit(1)).alias("konten"),
+        F.sum("prozessmenge").alias("prozessmenge"),
+        *[F.sum(c).cast("decimal(38,2)").alias(c) for c in ("fixkosten", "varkosten")],
+    )
+    level = F.coalesce(*[F.when(F.col(f"all_{c}") == 0, name) for name, c in levels.items()], F.lit("gesamt"))
+    # All keys but that of the level are NULL.
+    return summed.select(level.alias("ebene"), F.coalesce(*levels.values()).alias("schluessel"), "konten", "prozessmenge", "fixkosten", "varkosten")
+
+
+def audit_sample(process_cost_rows: DataFrame, n: int = 20, seed: int = 42) -> DataFrame:
+    """Per process level ``n`` accounts drawn with a chance that grows with their costs, in the order drawn.
+
+    Every row gets an exponential random number whose rate is its cost; the smallest ones
+    are drawn.  The numbers come from a hash, so the same data give the same sample.
+    Each task keeps its own first ``n`` rows of a level, so a large level is not gathered.
+    """
+    cost = (F.coalesce("fixkosten", F.lit(0)) + F.coalesce("varkosten", F.lit(0))).cast(COST_TOTAL)
+    digits = F.substring(F.md5(F.concat_ws("|", F.lit(str(seed)), "abrnr", F.col("prozessebene_id").cast("string"))), 1, 12)
+    uniform = (F.conv(digits, 16, 10).cast("double") + 0.5) / float(16**12)
+    rows = process_cost_rows.select("prozessebene_id", "abrnr", cost.alias("kosten"), uniform.alias("u")).filter("abrnr is not null and kosten > 0")
+    place = F.row_number().over(Window.partitionBy("prozessebene_id").orderBy(-F.ln("u") / F.col("kosten").cast("double"), "abrnr"))
+    return rows.withColumn("rang", place).filter(F.col("rang") <= n).select("prozessebene_id", "rang", "abrnr", "kosten")

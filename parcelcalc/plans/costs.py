@@ -50,3 +50,8 @@ def account_cost_per_shipment(spark: SparkSession, tables_dir: str, reference_da
     extract = cost_extracts(spark, tables_dir, ref, "paket")
     shipped = accounts.shipment_totals(accounts.window_rows(t.monthly_volume, closed_months(ref)))
     return costs.cost_per_shipment(extract, shipped)
+
+
+def cost_audit_sample(spark: SparkSession, tables_dir: str, reference_date=None, n: int = 20) -> DataFrame:
+    """A repeatable sample of ``n`` accounts per process level, weighted by their parcel costs."""
+    return costs.audit_sample(cost_extracts(spark, tables_dir, reference_date), n)

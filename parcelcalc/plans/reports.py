@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelcalc.operators import costs
 from parcelcalc.params import WEIGHT_CLASS_NAMES, as_date, closed_months
 from parcelcalc.plans.accounts import monthly_account_volume
 from parcelcalc.plans.contracts import account_calculation_mapping
@@ -30,8 +31,8 @@ def corporate_group_report(spark: SparkSession, tables_dir: str, reference_date=
     Customers are summed before they meet the group table, where each has one row.
     """
     shipped = monthly_account_volume(spark, tables_dir, reference_date).groupBy("ekpnr").agg(F.sum("num_sendung").alias("sendungen_12m"))
-    costs = _costs(cost_extracts(spark, tables_dir, reference_date), "ekpnr")
-    customers = shipped.filter("ekpnr is not null").join(costs.filter("ekpnr is not null"), "ekpnr", "full")
+    billed = _costs(cost_extracts(spark, tables_dir, reference_date), "ekpnr")
+    customers = shipped.filter("ekpnr is not null").join(billed.filter("ekpnr is not null"), "ekpnr", "full")
     groups = customer_group_master(spark, tables_dir).groupBy(F.col("ag_ekp").alias("ekpnr")).agg(
         F.min("konzern_code").alias("konzern"), F.min("mac_code").alias("mac")
     )
@@ -47,6 +48,19 @@ def corporate_group_report(spark: SparkSession, tables_dir: str, reference_date=
     )
 
 
+def cost_totals_by_level(spark: SparkSession, tables_dir: str, reference_date=None) -> DataFrame:
+    """Parcel costs in total and per corporate group, customer, calculation and account.
+
+    An account counts for its smallest calculation, a customer for its smallest group code,
+    so that no cost counts twice within a level.
+    """
+    t = Tables(spark, tables_dir)
+    accounts = cost_extracts(spark, t, reference_date).groupBy("abrnr", "ekpnr").agg(*[F.sum(c).alias(c) for c in ("prozessmenge", "fixkosten", "varkosten")])
+    calculations = t.contracts.groupBy("abrnr").agg(F.min("kalknr").alias("kalknr"))
+    groups = customer_group_master(spark, t).groupBy(F.col("ag_ekp").alias("ekpnr")).agg(F.min("konzern_code").alias("gruppe"))
+    return costs.totals_by_level(accounts.join(calculations, "abrnr", "left").join(groups, "ekpnr", "left"))
+
+
 def volume_source_check(spark: SparkSession, tables_dir: str, reference_date=None) -> DataFrame:
     """Per parcel account and closed month the cost drivers' units and volume beside the recorded shipments."""
     months = closed_months(as_date(reference_date))

@@ -310,6 +310,21 @@ def refresh_monthly_run(
     return staged_counts(store, datasets).select("dataset", F.col("dataset").isin(built).alias("neu_gebaut"), "zeilen")
 
 
+def cost_history_run(
+    spark: SparkSession, tables_dir: str, target_url: str, reference_date=None, product_name: str = "paket", table: str = "cost_history"
+) -> bool:
+    """Append the cost extract of one reference date to a target table that all dates share.
+
+    Rows have the reference date in ``stichtag``.  Repeating a run, also one that broke off
+    half-way, leaves every row once.  Returns whether anything was appended.
+    """
+    shared_dir(spark)
+    ref = as_date(reference_date)
+    rows = cost_jobs.cost_extracts(spark, tables_dir, ref, product_name)
+    own = {"stichtag": ref}
+    return jdbc.append_missing(rows.select(F.lit(ref).alias("stichtag"), "*"), target_url, table, own, ["abrnr", "prozessebene_id"])
+
+
 def staged_counts(store: DatasetStore, names: Sequence[str]) -> DataFrame:
     """Row counts of the staged datasets, taken from the run's recorded checks."""
     checks = store.read(CHECKS)
@@ -431,6 +446,7 @@ __all__ = [
     "RUN_DATASETS",
     "all_price_lists_run",
     "build_datasets",
+    "cost_history_run",
     "monthly_run",
     "price_list_run",
     "publish",

@@ -64,6 +64,28 @@ def read_delimited(
     )
 
 
+def read_with_rejects(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";") -> DataFrame:
+    """Typed rows of an extract, with its damaged records set apart.
+
+    A damaged record has NULL in all columns of ``schema``, its text in ``zeile`` and the
+    reason in ``grund``: ``felder`` for a wrong number of fields, ``wert`` for a value that
+    doesn't fit its type.  Both are NULL for good rows.  Records may have line breaks within
+    quotes, so each file is read by one task; extracts should come as several files.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    options = {**_options(sep), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "zeile"}
+    rows = (
+        spark.read.schema(f"{columns}, zeile string")
+        .options(**options, header="true", enforceSchema="false", columnPruning="false", encoding="UTF-8", multiLine="true", lineSep="\n")
+        .csv(path)
+    )
+    # Read as text, a record is damaged only if its number of fields is wrong.
+    as_text = F.from_csv("zeile", ", ".join(f"`{f.name}` string" for f in schema.fields) + ", __damaged string", {**options, "columnNameOfCorruptRecord": "__damaged"})
+    reason = F.when(as_text["__damaged"].isNotNull(), "felder").otherwise("wert")
+    good = F.col("zeile").isNull()
+    return rows.select(*[F.when(good, F.col(f.name)).alias(f.name) for f in schema.fields], "zeile", F.when(~good, reason).alias("grund"))
+
+
 def read_reports(spark: SparkSession, path: str, columns: Sequence[str], skip_lines: int, sep: str = ";") -> DataFrame:
     """Read text reports as one table, every column as text, without the first lines of each file.
 

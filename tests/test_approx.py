@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from parcelcalc.functions import is_valid_customer, strip_text
 from parcelcalc.functions.periods import month_key_of
+from parcelcalc.params import as_date, closed_months
+from parcelcalc.plans import summaries
 from parcelcalc.plans.quality import approx_distinct_shipments, approx_weight_quantiles
 
 
@@ -32,3 +35,29 @@ def test_quantiles_within_rank_error(spark, small):
             low = (weights < value).sum()
             high = (weights <= value).sum()
             assert low - 0.01 * n <= q * n <= high + 0.01 * n
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_shipper_spans_from_monthly_summaries(spark, request, tables, scratch):
+    folder = request.getfixturevalue(tables)
+    found = {(r.ekpnr, r.monate): r for r in summaries.shipper_span_profile(spark, folder, staging_root=scratch).collect()}
+    scans = spark.read.parquet(f"{folder}/scan_events.parquet").filter(F.col("gewicht") > 0).filter(is_valid_customer("auftraggeber_ekp"))
+    rows = scans.select(strip_text("auftraggeber_ekp").alias("ekpnr"), "ereignis_datum", "sendungs_code", "gewicht").toPandas()
+    exact = 0
+    for months in (1, 3, 6, 9, 12):
+        window = closed_months(as_date(None), months)
+        inside = rows[(rows.ereignis_datum >= window.first_day) & (rows.ereignis_datum <= window.last_day)]
+        for customer, own in inside.groupby("ekpnr"):
+            exact += 1
+            row, n, shipments = found[customer, months], len(own), own.sendungs_code.nunique()
+            assert row.scans == n and abs(row.sendungen - shipments) <= max(1, 0.05 * shipments)
+            for share, weight in ((0.5, row.gewicht_p50), (0.9, row.gewicht_p90)):
+                below, upto = (own.gewicht < weight).sum() + 1, (own.gewicht <= weight).sum()
+                assert upto >= below and below - 0.02 * n - 1 <= share * n <= upto + 0.02 * n + 1
+    assert exact == len(found)
+
+
+def test_a_span_is_answered_without_the_scans(spark, small, scratch):
+    summaries.shipper_span_profile(spark, small, staging_root=scratch)
+    # The second call gets a folder without tables.
+    assert summaries.shipper_span_profile(spark, scratch, staging_root=scratch).count() > 0

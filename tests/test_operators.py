@@ -231,3 +231,32 @@ def test_distribution_rounds_exact_ties_to_even(spark):
         expected[group / 10] = float(mean.quantize(Decimal(1), ROUND_HALF_EVEN)) / 1e6, float(count)
     found = weights.distribution(spark.createDataFrame(rows, ["gewicht_avg", *names])).collect()
     assert {r.gewicht_avg_est: (r.anteil_gewicht_bis01kg_est, r.anz_kunde) for r in found} == expected
+
+
+def test_monthly_price_rows_equal_a_comparison_of_all_periods(spark):
+    draw = random.Random(4)
+    day = lambda: D(2025, 1, 1) + dt.timedelta(days=draw.randrange(700))
+    # One account has most of the periods.
+    periods = [(draw.choice(["a", "a", "a", "b"]), draw.choice(["", "PA01", "PB10"]), draw.choice([day(), day(), None]), draw.choice([day(), day(), None])) for _ in range(3000)]
+    months = closed_months(D(2026, 7, 1))
+    found = pricing.price_list_by_month(spark.createDataFrame(periods, "abrnr string, pl string, gueltig_ab date, gueltig_bis date"), months).collect()
+    expected = {}
+    for month in months.keys:
+        first = D(month // 100, month % 100, 1)
+        for account, pl, since, until in periods:
+            if since and since <= first and (until is None or until >= first):
+                rank = (since, until is not None, until or D.min, pl)
+                if (account, month) not in expected or rank > expected[account, month][0]:
+                    expected[account, month] = rank, (pl, since, until)
+    assert {(r.abrnr, r.monat): (r.pl, r.gueltig_ab, r.gueltig_bis) for r in found} == {k: v[1] for k, v in expected.items()}
+
+
+def test_audit_samples_draw_by_cost(spark):
+    # In each of 4000 process levels, "b" costs three times as much as "a"; rows without costs are never drawn.
+    rows = [(level, account, Decimal(cost), None) for level in range(4000) for account, cost in (("a", 10), ("b", 30), ("c", 0), (None, 90))]
+    frame = spark.createDataFrame(rows, "prozessebene_id long, abrnr string, fixkosten decimal(28,2), varkosten decimal(28,2)")
+    drawn = costs.audit_sample(frame, 1).collect()
+    share = sum(r.abrnr == "b" for r in drawn) / len(drawn)
+    assert len(drawn) == 4000 and {r.abrnr for r in drawn} == {"a", "b"}
+    assert abs(share - 0.75) < 0.03
+    assert sorted(map(tuple, costs.audit_sample(frame.repartition(5), 1).collect())) == sorted(map(tuple, drawn))
