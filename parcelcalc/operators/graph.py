@@ -3,11 +3,9 @@
 A shipment scanned under one customer number and announced by another links
 the two.  Instead of linking every pair of texts of a shipment, each text is
 linked to the shipment's smallest text: a star has the same connectivity and
-at most one edge per text.  Components are found by minimum-label
-propagation until no label changes; at that fixed point every node carries the
-smallest text of its component.  Each round is checkpointed to the shared
-folder, so the lineage stays short and a lost executor does not recompute
-earlier rounds.
+at most one edge per text.  Components are found by contracting linked nodes
+until no link is left.  Each round is checkpointed to the shared folder, so the
+lineage stays short and a lost executor does not recompute earlier rounds.
 """
 
 from __future__ import annotations
@@ -27,7 +25,7 @@ def shipment_texts(scan_events: DataFrame, announcements: DataFrame) -> DataFram
 
 
 def star_edges(texts: DataFrame) -> DataFrame:
-    """Undirected edges (``src``, ``dst``) linking each text to its shipment's smallest text.
+    """Edges (``src``, ``dst``) linking each text to its shipment's smallest text.
 
     The smallest text per shipment is a partial aggregation joined back on
     the shipment code, so a shipment with very many texts is split across
@@ -36,52 +34,43 @@ def star_edges(texts: DataFrame) -> DataFrame:
     """
     hubs = texts.groupBy("code").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last").drop("last")
     hub = texts.join(hubs, "code")
-    one_way = hub.filter(F.col("node") != F.col("hub")).select(F.col("node").alias("src"), F.col("hub").alias("dst"))
-    both = one_way.unionAll(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.distinct()
+    return hub.filter(F.col("node") != F.col("hub")).select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """Component label (the smallest node) of every node of ``edges``.
+    """Component label (the smallest node) of every node of ``edges`` (``src``, ``dst``).
 
-    ``edges`` holds each link in both directions (``src``, ``dst``).  Returns
-    (``node``, ``label``).  In every round a node takes the smallest label
-    among itself and its neighbours, offers it to the node that its old label
-    names, and then takes the label of its new label.  Passing labels on to the
-    old label joins whole trees at once, so a chain needs a number of rounds in
-    proportion to the logarithm of its length.  The loop ends when no label
-    changed.  Each round is checkpointed, and the joins have unique keys on one
-    side, so a label shared by very many nodes can be split across tasks.
+    In every round each node moves to that of itself and its neighbours which comes first
+    in a random order, and links within a node vanish.  So each round leaves only a part of
+    the nodes and links, also of a long chain or a large clique, and all rounds together
+    cost little more than the first.  Afterwards the moves are followed from the last round
+    back to the first.  Each round's links are checkpointed; moves are an aggregation of
+    them, with one row per node.
     """
-    edges = edges.select("src", "dst").checkpoint()
-    labels = (
-        edges.groupBy(F.col("src").alias("node"))
-        .agg(F.min("dst").alias("near"))
-        .select("node", F.least("node", "near").alias("label"))
-        .checkpoint()
-    )
-    while True:
-        own = labels.select("node", "label", F.col("label").alias("old"))
-        near = edges.join(labels, F.col("dst") == F.col("node")).select(F.col("src").alias("node"), "label", F.lit(None).alias("old"))
-        stepped = own.unionAll(near).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        offers = stepped.select(
-            F.explode(
-                F.when(
-                    F.col("label") < F.col("old"),
-                    F.array(F.struct("node", "label", "old"), F.struct(F.col("old").alias("node"), "label", F.lit(None).alias("old"))),
-                ).otherwise(F.array(F.struct("node", "label", "old")))
-            ).alias("o")
-        ).select("o.*")
-        hooked = offers.groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        parents = hooked.select(F.col("node").alias("parent"), F.col("label").alias("parent_label"))
-        jumped = (
-            hooked.join(parents, F.col("label") == F.col("parent"))
-            .select("node", F.least("label", "parent_label").alias("label"), "old")
+    links = edges.filter("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct().checkpoint()
+    rounds: list[DataFrame] = []
+    while not links.isEmpty():
+        order = F.xxhash64("node", F.lit(len(rounds)))
+        ends = links.select(F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("e"))
+        near = ends.select(F.col("e.src").alias("from"), F.explode(F.array("e.src", "e.dst")).alias("node"))
+        moves = near.groupBy("from").agg(F.min(F.struct(order.alias("order"), "node")).alias("first")).select("from", F.col("first.node").alias("to"))
+        rounds.append(moves)
+        links = (
+            links.join(moves.toDF("src", "a"), "src")
+            .join(moves.toDF("dst", "b"), "dst")
+            .filter("a != b")
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+            .distinct()
             .checkpoint()
         )
-        labels = jumped.select("node", "label")
-        if jumped.filter(F.col("label") != F.col("old")).isEmpty():
-            return labels
+    if not rounds:
+        return links.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+    found = rounds.pop()
+    while rounds:
+        # A node that no link is left of stays where it is.
+        found = rounds.pop().join(found.toDF("to", "last"), "to", "left").select("from", F.coalesce("last", "to").alias("to"))
+    found = found.checkpoint()
+    return found.join(found.groupBy("to").agg(F.min("from").alias("label")), "to").select(F.col("from").alias("node"), "label")
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
