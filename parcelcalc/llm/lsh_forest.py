@@ -37,6 +37,7 @@ TREES = 16
 NEAR = 4
 #: Counters for the frequency of shingles; several shingles can share one.
 COUNTERS = 1 << 20
+COUNTER_BLOCK = 1 << 12
 #: Documents with the same rare shingle that are compared with all others in one piece.
 PIECE = 1000
 #: Common prefix in bytes that is asked of neighbours.
@@ -155,22 +156,37 @@ def sorted_trees(distinct: DataFrame) -> DataFrame:
 
 
 def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
-    """How many sets have a shingle, by the shingle's first bits."""
+    """How many sets have a shingle, by the shingle's first bits.
 
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Tasks hand on their counters in blocks, which are added up in parallel before the sums,
+    of a fixed size, reach the driver.
+    """
+
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for part in parts:
             for text in part.column(0).to_pylist():
                 np.add.at(counts, _counter(shingles(text, width)), 1)
-        used = np.flatnonzero(counts)
-        for begin in range(0, len(used), 10_000):
-            some = used[begin : begin + 10_000]
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["counter", "n"])
+        blocks = counts.reshape(-1, COUNTER_BLOCK)
+        yield _packed({int(i): blocks[i] for i in np.flatnonzero(blocks.any(axis=1))})
+
+    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for part in parts:
+            for block, counts in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.int64)
+        yield _packed(sums)
+
+    schema = "block int, counts binary"
+    found = texts.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).toArrow()
+    total = np.zeros((COUNTERS // COUNTER_BLOCK, COUNTER_BLOCK), np.int64)
+    for block, counts in zip(found.column(0).to_pylist(), found.column(1).to_pylist(), strict=True):
+        total[block] = np.frombuffer(counts, np.int64)
+    return np.minimum(total.ravel(), 0xFFFFFFFF).astype(np.uint32)
+
 
-    found = texts.select("text").mapInArrow(batches, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, np.uint32)
-    counts[found.column(0).to_numpy()] = np.minimum(found.column(1).to_numpy(), 0xFFFFFFFF)
-    return counts
+def _packed(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(blocks), pa.int32()), pa.array([b.tobytes() for b in blocks.values()], pa.binary())], ["block", "counts"])
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
@@ -271,7 +287,7 @@ def _linked_groups(distinct: DataFrame, docs: DataFrame, width: int, similarity:
         return texts.join(needed, "doc", "left_semi").dropDuplicates(["doc"]).checkpoint()
 
     def grouped(links: DataFrame) -> DataFrame:
-        return components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionAll(links.select("b", "a")))
+        return components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
     found = neighbours(sorted_trees(distinct), similarity, NEAR).checkpoint()
     pairs = found.filter("a < b")

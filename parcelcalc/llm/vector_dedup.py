@@ -124,8 +124,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         .checkpoint()
     )
     tree = found.filter("vec_id != tree").select(F.col("vec_id").alias("src"), F.col("tree").alias("dst"))
-    both = tree.unionAll(tree.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    linked = components(both).select(F.col("node").alias("vec_id"), F.col("label").alias("component"))
+    linked = components(tree).select(F.col("node").alias("vec_id"), F.col("label").alias("component"))
     counted = found.groupBy("vec_id").agg(F.sum("n").alias("n"))
     classes = (
         distinct.join(counted, "vec_id", "left")
