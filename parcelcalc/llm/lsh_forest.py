@@ -9,15 +9,21 @@ Trees are sorted by range partitioning with the document id as last key, so any
 of equal signatures spreads over tasks.  Candidates whose signatures agree well enough
 are confirmed on the full sets and give groups.
 
-In a crowded region, such as pages on one template, many others can stand between two
-similar documents.  Documents with more neighbours of the same prefix than are compared
-are therefore joined on their rarest shingles too: two sets that are similar enough always
+The depth of a tree adapts to its regions.  Where documents stand by chance, a prefix that
+grows with their number tells neighbours apart.  In a crowded region, such as pages on one
+template, longer prefixes agree, and many others can stand between two similar documents.
+Documents that have more neighbours of the same prefix in some tree than are compared are
+therefore joined on their rarest shingles too: two sets that are similar enough always
 share one of these, and sets that have only a template in common rarely do.  Partners are
 looked for in other groups only, so a large group of copies costs no more than its nearest pairs.
+
+Neighbours in different partitions of a tree are not compared there; that leaves out a few
+documents of each partition, in one tree out of sixteen.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +46,7 @@ COUNTERS = 1 << 20
 COUNTER_BLOCK = 1 << 12
 #: Documents with the same rare shingle that are compared with all others in one piece.
 PIECE = 1000
-#: Common prefix in bytes that is asked of neighbours.
+#: Least common prefix in bytes that is asked of neighbours.
 LEAST_PREFIX = 3
 #: Word hashes that a worker remembers before it starts anew.
 REMEMBERED_WORDS = 200_000
@@ -100,8 +106,13 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     return map_texts(docs, {"n_shingles": pa.int64(), "set_key": pa.binary(), "signature": pa.binary()}, sketch)
 
 
-def neighbours(forest: DataFrame, similarity: float, reach: int) -> DataFrame:
-    """Pairs (``a`` < ``b``) of near neighbours.
+def chance_depth(documents: int) -> int:
+    """Prefix in bytes that hardly any two of so many documents share by chance."""
+    return max(LEAST_PREFIX, math.ceil(math.log(4 * max(documents, 1), 256)))
+
+
+def neighbours(forest: DataFrame, similarity: float, reach: int, depth: int) -> DataFrame:
+    """Pairs (``a`` < ``b``) of near neighbours that share a prefix of ``depth`` bytes.
 
     ``forest`` has rows (``tree``, ``key``, ``doc``) sorted within partitions.  A
     document that has more such neighbours than ``reach`` is also paired with itself.
@@ -121,7 +132,7 @@ def neighbours(forest: DataFrame, similarity: float, reach: int) -> DataFrame:
             left, right, likeness = [], [], []
             for distance in range(1, min(reach + 1, len(tree) - 1) + 1):
                 later = np.arange(max(known, distance), len(tree))
-                near = (prefix[later] ^ prefix[later - distance]) >> np.uint64(64 - 8 * LEAST_PREFIX) == 0
+                near = (prefix[later] ^ prefix[later - distance]) >> np.uint64(64 - 8 * depth) == 0
                 later = later[near & (tree[later] == tree[later - distance])]
                 if distance > reach:
                     crowded = np.union1d(later, later - distance)
@@ -289,7 +300,7 @@ def _linked_groups(distinct: DataFrame, docs: DataFrame, width: int, similarity:
     def grouped(links: DataFrame) -> DataFrame:
         return components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
-    found = neighbours(sorted_trees(distinct), similarity, NEAR).checkpoint()
+    found = neighbours(sorted_trees(distinct), similarity, NEAR, chance_depth(distinct.count())).checkpoint()
     pairs = found.filter("a < b")
     links = confirmed(pairs, texts_of(pairs), width, similarity).checkpoint()
     groups = grouped(links)

@@ -4,8 +4,8 @@ The shortest runs of consecutive sentences with enough words are hashed, one fro
 sentence on and one up to every sentence, so that they reach both ends of a passage; a long
 sentence is a run by itself.  Runs with a hash that stands earlier, in another document or
 in the same one, are repeats; the sentences that they cover are removed there.
-Only hashes are shuffled to find repeats, counted before the shuffle, so a passage that
-a third of all documents share is no larger than any other.
+Only hashes are shuffled to find repeats, and they are counted before the shuffle.  Runs
+that very many documents share are looked up where they stand instead of being gathered.
 """
 
 from __future__ import annotations
@@ -24,6 +24,10 @@ from pyspark.sql import types as T
 SENTENCE = re.compile(r"[^.!?,;:\n]*(?:[.!?,;:\n]+\s*|$)")
 
 
+#: A hash with more than this part of all runs is frequent, so there are at most as many frequent ones.
+FREQUENT = 2000
+
+
 def sentences(text: str) -> list[str]:
     """Consecutive parts that joined together are the text."""
     return [s for s in SENTENCE.findall(text) if s]
@@ -84,13 +88,21 @@ def remove_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
     spans = span_hashes(named, least_words)
     shared = (
         spans.groupBy("hash")
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.max("again").alias("any_again"))
+        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.max("again").alias("any_again"), F.count("*").alias("n"))
         .filter("first_doc < last_doc or any_again")
-        .select("hash", "first_doc")
+        .select("hash", "first_doc", "n")
+        .checkpoint()
     )
+    least = (shared.agg(F.sum("n")).first()[0] or 0) // FREQUENT
+    frequent = shared.filter(F.col("n") > least).select("hash", F.col("first_doc").alias("known_doc"))
+    rare = shared.filter(F.col("n") <= least).select("hash", "first_doc", F.lit(True).alias("rare"))
+    # Rows whose first document is known already are dealt out evenly; they match no rare hash.
+    known = F.col("known_doc").isNotNull()
+    keyed = spans.join(F.broadcast(frequent), "hash", "left").withColumns({"rare": ~known, "dealt": F.when(known, F.xxhash64("doc_id", "first")).otherwise(F.col("hash"))})
     repeats = (
-        spans.join(shared, "hash")
-        .filter("doc_id > first_doc or again")
+        keyed.join(rare.withColumnRenamed("hash", "dealt"), ["dealt", "rare"], "left")
+        .withColumn("first_doc", F.coalesce("known_doc", "first_doc"))
+        .filter("first_doc is not null and (doc_id > first_doc or again)")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("first", "end", "hash")).alias("repeats"))
     )

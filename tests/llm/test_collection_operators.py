@@ -154,3 +154,51 @@ def test_mix_meets_an_entropy_and_a_budget(documents):
 
 def test_mix_of_no_documents(documents):
     assert source_mixing.mix(documents([])).isEmpty()
+
+
+def without_repeats(texts, least_words):
+    """The rule of the operator, with the runs themselves in place of hashes."""
+    parts = {i: repeated_spans.sentences(t) for i, t in texts.items()}
+    first, places = {}, []
+    for doc in sorted(parts):
+        own, count = parts[doc], [len(s.split()) for s in parts[doc]]
+        spans = set()
+        for i in range(len(own)):
+            spans |= set([(i, j) for j in range(i + 1, len(own) + 1) if sum(count[i:j]) >= least_words][:1])
+            spans |= set([(j, i + 1) for j in range(i, -1, -1) if sum(count[j : i + 1]) >= least_words][:1])
+        for i, j in sorted(spans):
+            run = tuple(" ".join(s.lower().split()) for s in own[i:j])
+            first.setdefault(run, (doc, j))
+            places.append((run, doc, i, j))
+    gone = {(doc, k) for run, doc, i, j in places if doc != first[run][0] or i >= first[run][1] for k in range(i, j)}
+    return {doc: "".join(s for k, s in enumerate(own) if (doc, k) not in gone) for doc, own in parts.items()}
+
+
+def test_removed_passages_equal_those_of_a_plain_search(documents):
+    draw = random.Random(15)
+    pool = [" ".join(words(draw, draw.randint(1, 6))) + draw.choice([". ", "! ", "\n"]) for _ in range(40)]
+    texts = {i: "".join(draw.choices(pool[: draw.choice([8, 40])], k=draw.randint(0, 25))) for i in range(200)}
+    found = {r.doc_id: r.text for r in repeated_spans.remove_repeats(documents(list(texts.items())), 9).collect()}
+    assert found == without_repeats(texts, 9)
+
+
+def test_vectors_of_different_tiles_meet(spark, monkeypatch):
+    shared_dir(spark)
+    monkeypatch.setattr(vector_dedup, "TILE_ROWS", 7)
+    draw = np.random.default_rng(5)
+    centres = draw.normal(size=(12, 16))
+    vectors = centres[draw.integers(0, 12, 150)] + draw.normal(size=(150, 16)) * 0.08
+    rows = [(i, [float(np.float32(x)) for x in v], 1) for i, v in enumerate(vectors)]
+    unit = np.array([r[1] for r in rows])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    links = [(i, j) for i, j in zip(*np.nonzero(unit @ unit.T >= 0.98), strict=True) if i != j]
+    label = smallest_reachable(range(150), links)
+    found = {r.vec_id: r for r in vector_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    assert len(links) > 100
+    assert {i: (r.n_links, r.component_id) for i, r in found.items()} == {i: (sum(a == i for a, _ in links), label[i]) for i in range(150)}
+
+
+def test_empty_tables(spark, documents):
+    assert repeated_spans.remove_repeats(documents([])).collect() == []
+    assert lsh_forest.near_duplicates(documents([])).collect() == []
+    assert vector_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
