@@ -40,17 +40,18 @@ def star_edges(texts: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """Component label (the smallest node) of every node of ``edges`` (``src``, ``dst``).
 
-    In every round each node moves to that of itself and its neighbours which comes first
-    in a random order, and links within a node vanish.  So each round leaves only a part of
-    the nodes and links, also of a long chain or a large clique, and all rounds together
-    cost little more than the first.  Afterwards the moves are followed from the last round
+    In every round each node moves to that of itself and its neighbours which comes first,
+    and links within a node vanish.  First is the smallest one in the first round, which
+    settles stars around their smallest node at once, and then one in a random order.  So
+    each round leaves only a part of the nodes and links, also of a long chain or a large
+    clique, and all rounds together cost little more than the first.  Afterwards the moves are followed from the last round
     back to the first.  Each round's links are checkpointed; moves are an aggregation of
     them, with one row per node.
     """
     links = edges.filter("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct().checkpoint()
     rounds: list[DataFrame] = []
     while not links.isEmpty():
-        order = F.xxhash64("node", F.lit(len(rounds)))
+        order = F.xxhash64("node", F.lit(len(rounds))) if rounds else F.lit(0)
         ends = links.select(F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("e"))
         near = ends.select(F.col("e.src").alias("from"), F.explode(F.array("e.src", "e.dst")).alias("node"))
         moves = near.groupBy("from").agg(F.min(F.struct(order.alias("order"), "node")).alias("first")).select("from", F.col("first.node").alias("to"))
