@@ -32,6 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from parcelcalc.llm.texts import map_texts
 from parcelcalc.operators.graph import components
@@ -48,6 +49,8 @@ COUNTER_BLOCK = 1 << 12
 PIECE = 1000
 #: Least common prefix in bytes that is asked of neighbours.
 LEAST_PREFIX = 3
+#: Links that one task reduces to trees.
+LINKS_OF_A_TASK = 1_000_000
 #: Word hashes that a worker remembers before it starts anew.
 REMEMBERED_WORDS = 200_000
 
@@ -269,6 +272,35 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, similarity: float)
     return pairs.select("a", "b").join(of_a, "a").join(of_b, "b").select("a", "b", "text_a", "text_b").mapInArrow(batches, fields)
 
 
+def spanning_forest(links: DataFrame) -> DataFrame:
+    """Links (``src``, ``dst``) that connect the same documents as ``links`` (``a``, ``b``), with few left.
+
+    Every task reduces its links to trees around their smallest documents, before and after
+    they are dealt out to tasks of a bounded number of links.
+    """
+
+    def trees(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict = {}
+
+        def root(x):
+            while (up := parent.setdefault(x, x)) != x:
+                parent[x] = x = parent[up]
+            return x
+
+        for part in parts:
+            for a, b in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                a, b = root(a), root(b)
+                parent[max(a, b)] = min(a, b)
+        found = [(x, r) for x in list(parent) if (r := root(x)) != x]
+        yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i in (0, 1)], ["src", "dst"])
+
+    id_type = links.schema["a"].dataType
+    kind = to_arrow_type(id_type)
+    schema = T.StructType([T.StructField(name, id_type) for name in ("src", "dst")])
+    tasks = links.count() // LINKS_OF_A_TASK + 1
+    return links.select("a", "b").mapInArrow(trees, schema).repartition(tasks).mapInArrow(trees, schema)
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -298,7 +330,7 @@ def _linked_groups(distinct: DataFrame, docs: DataFrame, width: int, similarity:
         return texts.join(needed, "doc", "left_semi").dropDuplicates(["doc"]).checkpoint()
 
     def grouped(links: DataFrame) -> DataFrame:
-        return components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        return components(spanning_forest(links))
 
     found = neighbours(sorted_trees(distinct), similarity, NEAR, chance_depth(distinct.count())).checkpoint()
     pairs = found.filter("a < b")

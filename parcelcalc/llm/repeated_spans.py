@@ -95,12 +95,13 @@ def remove_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
     )
     least = (shared.agg(F.sum("n")).first()[0] or 0) // FREQUENT
     frequent = shared.filter(F.col("n") > least).select("hash", F.col("first_doc").alias("known_doc"))
-    rare = shared.filter(F.col("n") <= least).select("hash", "first_doc", F.lit(True).alias("rare"))
-    # Rows whose first document is known already are dealt out evenly; they match no rare hash.
-    known = F.col("known_doc").isNotNull()
-    keyed = spans.join(F.broadcast(frequent), "hash", "left").withColumns({"rare": ~known, "dealt": F.when(known, F.xxhash64("doc_id", "first")).otherwise(F.col("hash"))})
+    rare = shared.filter(F.col("n") <= least).select("hash", "first_doc", F.lit(0).alias("salt"))
+    # Runs whose first document is known already are dealt out evenly; their salt matches no rare hash.
+    salt = F.when(F.col("known_doc").isNotNull(), 1 + F.pmod(F.xxhash64("doc_id", "first"), F.lit(FREQUENT)).cast("int")).otherwise(0)
     repeats = (
-        keyed.join(rare.withColumnRenamed("hash", "dealt"), ["dealt", "rare"], "left")
+        spans.join(F.broadcast(frequent), "hash", "left")
+        .withColumn("salt", salt)
+        .join(rare, ["hash", "salt"], "left")
         .withColumn("first_doc", F.coalesce("known_doc", "first_doc"))
         .filter("first_doc is not null and (doc_id > first_doc or again)")
         .groupBy("doc_id")
