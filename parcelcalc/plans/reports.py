@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelcalc.operators import costs
+from parcelcalc.functions import customer_number
+from parcelcalc.operators import costs, profiling
 from parcelcalc.params import WEIGHT_CLASS_NAMES, as_date, closed_months
-from parcelcalc.plans.accounts import monthly_account_volume
+from parcelcalc.plans.accounts import account_profile, monthly_account_volume
 from parcelcalc.plans.contracts import account_calculation_mapping
 from parcelcalc.plans.costs import cost_drivers_by_month, cost_extracts
 from parcelcalc.plans.master import customer_group_master
@@ -61,6 +62,17 @@ def cost_totals_by_level(spark: SparkSession, tables_dir: str, reference_date=No
     return costs.totals_by_level(accounts.join(calculations, "abrnr", "left").join(groups, "ekpnr", "left"))
 
 
+def largest_accounts(spark: SparkSession, tables_dir: str, reference_date=None, n: int = 20) -> DataFrame:
+    """The ``n`` accounts with the most shipments in twelve months, with their monthly shipments.
+
+    The monthly columns, whose names depend on the reference date, are taken by pattern.
+    The customer number is returned as a number, NULL where it is none.
+    """
+    accounts = account_profile(spark, tables_dir, reference_date).withColumn("kundennummer", customer_number("ekpnr"))
+    order = [F.col("amount_12m").desc_nulls_last(), F.col("abrnr")]
+    return profiling.preview(profiling.columns_matching(accounts, "abrnr|kundennummer|amount_12m|mnt_[0-9]+"), order, n)
+
+
 def volume_source_check(spark: SparkSession, tables_dir: str, reference_date=None) -> DataFrame:
     """Per parcel account and closed month the cost drivers' units and volume beside the recorded shipments."""
     months = closed_months(as_date(reference_date))
@@ -69,7 +81,8 @@ def volume_source_check(spark: SparkSession, tables_dir: str, reference_date=Non
     both = F.col("vol_ber").isNotNull() & F.col("num_sendung").isNotNull()
     recorded = (
         Tables(spark, tables_dir)
-        .monthly_volume.select(
+        .monthly_volume.filter(F.col("jahr").between(*months.years))
+        .select(
             F.concat("auftraggeber_ekp", "auftraggeber_verfahren", "auftraggeber_teilnahme").alias("abrnr"),
             (F.col("jahr") * 100 + F.col("monat")).cast("int").alias("monat"),
             "vol_ber",
