@@ -1,12 +1,12 @@
-"""Smoothed weight-class mix and shipment forecasts, computed with aggregations.
+"""Smoothed weight-class mix, shipment forecasts and full-year estimates, computed with aggregations.
 
-Both are fitted with plain grouped sums: no
+All are fitted with plain grouped sums: no
 rows are collected and no group is handed to Python.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelcalc.params import WEIGHT_CLASS_NAMES, MonthWindow, month_key
@@ -83,3 +83,37 @@ def median_forecast(monthly: DataFrame, months: MonthWindow, reference, horizon:
     return accounts.withColumn("history", history).select(
         "abrnr", F.explode(targets).alias("prognose_monat"), F.greatest(F.lit(0.0), middle).alias("sendungen_prognose")
     )
+
+
+def season(profile: DataFrame, months: MonthWindow) -> DataFrame:
+    """How the shipments of established accounts spread over the twelve months, per procedure.
+
+    ``anteil`` is the month's share of the year and ``anteil_ab`` that of the month and all
+    later ones.  An account is established if it was a customer in the first month.  The
+    year is spread evenly where established accounts have no shipments on balance.
+    """
+    keys = months.keys
+    shipped = [F.sum(F.expr(f"if(kunden_seit <= {months.first}, mnt_{k}, 0)")) for k in keys]
+    totals = profile.groupBy("verfa").agg(F.array(*shipped).alias("shipped"))
+    year = F.aggregate("shipped", F.lit(0).cast("long"), lambda total, x: total + x)
+    # Whole numbers are added before dividing, so that months that cancel out give exactly 0.
+    spread = F.when(year > 0, F.col("shipped")).otherwise(F.array_repeat(F.lit(1).cast("long"), len(keys)))
+    following = F.sum("sendungen").over(Window.partitionBy("verfa").orderBy(F.desc("monat")))
+    whole = F.sum("sendungen").over(Window.partitionBy("verfa"))
+    rows = totals.select("verfa", F.explode(F.arrays_zip(F.array(*map(F.lit, keys)).alias("monat"), spread.alias("sendungen"))).alias("m"))
+    return rows.select("verfa", "m.*").select("verfa", "monat", (F.col("sendungen") / whole).alias("anteil"), (following / whole).alias("anteil_ab"))
+
+
+def full_year(profile: DataFrame, season_shares: DataFrame, account_costs: DataFrame, months: MonthWindow) -> DataFrame:
+    """Shipments, volume and cost of every account, projected to a full year by its procedure's season.
+
+    ``anteil`` is the part of a year that the account's history covers.  Nothing can be
+    projected from months whose share is not above 0.
+    """
+    year = {c: F.expr(" + ".join(f"{c}_{k}" for k in months.keys)) for c in ("mnt", "vol")}
+    accounts = profile.select("abrnr", "ekpnr", "verfa", "kunden_seit", year["mnt"].alias("sendungen"), year["vol"].alias("volumen"))
+    started = season_shares.select("verfa", F.col("monat").alias("kunden_seit"), "anteil_ab")
+    joined = accounts.join(started, ["verfa", "kunden_seit"], "left").join(account_costs.select("abrnr", "kosten"), "abrnr", "left")
+    covered = F.when(F.col("kunden_seit") <= months.first, F.lit(1.0)).otherwise(F.col("anteil_ab"))
+    projected = [F.when(F.col("anteil") > 0, F.col(c).cast("double") / F.col("anteil")).alias(f"{c}_jahr") for c in ("sendungen", "volumen", "kosten")]
+    return joined.withColumn("anteil", covered).select("abrnr", "ekpnr", "verfa", "kunden_seit", "anteil", *projected)

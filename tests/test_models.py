@@ -86,3 +86,30 @@ def test_gaps_between_distant_averages_get_a_mix(spark):
     mix = models.kernel_weight_mix(spark.createDataFrame(shares, columns)).toPandas()
     assert len(mix) == mix.gewicht_avg.nunique() == 991
     assert mix.notna().all().all()
+
+
+def test_full_year_follows_the_season_of_established_accounts(spark):
+    months = MonthWindow(202401, 202412)
+
+    def row(account, procedure, since, shipped):
+        by_month = [shipped.get(k, 0) for k in months.keys]
+        return (account, "5000000001", procedure, since, *by_month, *[2.0 * n for n in by_month])
+
+    rows = [
+        row("old", "01", 202301, {202401: 80, 202411: 10, 202412: 10}),
+        row("new", "01", 202412, {202412: 10}),
+        row("even", "62", 202407, {202408: 6}),
+        row("returned", "53", 202401, {202401: 5, 202411: 3, 202412: -3}),
+        row("nothing", "53", 202411, {202411: 4}),
+    ]
+    columns = [f"mnt_{k} long" for k in months.keys] + [f"vol_{k} double" for k in months.keys]
+    profile = spark.createDataFrame(rows, ", ".join(["abrnr string, ekpnr string, verfa string, kunden_seit int", *columns]))
+    costs = spark.createDataFrame([("new", 3), ("old", None)], "abrnr string, kosten long")
+    found = models.full_year(profile, models.season(profile, months), costs, months)
+    assert {r.abrnr: tuple(r)[4:] for r in found.collect()} == {
+        "old": (1.0, 100.0, 200.0, None),
+        "new": (0.1, 100.0, 200.0, 30.0),
+        "even": (0.5, 12.0, 24.0, None),
+        "returned": (1.0, 5.0, 10.0, None),
+        "nothing": (0.0, None, None, None),
+    }
