@@ -2,9 +2,9 @@
 
 import pytest
 
-from parcelcalc.plans import accounts, contracts, costs, master, pricing, quality, reference_sql, reports, restatement, weights
+from parcelcalc.plans import accounts, contracts, costs, master, models, pricing, quality, reference_sql, reports, restatement, weights
 
-MODULES = (accounts, contracts, costs, master, pricing, quality, reports, weights)
+MODULES = (accounts, contracts, costs, master, models, pricing, quality, reports, weights)
 
 
 @pytest.fixture(autouse=True)
@@ -71,3 +71,13 @@ def test_only_touched_months_are_read(spark, small):
     scans, announcements = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("scan_events", "announcements"))
     plan = restatement.monthly_weights(scans, announcements, [202603])._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(ereignis_datum,2026-03-01)" in plan and "LessThanOrEqual(ereignis_datum,2026-03-31)" in plan
+
+
+def test_bucketed_months_are_compared_without_a_shuffle(spark, small, scratch):
+    changes = master.contract_partner_changes(spark, small, staging_root=scratch)
+    assert set(changes.select("aenderung").distinct().toPandas()["aenderung"]) <= {"neu", "beendet", "geaendert"}
+    plan = plan_text(changes)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    # The next month finds this one's table.
+    following = master.contract_partner_changes(spark, small, "2026-08-01", scratch)
+    assert following.filter("aenderung = 'neu'").join(changes.filter("aenderung = 'neu'"), ["ekpnr", "vbeln", "posnr"]).count() == 0
