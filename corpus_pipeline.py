@@ -2,7 +2,7 @@
 
 Every stage takes the documents that the one before kept and returns documents again;
 the last returns token ids.  ``run`` writes each result as Parquet and reads it back, so
-a stage that fails can start from its stored input.
+no stage repeats the work of those before it, also when executors are lost.
 """
 
 from __future__ import annotations
@@ -31,8 +31,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with every secret in their texts replaced by a mask."""
     ratios = secret_scan.log_ratios(secret_scan.labelled_strings(bounded_sample(docs, "doc_id", SECRET_SAMPLE)))
-    found = secret_scan.find_secrets(docs, ratios).withColumn("text", secret_scan.redacted(F.col("text"), F.col("secret_spans")))
-    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    found = secret_scan.find_secrets(docs.select(others, "text"), ratios)
+    found = found.withColumn("text", secret_scan.redacted(F.col("text"), F.col("secret_spans")))
+    changed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return found.select(*[changed.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
