@@ -78,6 +78,6 @@ def test_bucketed_months_are_compared_without_a_shuffle(spark, small, scratch):
     assert set(changes.select("aenderung").distinct().toPandas()["aenderung"]) <= {"neu", "beendet", "geaendert"}
     plan = plan_text(changes)
     assert "SortMergeJoin" in plan and "Exchange" not in plan
-    # The next month finds this one's table.
-    following = master.contract_partner_changes(spark, small, "2026-08-01", scratch)
+    # The next year finds this one's table.
+    following = master.contract_partner_changes(spark, small, "2027-07-01", scratch)
     assert following.filter("aenderung = 'neu'").join(changes.filter("aenderung = 'neu'"), ["ekpnr", "vbeln", "posnr"]).count() == 0
