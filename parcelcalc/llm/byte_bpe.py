@@ -1,11 +1,12 @@
 """Byte-level BPE encoding and decoding with a given vocabulary.
 
 A text is cut by the vocabulary's split pattern, and each piece is encoded alone.
-Over the byte positions of a piece stands a segment tree whose leaves hold the rank
-of the pair that begins at the position; every inner node holds the leftmost
-smallest rank below it.  The root names the next merge.  A merge changes the pairs
-of two live neighbours and removes one position, so it costs three logarithmic
-updates, and a piece of n bytes costs O(n log n) however long it is.
+For a short piece, as nearly all words are, every merge looks through the ranks of
+all pairs.  Over the byte positions of a longer piece stands a segment tree whose
+leaves hold the rank of the pair that begins at the position; every inner node holds
+the leftmost smallest rank below it.  The root names the next merge.  A merge changes
+the pairs of two live neighbours and removes one position, so it costs three
+logarithmic updates, and a piece of n bytes costs O(n log n) however long it is.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_PIECES = 250_000
 REMEMBERED_LENGTH = 64
 
+#: Up to so many bytes, looking through all pairs is faster than keeping a tree of them.
+SHORT = 64
+
 NO_PAIR = 1 << 62
 
 
@@ -34,6 +38,27 @@ def merge_pieces(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one piece: merge the leftmost pair of lowest rank until none is left."""
     if piece in ranks:
         return [ranks[piece]]
+    return merge_short(piece, ranks) if len(piece) <= SHORT else merge_long(piece, ranks)
+
+
+def merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Merge by looking through the ranks of all pairs each time."""
+    rank_of = ranks.get
+    parts = [piece[i : i + 1] for i in range(len(piece))]
+    pairs = [rank_of(piece[i : i + 2], NO_PAIR) for i in range(len(piece) - 1)]
+    while pairs and (best := min(pairs)) < NO_PAIR:
+        i = pairs.index(best)
+        parts[i] += parts.pop(i + 1)
+        del pairs[i]
+        if i < len(pairs):
+            pairs[i] = rank_of(parts[i] + parts[i + 1], NO_PAIR)
+        if i:
+            pairs[i - 1] = rank_of(parts[i - 1] + parts[i], NO_PAIR)
+    return [ranks[p] for p in parts]
+
+
+def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Merge with the pairs in a tree."""
     count = len(piece)
     ends = list(range(1, count + 1))  # where the token that begins at a position ends
     starts = list(range(-1, count))  # where the token that ends at a position begins
